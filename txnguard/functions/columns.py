@@ -114,3 +114,11 @@ def risk_level(p) -> Column:
 def safe_div(a, b) -> Column:
     """a / b, 0 when b is 0 or null."""
     return F.coalesce(F.try_divide(col(a), col(b)), F.lit(0.0))
+
+
+def tagged(rows, names) -> Column:
+    """Array of structs with the same field names, for one-scan unpivots:
+    ``explode(tagged([(a, b), (c, d)], ["k", "v"]))``."""
+    def lit_or_col(x):
+        return x if isinstance(x, Column) else F.lit(x)
+    return F.array(*[F.struct(*[lit_or_col(x).alias(n) for x, n in zip(r, names)]) for r in rows])

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _PART = "_run"
 
 
@@ -42,8 +44,11 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
     groups = list(groups)
     aggs = [F.count(F.lit(1)).alias("cnt")] + [F.sum(e).alias(k) for k, e in sums.items()]
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs)
-    runs = (counts.repartitionByRange(_parts(df), *groups, value)
-            .withColumn(_PART, F.spark_partition_id()))
+    # The run id is a partition number, so it is fixed once by checkpointing:
+    # the table is read twice below, and each read could otherwise be
+    # coalesced into differently numbered partitions.
+    runs = materialize(counts.repartitionByRange(_parts(df), *groups, value)
+                       .withColumn(_PART, F.spark_partition_id()))
     measures = ["cnt"] + list(sums)
     inside = Window.partitionBy(_PART, *groups).orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -56,7 +61,9 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
         totals = (totals
                   .withColumn(f"_{m}_off", F.coalesce(F.sum(f"_{m}_run").over(earlier), F.lit(0)))
                   .withColumn(f"_{m}_tot", F.sum(f"_{m}_run").over(whole)))
-    out = runs.join(totals, [_PART, *groups])
+    out = runs.join(totals.withColumnsRenamed({g: f"_t_{g}" for g in groups}).withColumnRenamed(
+        _PART, "_t_run"), [F.col(_PART) == F.col("_t_run")] +
+        [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups])
     cols = [*groups, value, "cnt",
             (F.col("_cnt_in") + F.col("_cnt_off")).alias("below"),
             F.col("_cnt_tot").alias("n")]
