@@ -69,3 +69,26 @@ def materialize(df: DataFrame) -> DataFrame:
     and a lost executor does not force a replay from the source."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED = "txnguard.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas functions refer
+    to its helpers) by zipping it once per session into the shared folder and
+    adding the archive with ``addPyFile``."""
+    if spark.conf.get(_SHIPPED, "false") == "true":
+        return
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = work_path(spark, "package") + ".zip"
+    os.makedirs(os.path.dirname(out), exist_ok=True)
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED, "true")
