@@ -89,12 +89,12 @@ def ranking_metrics(df: DataFrame, groups=(), score: str = "fraud_probability",
     tp_at = P - F.col("pos_below")
     fp_at = N - F.col("neg_below")
     auc_term = F.col("neg_below") * F.col("pos") + 0.5 * F.col("pos") * F.col("neg")
-    ap_term = F.col("pos") / P * (tp_at / (tp_at + fp_at))
+    ap_term = F.try_divide(F.col("pos"), P) * F.try_divide(tp_at, tp_at + fp_at)
     g = r.groupBy(*groups).agg(F.sum(auc_term).alias("_auc"), F.sum(ap_term).alias("_ap"),
                                F.first(P).alias("_P"), F.first(N).alias("_N"))
     return g.select(*groups,
                     F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                           F.col("_auc") / (F.col("_P") * F.col("_N"))).alias("roc_auc"),
+                           F.try_divide(F.col("_auc"), F.col("_P") * F.col("_N"))).alias("roc_auc"),
                     F.when(F.col("_P") > 0, F.col("_ap")).alias("average_precision"))
 
 

@@ -109,7 +109,7 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _json_coord(field: str):
-    return F.try_cast(F.get_json_object("transaction_data", f"$.{field}"), "double")
+    return F.get_json_object("transaction_data", f"$.{field}").try_cast("double")
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:

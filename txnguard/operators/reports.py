@@ -553,3 +553,20 @@ def map_sample(spark: SparkSession, data_dir: str, legit_rows: int = 1000) -> Da
         "record_index", "lat", "long", "is_fraud")
     return df.where(F.col("is_fraud") == 1).unionByName(
         stable_sample(df.where(F.col("is_fraud") == 0), legit_rows))
+
+
+APPROX_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate amount quantiles per category and over all rows ('ALL').
+    Each group keeps a bounded sketch (rank error at most n / accuracy) that
+    is merged map-side, so no exact value buffer grows with the table; the
+    returned values are amounts that occur in the group."""
+    df = transactions(spark, data_dir).where(F.col("amt").isNotNull())
+    g = df.select(F.explode(F.array(C.norm_lower("category"), F.lit("ALL"))).alias("category"), "amt") \
+        .where(F.col("category").isNotNull())
+    q = g.groupBy("category").agg(F.percentile_approx("amt", APPROX_LEVELS, accuracy).alias("v"))
+    return q.select("category", F.explode(F.arrays_zip(
+        F.array(*[F.lit(x) for x in APPROX_LEVELS]).alias("q"), F.col("v").alias("value"))).alias("z")) \
+        .select("category", F.col("z.q").alias("q"), F.col("z.value").alias("value"))

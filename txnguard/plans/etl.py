@@ -21,7 +21,7 @@ from .. import schema as S
 from ..functions import columns as C
 from ..functions.stats import mode_of, quantiles, scalars
 from ..operators import features as FE
-from ..session import materialize, ship_package, work_path
+from ..session import materialize, ship_package, work_path, write_note
 from ..sources.tables import drop_copies, transactions
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -144,15 +144,13 @@ def etl(df: DataFrame, out_dir: str, stages=None) -> tuple[DataFrame, list]:
     feats = add_all_features(clean)
     feats.write.mode("overwrite").parquet(os.path.join(out_dir, "features"))
     report.append({"stage": "features_export", "seconds": round(time.time() - t, 3)})
-    with open(os.path.join(out_dir, "stage_report.json"), "w") as f:
-        json.dump(report, f, indent=1, default=str)
+    write_note(df.sparkSession, os.path.join(out_dir, "stage_report"), json.dumps(report, default=str))
     return clean, report
 
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw card_transactions → cleaned feature table; returns the cleaned rows."""
     out = work_path(spark, "etl")
-    os.makedirs(out, exist_ok=True)
     clean, _ = etl(transactions(spark, data_dir), out)
     return clean.select(*CLEANED_COLUMNS)
 

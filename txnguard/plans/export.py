@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..operators.training import stratified
-from ..session import work_path
+from ..session import work_path, write_note
 from ..sources.tables import distinct_transactions
 
 
@@ -43,13 +43,11 @@ def bundle(df: DataFrame, out_dir: str) -> DataFrame:
             kinds["other"].append(f.name)
     summary = {"columns": kinds, "fraud_rate": tot["rate"], "rows": tot["n"],
                "time_range": [str(tot["t0"]), str(tot["t1"])]}
-    with open(os.path.join(out_dir, "summary.json"), "w") as f:
-        json.dump(summary, f, indent=1)
+    write_note(df.sparkSession, os.path.join(out_dir, "summary"), json.dumps(summary))
     return per
 
 
 def dataset_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified 60/20/20 export of the labelled table with a summary."""
     out = work_path(spark, "bundle")
-    os.makedirs(out, exist_ok=True)
     return bundle(distinct_transactions(spark, data_dir), out)

@@ -25,7 +25,7 @@ from ..functions.columns import risk_level
 from ..operators import features as FE
 from ..operators import training as TR
 from ..operators.evaluation import ranking_metrics
-from ..session import shared_dir
+from ..session import path_exists, read_note, shared_dir, write_note
 from ..sources.tables import distinct_transactions, transactions
 
 CANDIDATES = {
@@ -97,8 +97,7 @@ def save_model(spark, home, model, name, codes, rows, train):
     meta = {"model_version": version, "model_name": name, "feature_order": S.ENHANCED_FEATURES,
             "train_rows": train.count(), "val_auc": val[name][0], "test_auc": val[name][1],
             "candidates": [{"model_name": r[0], "val_auc": r[1], "test_auc": r[2]} for r in rows]}
-    with open(os.path.join(home, "metadata.json"), "w") as f:
-        json.dump(meta, f, indent=1)
+    write_note(spark, os.path.join(home, "metadata"), json.dumps(meta))
     spark.createDataFrame([(version, name, dt.datetime.now(dt.timezone.utc), val[name][0], val[name][1],
                             meta["train_rows"])],
                           "model_version string, model_name string, training_date timestamp, "
@@ -109,12 +108,13 @@ def save_model(spark, home, model, name, codes, rows, train):
 def load_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True):
     """(PipelineModel, code dictionary, metadata) of the saved model."""
     home = model_home(spark, data_dir)
-    if not os.path.exists(os.path.join(home, "metadata.json")):
+    note = read_note(spark, os.path.join(home, "metadata"))
+    if note is None:
         if not train_if_missing:
             raise FileNotFoundError(home)
         train_and_save(spark, data_dir)
-    with open(os.path.join(home, "metadata.json")) as f:
-        meta = json.load(f)
+        note = read_note(spark, os.path.join(home, "metadata"))
+    meta = json.loads(note)
     return (PipelineModel.load(os.path.join(home, "model")),
             spark.read.parquet(os.path.join(home, "codes")), meta)
 
@@ -218,8 +218,8 @@ def sink_model(spark: SparkSession, data_dir: str) -> DataFrame:
     sample rows exactly as the saved one."""
     model, codes, meta = load_model(spark, data_dir)
     home = model_home(spark, data_dir)
-    rows = [(k, os.path.join(home, k), os.path.exists(os.path.join(home, k)))
-            for k in ("model", "codes", "feature_importance", "metadata.json")]
+    rows = [(k, os.path.join(home, k), path_exists(spark, os.path.join(home, k)))
+            for k in ("model", "codes", "feature_importance", "metadata")]
     return spark.createDataFrame(rows, "artifact string, path string, present boolean").withColumns({
         "model_version": F.lit(meta["model_version"]),
         "feature_order": F.lit(",".join(meta["feature_order"]))})

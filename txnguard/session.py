@@ -58,6 +58,59 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store),
+    asked through the Hadoop file system the session's readers use."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    except AttributeError:
+        return os.path.exists(path)
+
+
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern`` on its file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(pattern)
+        found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+        return found is not None and len(found) > 0
+    except AttributeError:
+        import glob
+        return bool(glob.glob(pattern))
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a one-line text (a version pointer or a JSON record) at ``path``
+    with Spark's text writer, so it lands on the same file system as the data."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text stored by ``write_note``, or None when there is none."""
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.text(path).first()
+    return row[0] if row else None
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The published version of the versioned table at ``path``, if any."""
+    version = read_note(spark, os.path.join(path, "current"))
+    return spark.read.parquet(version) if version else None
+
+
+def publish_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and point readers
+    at it. The previous version is left in place, so a reader of it (or a job
+    that rewrites the table from it) never sees a half-written file."""
+    version = os.path.join(path, f"v-{uuid.uuid4().hex}")
+    df.write.parquet(version)
+    write_note(df.sparkSession, os.path.join(path, "current"), version)
+    return version
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique output path under the shared folder."""
     return os.path.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -80,6 +133,10 @@ def ship_package(spark: SparkSession) -> None:
     adding the archive with ``addPyFile``."""
     if spark.conf.get(_SHIPPED, "false") == "true":
         return
+    if "://" in shared_dir(spark) and not shared_dir(spark).startswith("file:"):
+        # A remote shared folder: executors are expected to have the package
+        # installed (as a wheel or through spark.submit.pyFiles).
+        return
     import zipfile
     root = os.path.dirname(os.path.abspath(__file__))
     out = work_path(spark, "package") + ".zip"

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import risk_level
 from ..schema import RECORD_SCHEMA
-from ..session import shared_dir
+from ..session import glob_exists, shared_dir
 
 LOG_COLUMNS = ["transaction_id", "prediction_timestamp", "amount", "merchant_name", "category",
                "customer_location", "merchant_location", "fraud_probability", "is_fraud", "risk_level",
@@ -27,8 +27,8 @@ def store_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "stores", name)
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
+def _exists(spark: SparkSession, path: str) -> bool:
+    return glob_exists(spark, os.path.join(path, "[!._]*"))
 
 
 def log_rows(txn: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -78,7 +78,7 @@ def sink_masked_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from .tables import prediction_log
     out = masked(prediction_log(spark, data_dir))
     path = store_path(spark, "masked_log")
-    done = spark.read.parquet(path).select("transaction_id") if _exists(path) else None
+    done = spark.read.parquet(path).select("transaction_id") if _exists(spark, path) else None
     new = out if done is None else out.join(done, "transaction_id", "left_anti")
     new.write.mode("append").parquet(path)
     return out
