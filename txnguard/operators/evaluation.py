@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.columns import safe_div, tagged
 from ..functions.stats import value_ranks
+from ..sources.logs import store_path
 from ..sources.tables import fraud_feedback, prediction_log
 
 
@@ -44,12 +45,15 @@ def orphan_feedback(log: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def prediction_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged prediction with its confirmed outcome."""
-    return label_pairs(prediction_log(spark, data_dir), fraud_feedback(spark, data_dir))
+    """Each logged prediction with its confirmed outcome; feedback naming
+    transactions absent from the log is written to the orphan-feedback store."""
+    log, fb = prediction_log(spark, data_dir), fraud_feedback(spark, data_dir)
+    orphan_feedback(log, fb).write.mode("overwrite").parquet(store_path(spark, "orphan_feedback"))
+    return label_pairs(log, fb)
 
 
 def pairs_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction_label_join(spark, data_dir)
+    return label_pairs(prediction_log(spark, data_dir), fraud_feedback(spark, data_dir))
 
 
 def _model(df: DataFrame) -> DataFrame:
@@ -320,3 +324,18 @@ def performance_degradation(spark: SparkSession, data_dir: str, baseline: float
     return c.select("window_date", F.col("n").alias("labelled"), "accuracy",
                     F.when(F.col("n") >= minimum, F.col("accuracy") < baseline - tolerance)
                     .alias("degraded"))
+
+
+# Reference SQL (DuckDB dialect) for the label join; tests compare it with the
+# Spark result over the same parquet tables.
+
+PREDICTION_LABEL_JOIN_SQL = """
+WITH fb AS (SELECT DISTINCT * FROM fraud_feedback WHERE actual_fraud IS NOT NULL),
+lab AS (SELECT transaction_id, arg_max(actual_fraud, (reported_at, feedback_id)) AS actual_fraud,
+               arg_max(reported_at, (reported_at, feedback_id)) AS reported_at
+        FROM fb GROUP BY transaction_id)
+SELECT l.transaction_id, l.prediction_timestamp, l.model_version,
+       CAST(l.fraud_probability AS DOUBLE) AS fraud_probability, l.is_fraud AS predicted_fraud,
+       lab.actual_fraud, lab.reported_at
+FROM prediction_log l JOIN lab USING (transaction_id)
+"""

@@ -275,3 +275,55 @@ def triage_status(spark: SparkSession, data_dir: str) -> DataFrame:
     log = prediction_log(spark, data_dir)
     return log.select("transaction_id", triage(_p(log), F.coalesce(F.col("is_fraud"), F.lit(False)))
                       .alias("status"))
+
+
+# Reference SQL (DuckDB dialect) stating what some monitoring queries return;
+# tests run each over the same parquet tables and compare with the Spark result.
+
+RISK_DISTRIBUTION_SQL = """
+SELECT risk_level, count(*) AS count, avg(amount) AS avg_amount,
+       avg(fraud_probability) AS avg_fraud_probability
+FROM prediction_log GROUP BY risk_level
+"""
+
+TIMESERIES_SQL = """
+SELECT date_trunc('hour', prediction_timestamp) AS bucket, count(*) AS predictions,
+       count(*) FILTER (WHERE is_fraud) AS frauds, avg(fraud_probability) AS avg_fraud_probability,
+       avg(amount) AS avg_amount, 100.0 * count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_pct
+FROM prediction_log GROUP BY 1
+"""
+
+FRAUD_RATE_DRIFT_SQL = """
+SELECT CAST(prediction_timestamp AS DATE) AS window_date, count(*) AS rows,
+       avg(CASE WHEN is_fraud THEN 1.0 ELSE 0.0 END) AS flag_rate,
+       CASE WHEN count(*) >= 100 THEN abs(avg(CASE WHEN is_fraud THEN 1.0 ELSE 0.0 END) - 0.05) > 0.1 END
+           AS drift_detected
+FROM prediction_log GROUP BY 1
+"""
+
+ALERT_HOTSPOTS_SQL = """
+WITH a AS (
+  SELECT transaction_id, CAST(json_extract(transaction_data, '$.lat') AS DOUBLE) AS lat,
+         CAST(json_extract(transaction_data, '$.long') AS DOUBLE) AS long
+  FROM prediction_log
+  WHERE is_fraud AND transaction_data IS NOT NULL AND json_valid(transaction_data)
+    AND json_type(transaction_data, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(transaction_data, '$.long') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))
+SELECT transaction_id, lat, long, count(*) OVER (PARTITION BY lat, long) AS alerts_at_location FROM a
+"""
+
+DASHBOARD_METRICS_SQL = """
+SELECT count(*) AS total_predictions, count(*) FILTER (WHERE is_fraud) AS fraud_predictions,
+       coalesce(count(*) FILTER (WHERE is_fraud) / count(*), 0) AS fraud_rate,
+       coalesce(round(avg(fraud_probability::DOUBLE), 4), 0) AS avg_fraud_probability,
+       coalesce(round(avg(amount::DOUBLE), 2), 0) AS avg_amount,
+       coalesce(round(avg(processing_time_ms::DOUBLE), 2), 0) AS avg_processing_time_ms,
+       count(*) FILTER (WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-14 23:00:00+00')
+           AS last_hour_predictions,
+       count(*) FILTER (WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-14 23:00:00+00' AND is_fraud)
+           AS last_hour_frauds,
+       count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk,
+       count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk,
+       count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk
+FROM prediction_log
+"""

@@ -261,3 +261,16 @@ def issue_counts(df: DataFrame, as_of: str = "2026-07-15 00:00:00") -> DataFrame
 def dq_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing categories, invalid coordinates, future timestamps, negative amounts."""
     return issue_counts(transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the missing-value report, one branch per
+# column of the transaction table plus the all-cells row.
+
+DQ_MISSING_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+     f"round_even(100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*), 2) AS null_pct "
+     f"FROM card_transactions" for c in S.TRANSACTION_COLUMNS]
+    + ["SELECT 'ALL', sum(n), round_even(100.0 * sum(n) / (sum(r) * "
+       f"{len(S.TRANSACTION_COLUMNS)}), 2) FROM (SELECT count(*) AS r, "
+       + " + ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL)" for c in S.TRANSACTION_COLUMNS)
+       + " AS n FROM card_transactions)"])

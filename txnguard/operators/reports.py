@@ -570,3 +570,53 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return q.select("category", F.explode(F.arrays_zip(
         F.array(*[F.lit(x) for x in APPROX_LEVELS]).alias("q"), F.col("v").alias("value"))).alias("z")) \
         .select("category", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating what some reports return; tests run
+# each over the same parquet tables and compare with the Spark result.
+
+CATEGORY_RISK_REPORT_SQL = """
+WITH t AS (SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category, amt, is_fraud
+           FROM card_transactions)
+SELECT category, count(*) AS transaction_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       round_even(count(*) FILTER (WHERE is_fraud = 1) / count(*), 4) AS fraud_rate,
+       round_even(avg(amt), 4) AS avg_amount, round_even(quantile_cont(amt, 0.5), 4) AS median_amount
+FROM t WHERE category IS NOT NULL GROUP BY category
+"""
+
+RATE_BY_STATE_SQL = """
+WITH t AS (SELECT upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) AS state, is_fraud
+           FROM card_transactions)
+SELECT state, count(*) AS count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM t WHERE state IS NOT NULL GROUP BY state HAVING count(*) >= 10
+"""
+
+BUSINESS_IMPACT_SQL = """
+SELECT count(*) AS total_count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate,
+       sum(amt) AS total_volume, coalesce(sum(amt) FILTER (WHERE is_fraud = 1), 0) AS fraud_volume,
+       coalesce(sum(amt) FILTER (WHERE is_fraud = 1), 0) AS losses_prevented,
+       avg(amt) FILTER (WHERE is_fraud = 0) AS mean_amount_legit,
+       avg(amt) FILTER (WHERE is_fraud = 1) AS mean_amount_fraud,
+       CASE WHEN sum(amt) = 0 THEN NULL ELSE coalesce(sum(amt) FILTER (WHERE is_fraud = 1), 0) / sum(amt) END
+           AS fraud_volume_share
+FROM card_transactions
+"""
+
+CARD_RISK_REPORT_SQL = """
+SELECT cc_num, count(*) AS transactions, avg(is_fraud) AS fraud_share
+FROM card_transactions WHERE cc_num IS NOT NULL GROUP BY cc_num
+"""
+
+MERCHANT_RISK_REPORT_SQL = """
+SELECT merchant, count(*) AS count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate, avg(amt) AS avg_amount
+FROM card_transactions WHERE merchant IS NOT NULL GROUP BY merchant HAVING count(*) >= 5
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT date_trunc('hour', trans_date_trans_time) AS hour_start, count(*) AS transactions,
+       count(*) FILTER (WHERE is_fraud = 1) AS frauds
+FROM card_transactions GROUP BY 1
+"""
