@@ -111,6 +111,19 @@ def quantiles(df: DataFrame, value: str, qs: Sequence[float]) -> dict[float, flo
     return {q: got.get(round(float(q), 12)) for q in qs}
 
 
+def column_quantiles(df: DataFrame, columns: Sequence[str],
+                     qs: Sequence[float]) -> dict[str, dict[float, float | None]]:
+    """Exact quantiles of several numeric columns in one distributed pass:
+    the columns are stacked as (column, value) pairs and ranked per column."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_v")) for c in columns]))
+        .alias("_x")).select("_x.*")
+    got: dict[str, dict[float, float]] = {c: {} for c in columns}
+    for r in exact_quantiles(long, "_v", qs, ["_column"]).collect():
+        got[r["_column"]][round(r["q"], 12)] = r["value"]
+    return {c: {q: got[c].get(round(float(q), 12)) for q in qs} for c in columns}
+
+
 def average_rank_percentile(df: DataFrame, value: str, groups: Sequence[str] = (),
                             out: str = "percentile") -> DataFrame:
     """Attach (values below + (equal values + 1) / 2) / non-null values of the
@@ -128,6 +141,19 @@ def mode_of(df: DataFrame, column: str):
     return row["m"] if row else None
 
 
+def modes_of(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Most frequent non-null value of each column (smallest on ties; None if
+    all null), all columns in one aggregation over stacked (column, value) pairs."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_v")) for c in columns]))
+        .alias("_x")).select("_x.*").where(F.col("_v").isNotNull())
+    counts = long.groupBy("_column", "_v").count()
+    rows = counts.groupBy("_column").agg(
+        F.min_by("_v", F.struct(-F.col("count"), F.col("_v"))).alias("m")).collect()
+    got = {r["_column"]: r["m"] for r in rows}
+    return {c: got.get(c) for c in columns}
+
+
 def scalars(df: DataFrame, *aggs: Column) -> dict:
     """Run one global aggregate and return its single row as a dict."""
     return df.agg(*aggs).first().asDict()

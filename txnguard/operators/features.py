@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import columns as C
-from ..functions.stats import average_rank_percentile, exact_quantiles, quantiles, scalars
+from ..functions.stats import average_rank_percentile, column_quantiles, exact_quantiles, quantiles, scalars
 from ..sources.tables import distinct_transactions
 from .history import card_timeline, trailing_counts, velocity
 
@@ -31,8 +31,9 @@ def amount_stats(df: DataFrame) -> dict:
     """Whole-table statistics the amount features need."""
     st = scalars(df, F.avg("amt").alias("amt_mean"), F.stddev_samp("amt").alias("amt_std"),
                  F.avg("city_pop").alias("pop_mean"), F.stddev_samp("city_pop").alias("pop_std"))
-    st["amt_q90"] = quantiles(df, "amt", [0.9])[0.9]
-    st["pop_q80"] = quantiles(df, "city_pop", [0.8])[0.8]
+    q = column_quantiles(df, ["amt", "city_pop"], [0.8, 0.9, 0.95])
+    st["amt_q90"], st["pop_q80"] = q["amt"][0.9], q["city_pop"][0.8]
+    st["amt_q"] = q["amt"]
     return st
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import columns as C
-from ..functions.stats import mode_of, quantiles, scalars
+from ..functions.stats import column_quantiles, modes_of, quantiles, scalars
 from ..operators import features as FE
 from ..session import materialize, ship_package, work_path, write_note
 from ..sources.tables import drop_copies, transactions
@@ -64,20 +64,21 @@ def dedupe(df: DataFrame) -> DataFrame:
 
 
 def impute(df: DataFrame, coord_max_null: float = 0.1) -> DataFrame:
-    med = quantiles(df, "amt", [0.5])[0.5]
+    """Fill missing amounts with the median, coordinates with their median
+    when under ``coord_max_null`` of them are missing, and gender, category
+    and state with their most frequent value. All medians come from one
+    distributed ranking pass and all modes from one aggregation."""
     coords = ["lat", "long", "merch_lat", "merch_long"]
     rates = scalars(df, F.count(F.lit(1)).alias("n"),
                     *[F.count_if(F.col(c).isNull()).alias(c) for c in coords])
+    fill_coords = [c for c in coords if rates["n"] and rates[c] / rates["n"] < coord_max_null]
+    med = column_quantiles(df, ["amt", *fill_coords], [0.5])
     fills = {}
-    if med is not None:
-        fills["amt"] = F.coalesce("amt", F.lit(med))
-    for c in coords:
-        if rates["n"] and rates[c] / rates["n"] < coord_max_null:
-            m = quantiles(df, c, [0.5])[0.5]
-            if m is not None:
-                fills[c] = F.coalesce(c, F.lit(m))
-    for c in ("gender", "category", "state"):
-        m = mode_of(df, c)
+    for c in ["amt", *fill_coords]:
+        if med[c][0.5] is not None:
+            fills[c] = F.coalesce(c, F.lit(med[c][0.5]))
+    modes = modes_of(df, ["gender", "category", "state"])
+    for c, m in modes.items():
         fills[c] = F.coalesce(c, F.lit(m if m is not None else "unknown"))
     return df.withColumns(fills)
 
@@ -100,14 +101,16 @@ def cap_outliers(df: DataFrame, low_k: float = 1.5, high_k: float = 3.0) -> Data
 
 
 def add_all_features(df: DataFrame) -> DataFrame:
-    """Core, location and time feature families on the cleaned rows."""
-    df = FE.add_amount_features(df)
+    """Core, location and time feature families on the cleaned rows (the
+    whole-table amount statistics are computed once and shared)."""
+    st = FE.amount_stats(df)
+    df = FE.add_amount_features(df, st)
     df = FE.add_categorical_flags(df)
     df = FE.add_geo_features(df)
     df = FE.add_location_clusters(df)
     df = FE.add_time_features(df)
     df = FE.add_customer_age(df)
-    return FE.add_risk_scores(df)
+    return FE.add_risk_scores(df, st["amt_q"])
 
 
 CLEANED_COLUMNS = ["trans_num", "record_index", "trans_date_trans_time", "cc_num", "category", "amt",
