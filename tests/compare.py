@@ -31,6 +31,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 

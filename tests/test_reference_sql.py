@@ -4,7 +4,7 @@ tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from txnguard.operators import evaluation, monitoring, quality, reports
+from txnguard.operators import cleaning, evaluation, monitoring, quality, reports
 
 from .compare import assert_same_rows
 
@@ -22,6 +22,7 @@ CASES = [
     (monitoring.dashboard_metrics, monitoring.DASHBOARD_METRICS_SQL, 1e-9),
     (evaluation.prediction_label_join, evaluation.PREDICTION_LABEL_JOIN_SQL, 1e-9),
     (quality.dq_missing, quality.DQ_MISSING_SQL, 1e-9),
+    (cleaning.row_errors, cleaning.ROW_ERRORS_SQL, 1e-9),
 ]
 
 
