@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.columns import tagged
-from ..session import ship_package
+from ..session import materialize, ship_package
 from ..functions.stats import scalars, value_ranks
 from ..sources.tables import distinct_transactions
 from .features import (SCORE_END, TRAIN_CUTOFF, add_features_enhanced, add_features_original,
@@ -216,7 +216,9 @@ def prepared_sets(spark: SparkSession, data_dir: str):
     """(enhanced features of all rows, undersampled training frame, later rows)."""
     feats = add_features_enhanced(distinct_transactions(spark, data_dir))
     train = undersample_rows(training_rows(feats)).na.drop(subset=S.ENHANCED_FEATURES)
-    return feats, model_frame(train, fill=None), model_frame(later_rows(feats))
+    # The training frame is read by every fit (and every boosting round):
+    # checkpoint it once so fits do not recompute the feature pipeline.
+    return feats, materialize(model_frame(train, fill=None)), model_frame(later_rows(feats))
 
 
 def probability(model, df: DataFrame) -> DataFrame:
@@ -238,44 +240,69 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability(m, later).select("record_index", "fraud_probability")
 
 
+def fit_concurrently(tasks: list, fn, parallelism: int | None = None) -> list:
+    """Run independent model fits from a pool of driver threads, so their
+    Spark jobs share the cluster instead of queueing one fit after another
+    (boosting rounds are sequential jobs, each too small to fill it)."""
+    from concurrent.futures import ThreadPoolExecutor
+    if not tasks:
+        return []
+    workers = max(1, min(len(tasks), parallelism or 16))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, tasks))
+
+
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two boosted-tree presets trained and used to score later rows."""
+    """The two boosted-tree presets trained (concurrently) and used to score
+    later rows."""
     _, train, later = prepared_sets(spark, data_dir)
+    presets = [("weighted", "gbt_weighted"), ("balanced", "gbt_balanced")]
+    models = fit_concurrently(presets, lambda t: fit_preset(train, t[1]))
     out = None
-    for preset, name in (("weighted", "gbt_weighted"), ("balanced", "gbt_balanced")):
-        s = probability(fit_preset(train, name), later).select(
-            F.lit(preset).alias("preset"), "record_index", "fraud_probability")
+    for (preset, _), m in zip(presets, models):
+        s = probability(m, later).select(F.lit(preset).alias("preset"), "record_index", "fraud_probability")
         out = s if out is None else out.unionByName(s)
     return out
 
 
-def random_search(spark: SparkSession, data_dir: str, draws: int = 6, folds: int = 3) -> DataFrame:
+SEARCH_GRIDS = {
+    "random_forest": dict(numTrees=[5, 10, 50, 100, 120], maxDepth=[1, 5, 7, 10, 15, 25, 30]),
+    "gbt": dict(maxIter=[1000, 2000], maxDepth=[3, 6, 12], subsamplingRate=[0.4, 0.8]),
+}
+
+
+def random_search(spark: SparkSession, data_dir: str, draws: int = 6, folds: int = 3,
+                  parallelism: int | None = None) -> DataFrame:
     """Random search over forest and boosted-tree grids with k-fold AUC.
-    Folds are assigned by the stable hash rank within each class."""
+    Folds are assigned by the stable hash rank within each class; every
+    (draw, fold) fit is independent, so they run concurrently."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     import random
     _, train, _ = prepared_sets(spark, data_dir)
     train = train.withColumn("is_fraud", F.col("label").cast("int"))
     ranked = hash_rank(train, "record_index", ["is_fraud"])
     data = ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "_n")
-    data = with_weights(data, "balanced", "label").cache()
-    grids = {"random_forest": dict(numTrees=[5, 10, 50, 100, 120], maxDepth=[1, 5, 7, 10, 15, 25, 30]),
-             "gbt": dict(maxIter=[1000, 2000], maxDepth=[3, 6, 12], subsamplingRate=[0.4, 0.8])}
+    data = materialize(with_weights(data, "balanced", "label")).cache()
     rng = random.Random(SEED)
     ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
-    rows = []
-    for family, grid in grids.items():
+    draws_list = []
+    for family, grid in SEARCH_GRIDS.items():
         for d in range(draws):
-            params = {k: rng.choice(v) for k, v in grid.items()}
-            base = dict(kind="rf" if family == "random_forest" else "gbt", seed=None)
-            base.pop("seed")
-            base.update(params)
-            aucs = []
-            for k in range(folds):
-                tr, va = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-                m = estimator(base).fit(tr)
-                aucs.append(ev.evaluate(m.transform(va)))
-            rows.append((family, d, str(params), float(np.mean(aucs))))
+            draws_list.append((family, d, {k: rng.choice(v) for k, v in grid.items()}))
+    tasks = [(i, k) for i in range(len(draws_list)) for k in range(folds)]
+
+    def fit_fold(task):
+        i, k = task
+        family, _, params = draws_list[i]
+        est = estimator({"kind": "rf" if family == "random_forest" else "gbt", **params})
+        m = est.fit(data.where(F.col("fold") != k))
+        return ev.evaluate(m.transform(data.where(F.col("fold") == k)))
+
+    aucs = fit_concurrently(tasks, fit_fold, parallelism)
+    rows = []
+    for i, (family, d, params) in enumerate(draws_list):
+        per = [a for (j, _), a in zip(tasks, aucs) if j == i]
+        rows.append((family, d, str(params), float(np.mean(per))))
     return spark.createDataFrame(rows, "family string, draw int, params string, cv_auc double")
 
 
