@@ -23,6 +23,14 @@ CASES = [
     (evaluation.prediction_label_join, evaluation.PREDICTION_LABEL_JOIN_SQL, 1e-9),
     (quality.dq_missing, quality.DQ_MISSING_SQL, 1e-9),
     (cleaning.row_errors, cleaning.ROW_ERRORS_SQL, 1e-9),
+    (reports.value_counts, reports.VALUE_COUNTS_SQL, 1e-9),
+    (reports.rate_by_time, reports.RATE_BY_TIME_SQL, 1e-9),
+    (reports.amount_describe, reports.AMOUNT_DESCRIBE_SQL, 1e-9),
+    (reports.amount_stats_by_class, reports.AMOUNT_STATS_BY_CLASS_SQL, 1e-9),
+    (monitoring.risk_decision, monitoring.RISK_DECISION_SQL, 1e-9),
+    (monitoring.triage_status, monitoring.TRIAGE_STATUS_SQL, 1e-9),
+    (evaluation.performance_trend, evaluation.PERFORMANCE_TREND_SQL, 1e-9),
+    (quality.dq_business_rules, quality.DQ_BUSINESS_RULES_SQL, 1e-9),
 ]
 
 

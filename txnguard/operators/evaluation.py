@@ -339,3 +339,17 @@ SELECT l.transaction_id, l.prediction_timestamp, l.model_version,
        lab.actual_fraud, lab.reported_at
 FROM prediction_log l JOIN lab USING (transaction_id)
 """
+
+PERFORMANCE_TREND_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+c AS (SELECT CAST(prediction_timestamp AS DATE) AS window_date, count(*) AS labelled,
+             count(*) FILTER (WHERE predicted_fraud AND actual_fraud) AS tp,
+             count(*) FILTER (WHERE predicted_fraud AND NOT actual_fraud) AS fp,
+             count(*) FILTER (WHERE NOT predicted_fraud AND NOT actual_fraud) AS tn,
+             count(*) FILTER (WHERE NOT predicted_fraud AND actual_fraud) AS fn
+      FROM pairs GROUP BY 1)
+SELECT window_date, labelled, (tp + tn) / labelled AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall
+FROM c
+"""

@@ -327,3 +327,24 @@ SELECT count(*) AS total_predictions, count(*) FILTER (WHERE is_fraud) AS fraud_
        count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk
 FROM prediction_log
 """
+
+RISK_DECISION_SQL = """
+WITH d AS (
+  SELECT transaction_id, fraud_probability::DOUBLE AS p, is_fraud, risk_level AS logged_level
+  FROM prediction_log)
+SELECT transaction_id, p > 0.5 AS predicted_fraud,
+       CASE WHEN p < 0.3 THEN 'LOW' WHEN p < 0.7 THEN 'MEDIUM' ELSE 'HIGH' END AS risk_level,
+       greatest(p, 1 - p) AS confidence_score,
+       (p > 0.5) = is_fraud AS decision_matches_log,
+       (CASE WHEN p < 0.3 THEN 'LOW' WHEN p < 0.7 THEN 'MEDIUM' ELSE 'HIGH' END) = logged_level
+           AS level_matches_log
+FROM d
+"""
+
+TRIAGE_STATUS_SQL = """
+SELECT transaction_id,
+       CASE WHEN fraud_probability IS NULL THEN 'ERROR'
+            WHEN is_fraud OR fraud_probability > 0.7 THEN 'FRAUD'
+            WHEN fraud_probability > 0.3 THEN 'SUSP' ELSE 'NORM' END AS status
+FROM prediction_log
+"""

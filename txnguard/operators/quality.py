@@ -274,3 +274,12 @@ DQ_MISSING_SQL = "\nUNION ALL\n".join(
        f"{len(S.TRANSACTION_COLUMNS)}), 2) FROM (SELECT count(*) AS r, "
        + " + ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL)" for c in S.TRANSACTION_COLUMNS)
        + " AS n FROM card_transactions)"])
+
+DQ_BUSINESS_RULES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS count "
+     f"FROM card_transactions"
+     for c, lo, hi in S.BUSINESS_RULES
+     for rule, cond in (("missing", f"{c} IS NULL"), ("too_low", f"{c} < {lo}"), ("too_high", f"{c} > {hi}"))]
+    + [f"SELECT 'cc_num', '{rule}', count(*) FILTER (WHERE {cond}) FROM card_transactions"
+       for rule, cond in (("missing", "cc_num IS NULL"), ("too_low", f"length(cc_num) < {S.CC_NUM_LENGTH[0]}"),
+                          ("too_high", f"length(cc_num) > {S.CC_NUM_LENGTH[1]}"))]) + "\n) WHERE count > 0"

@@ -620,3 +620,42 @@ SELECT date_trunc('hour', trans_date_trans_time) AS hour_start, count(*) AS tran
        count(*) FILTER (WHERE is_fraud = 1) AS frauds
 FROM card_transactions GROUP BY 1
 """
+
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'is_fraud' AS column_name, CAST(is_fraud AS VARCHAR) AS value FROM card_transactions
+  UNION ALL SELECT 'category', lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) FROM card_transactions
+  UNION ALL SELECT 'gender', upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) FROM card_transactions
+  UNION ALL SELECT 'state', upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) FROM card_transactions)
+SELECT column_name, value, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+FROM v WHERE value IS NOT NULL GROUP BY column_name, value
+"""
+
+RATE_BY_TIME_SQL = """
+WITH d AS (
+  SELECT 'all' AS dimension, CAST(NULL AS INTEGER) AS value, is_fraud FROM card_transactions
+  UNION ALL SELECT 'hour', hour(trans_date_trans_time), is_fraud FROM card_transactions
+  UNION ALL SELECT 'day_of_week', isodow(trans_date_trans_time) - 1, is_fraud FROM card_transactions
+  UNION ALL SELECT 'month', month(trans_date_trans_time), is_fraud FROM card_transactions)
+SELECT dimension, value, count(*) AS count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM d GROUP BY dimension, value
+"""
+
+AMOUNT_DESCRIBE_SQL = """
+SELECT count(amt) AS count, avg(amt) AS mean, stddev_samp(amt) AS std, min(amt) AS min,
+       quantile_cont(amt, 0.25) AS q25, quantile_cont(amt, 0.5) AS median,
+       quantile_cont(amt, 0.75) AS q75, max(amt) AS max
+FROM card_transactions
+"""
+
+AMOUNT_STATS_BY_CLASS_SQL = """
+WITH g AS (SELECT is_fraud, count(*) AS count, avg(amt) AS mean, quantile_cont(amt, 0.5) AS median,
+                  stddev_pop(amt) AS std_pop, min(amt) AS min, max(amt) AS max
+           FROM card_transactions WHERE amt IS NOT NULL GROUP BY is_fraud)
+SELECT c.is_fraud, coalesce(g.count, 0) AS count, coalesce(g.mean, 0) AS mean,
+       coalesce(g.median, 0) AS median, coalesce(g.std_pop, 0) AS std_pop,
+       coalesce(g.min, 0) AS min, coalesce(g.max, 0) AS max
+FROM (VALUES (0), (1)) c(is_fraud) LEFT JOIN g USING (is_fraud)
+"""
