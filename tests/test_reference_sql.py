@@ -4,7 +4,7 @@ tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from txnguard.operators import cleaning, evaluation, monitoring, quality, reports
+from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports
 
 from .compare import assert_same_rows
 
@@ -31,6 +31,14 @@ CASES = [
     (monitoring.triage_status, monitoring.TRIAGE_STATUS_SQL, 1e-9),
     (evaluation.performance_trend, evaluation.PERFORMANCE_TREND_SQL, 1e-9),
     (quality.dq_business_rules, quality.DQ_BUSINESS_RULES_SQL, 1e-9),
+    (features.planar_distance, features.PLANAR_DISTANCE_SQL, 1e-9),
+    (features.epoch_parts, features.EPOCH_PARTS_SQL, 1e-9),
+    (features.location_clusters, features.LOCATION_CLUSTERS_SQL, 1e-9),
+    (features.card_trailing_counts, features.TRAILING_COUNTS_SQL, 1e-9),
+    (features.card_velocity, features.CARD_VELOCITY_SQL, 1e-9),
+    # Profile values are rounded to 4 places; float noise may move one step.
+    (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
+    (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),
 ]
 
 

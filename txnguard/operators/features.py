@@ -487,3 +487,111 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     df = add_features_enhanced(distinct_transactions(spark, data_dir))
     return df.select("record_index", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0))
                                                for c in S.ENHANCED_FEATURES]).alias("features"))
+
+
+# Reference SQL (DuckDB dialect) for per-row features and profile joins; tests
+# run each over the same parquet tables and compare with the Spark result.
+
+_DISTINCT_ROWS = "SELECT DISTINCT * FROM card_transactions"
+
+_HAVERSINE_A = ("(pow(sin(radians(merch_lat - lat) / 2), 2) "
+                "+ cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))")
+_HAVERSINE_SQL = f"2 * 6371.0 * asin(sqrt(CASE WHEN {_HAVERSINE_A} > 1 THEN 1.0 ELSE {_HAVERSINE_A} END))"
+
+PLANAR_DISTANCE_SQL = f"""
+SELECT record_index, 111 * sqrt(pow(merch_lat - lat, 2) + pow(merch_long - long, 2)) AS planar_distance_km
+FROM ({_DISTINCT_ROWS})
+"""
+
+EPOCH_PARTS_SQL = f"""
+SELECT record_index, to_timestamp(unix_time) AS event_ts, hour(to_timestamp(unix_time)) AS hour,
+       isodow(to_timestamp(unix_time)) - 1 AS day_of_week
+FROM ({_DISTINCT_ROWS})
+"""
+
+LOCATION_CLUSTERS_SQL = f"""
+SELECT record_index,
+       CASE WHEN lat IS NULL OR long IS NULL THEN NULL ELSE
+         CAST(round_even(lat * 10, 0) / 10 AS VARCHAR) || '_' || CAST(round_even(long * 10, 0) / 10 AS VARCHAR)
+       END AS location_cluster,
+       CASE WHEN merch_lat IS NULL OR merch_long IS NULL THEN NULL ELSE
+         CAST(round_even(merch_lat * 10, 0) / 10 AS VARCHAR) || '_'
+         || CAST(round_even(merch_long * 10, 0) / 10 AS VARCHAR)
+       END AS merch_location_cluster
+FROM ({_DISTINCT_ROWS})
+"""
+
+TRAILING_COUNTS_SQL = f"""
+WITH s AS (SELECT record_index, cc_num, CAST(floor(epoch(trans_date_trans_time)) AS BIGINT) AS s
+           FROM ({_DISTINCT_ROWS}) WHERE cc_num IS NOT NULL)
+SELECT record_index,
+       count(*) OVER (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING)
+           AS transactions_last_hour,
+       count(*) OVER (PARTITION BY cc_num ORDER BY s RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)
+           AS transactions_last_day
+FROM s
+"""
+
+CARD_VELOCITY_SQL = f"""
+WITH v AS (
+  SELECT record_index, trans_date_trans_time AS t,
+         lag(trans_date_trans_time) OVER (PARTITION BY cc_num ORDER BY trans_date_trans_time, record_index)
+             AS prev_transaction_time
+  FROM ({_DISTINCT_ROWS}) WHERE cc_num IS NOT NULL),
+h AS (SELECT *, coalesce((epoch(t) - epoch(prev_transaction_time)) / 3600.0, 24.0)
+                    AS time_since_last_transaction FROM v)
+SELECT record_index, prev_transaction_time, time_since_last_transaction,
+       CASE WHEN time_since_last_transaction < 1 THEN 1 ELSE 0 END AS is_rapid_transaction,
+       CASE WHEN time_since_last_transaction < 0.1 THEN 1 ELSE 0 END AS is_very_rapid
+FROM h
+"""
+
+CUSTOMER_PROFILE_JOIN_SQL = f"""
+WITH d AS (SELECT *, {_HAVERSINE_SQL} AS distance_km FROM ({_DISTINCT_ROWS})),
+g AS (SELECT cc_num, round_even(count(amt)::DOUBLE, 4) AS amt_count, round_even(avg(amt), 4) AS amt_mean,
+             round_even(stddev_samp(amt), 4) AS amt_std, round_even(min(amt), 4) AS amt_min,
+             round_even(max(amt), 4) AS amt_max, round_even(sum(amt), 4) AS amt_sum,
+             round_even(avg(distance_km), 4) AS distance_mean,
+             round_even(stddev_samp(distance_km), 4) AS distance_std,
+             round_even(sum(is_fraud)::DOUBLE, 4) AS is_fraud_sum, round_even(avg(is_fraud), 4) AS is_fraud_mean
+      FROM d WHERE cc_num IS NOT NULL GROUP BY cc_num),
+j AS (SELECT d.record_index, g.* EXCLUDE (cc_num) FROM d LEFT JOIN g ON d.cc_num = g.cc_num)
+SELECT record_index,
+       coalesce(amt_count, (SELECT quantile_cont(amt_count, 0.5) FROM j)) AS amt_count,
+       coalesce(amt_mean, (SELECT quantile_cont(amt_mean, 0.5) FROM j)) AS amt_mean,
+       coalesce(amt_std, (SELECT quantile_cont(amt_std, 0.5) FROM j)) AS amt_std,
+       coalesce(amt_min, (SELECT quantile_cont(amt_min, 0.5) FROM j)) AS amt_min,
+       coalesce(amt_max, (SELECT quantile_cont(amt_max, 0.5) FROM j)) AS amt_max,
+       coalesce(amt_sum, (SELECT quantile_cont(amt_sum, 0.5) FROM j)) AS amt_sum,
+       coalesce(distance_mean, (SELECT quantile_cont(distance_mean, 0.5) FROM j)) AS distance_mean,
+       coalesce(distance_std, (SELECT quantile_cont(distance_std, 0.5) FROM j)) AS distance_std,
+       coalesce(is_fraud_sum, (SELECT quantile_cont(is_fraud_sum, 0.5) FROM j)) AS is_fraud_sum,
+       coalesce(is_fraud_mean, (SELECT quantile_cont(is_fraud_mean, 0.5) FROM j)) AS is_fraud_mean
+FROM j
+"""
+
+MERCHANT_PROFILE_JOIN_SQL = f"""
+WITH d AS (SELECT *, {_HAVERSINE_SQL} AS distance_km FROM ({_DISTINCT_ROWS})),
+g AS (SELECT merchant, round_even(count(amt)::DOUBLE, 4) AS amt_count_merchant_hist,
+             round_even(avg(amt), 4) AS amt_mean_merchant_hist,
+             round_even(stddev_samp(amt), 4) AS amt_std_merchant_hist,
+             round_even(sum(is_fraud)::DOUBLE, 4) AS is_fraud_sum_merchant_hist,
+             round_even(avg(is_fraud), 4) AS is_fraud_mean_merchant_hist,
+             round_even(avg(distance_km), 4) AS distance_mean_merchant_hist
+      FROM d GROUP BY merchant),
+j AS (SELECT d.record_index, g.* EXCLUDE (merchant) FROM d LEFT JOIN g ON d.merchant = g.merchant)
+SELECT record_index,
+       coalesce(amt_count_merchant_hist, (SELECT quantile_cont(amt_count_merchant_hist, 0.5) FROM j))
+           AS amt_count_merchant_hist,
+       coalesce(amt_mean_merchant_hist, (SELECT quantile_cont(amt_mean_merchant_hist, 0.5) FROM j))
+           AS amt_mean_merchant_hist,
+       coalesce(amt_std_merchant_hist, (SELECT quantile_cont(amt_std_merchant_hist, 0.5) FROM j))
+           AS amt_std_merchant_hist,
+       coalesce(is_fraud_sum_merchant_hist, (SELECT quantile_cont(is_fraud_sum_merchant_hist, 0.5) FROM j))
+           AS is_fraud_sum_merchant_hist,
+       coalesce(is_fraud_mean_merchant_hist, (SELECT quantile_cont(is_fraud_mean_merchant_hist, 0.5) FROM j))
+           AS is_fraud_mean_merchant_hist,
+       coalesce(distance_mean_merchant_hist, (SELECT quantile_cont(distance_mean_merchant_hist, 0.5) FROM j))
+           AS distance_mean_merchant_hist
+FROM j
+"""
