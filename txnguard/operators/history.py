@@ -117,9 +117,10 @@ def trailing_counts(df: DataFrame, key: str = "cc_num", ts: str = "trans_date_tr
     s = F.unix_seconds(F.col(ts))
     base = df.where(F.col(key).isNotNull()).select(key, row_id, s.alias("_s"))
     day = F.floor(F.col("_s") / DAY)
-    own = base.withColumn("_b", day).withColumn("_own", F.lit(True))
-    halo = base.withColumn("_b", day + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo)
+    # One pass emits each row twice: in its own day and, as context, in the next.
+    copies = F.explode(F.array(F.struct(day.alias("_b"), F.lit(True).alias("_own")),
+                               F.struct((day + 1).alias("_b"), F.lit(False).alias("_own"))))
+    both = base.select(key, row_id, "_s", copies.alias("_c")).select(key, row_id, "_s", "_c.*")
     w = Window.partitionBy(key, "_b").orderBy("_s")
     for name, secs in lookbacks.items():
         both = both.withColumn(name, F.count(F.lit(1)).over(w.rangeBetween(-secs, -1)))
