@@ -6,6 +6,8 @@ import pytest
 
 from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports
 
+from txnguard.sources import logs
+
 from .compare import assert_same_rows
 
 CASES = [
@@ -36,6 +38,14 @@ CASES = [
     (features.location_clusters, features.LOCATION_CLUSTERS_SQL, 1e-9),
     (features.card_trailing_counts, features.TRAILING_COUNTS_SQL, 1e-9),
     (features.card_velocity, features.CARD_VELOCITY_SQL, 1e-9),
+    (monitoring.recent_predictions, monitoring.RECENT_PREDICTIONS_SQL, 1e-9),
+    (monitoring.fraud_alerts, monitoring.FRAUD_ALERTS_SQL, 1e-9),
+    (monitoring.latency_metrics, monitoring.LATENCY_METRICS_SQL, 1e-9),
+    (monitoring.recent_summary, monitoring.RECENT_SUMMARY_SQL, 1e-9),
+    (logs.retention_purge, logs.RETENTION_PURGE_SQL, 1e-9),
+    (logs.metrics_snapshot_24h, logs.METRICS_SNAPSHOT_24H_SQL, 1e-9),
+    (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),
+    (quality.dq_duplicates, quality.DQ_DUPLICATES_SQL, 1e-9),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

@@ -348,3 +348,45 @@ SELECT transaction_id,
             WHEN fraud_probability > 0.3 THEN 'SUSP' ELSE 'NORM' END AS status
 FROM prediction_log
 """
+
+RECENT_PREDICTIONS_SQL = """
+SELECT log_id, transaction_id, prediction_timestamp, amount, merchant_name, category, fraud_probability,
+       is_fraud, risk_level, processing_time_ms
+FROM prediction_log
+WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-14 00:00:00+00'
+  AND prediction_timestamp < TIMESTAMPTZ '2026-07-15 00:00:00+00'
+ORDER BY prediction_timestamp DESC, log_id DESC LIMIT 50
+"""
+
+FRAUD_ALERTS_SQL = """
+SELECT log_id, transaction_id, prediction_timestamp, amount, merchant_name, fraud_probability,
+       CASE WHEN json_valid(transaction_data)
+            THEN TRY_CAST(json_extract_string(transaction_data, '$.lat') AS DOUBLE) END AS lat,
+       CASE WHEN json_valid(transaction_data)
+            THEN TRY_CAST(json_extract_string(transaction_data, '$.long') AS DOUBLE) END AS long
+FROM prediction_log WHERE is_fraud
+ORDER BY prediction_timestamp DESC, log_id DESC LIMIT 200
+"""
+
+LATENCY_METRICS_SQL = """
+WITH recent AS (SELECT processing_time_ms FROM prediction_log
+                ORDER BY prediction_timestamp DESC, log_id DESC LIMIT 1000),
+r AS (SELECT round(avg(processing_time_ms), 2) AS avg_ms,
+             round(quantile_cont(processing_time_ms, 0.95), 2) AS p95_ms,
+             round(quantile_cont(processing_time_ms, 0.99), 2) AS p99_ms FROM recent)
+SELECT count(*) AS total_predictions, count(*) FILTER (WHERE is_fraud) AS flagged,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS flag_rate,
+       count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk,
+       count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk,
+       count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk,
+       any_value(r.avg_ms) AS avg_ms, any_value(r.p95_ms) AS p95_ms, any_value(r.p99_ms) AS p99_ms,
+       any_value(r.avg_ms) > 1000 AS degraded
+FROM prediction_log, r
+"""
+
+RECENT_SUMMARY_SQL = """
+WITH top AS (SELECT * FROM prediction_log ORDER BY prediction_timestamp DESC, log_id DESC LIMIT 10)
+SELECT (SELECT count(*) FROM prediction_log) AS total, count(*) FILTER (WHERE is_fraud) AS recent_frauds,
+       avg(fraud_probability) AS recent_avg_probability, max(prediction_timestamp) AS latest_time
+FROM top
+"""

@@ -283,3 +283,23 @@ DQ_BUSINESS_RULES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     + [f"SELECT 'cc_num', '{rule}', count(*) FILTER (WHERE {cond}) FROM card_transactions"
        for rule, cond in (("missing", "cc_num IS NULL"), ("too_low", f"length(cc_num) < {S.CC_NUM_LENGTH[0]}"),
                           ("too_high", f"length(cc_num) > {S.CC_NUM_LENGTH[1]}"))]) + "\n) WHERE count > 0"
+
+DQ_ISSUE_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE category IS NULL) AS missing_category,
+       count(*) FILTER (WHERE (lat IS NOT NULL AND NOT lat BETWEEN -90 AND 90)
+                           OR (long IS NOT NULL AND NOT long BETWEEN -180 AND 180)) AS invalid_coordinates,
+       count(*) FILTER (WHERE trans_date_trans_time > TIMESTAMPTZ '2026-07-15 00:00:00+00') AS future_timestamps,
+       count(*) FILTER (WHERE amt < 0) AS negative_amounts
+FROM card_transactions
+"""
+
+DQ_DUPLICATES_SQL = """
+WITH n AS (SELECT count(*) AS rows, count(DISTINCT trans_num) AS keys FROM card_transactions),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM card_transactions)),
+c AS (SELECT count(*) AS cards_over_100 FROM (
+        SELECT cc_num FROM card_transactions WHERE cc_num IS NOT NULL GROUP BY cc_num HAVING count(*) > 100))
+SELECT rows - distinct_rows AS duplicate_rows,
+       round_even(100.0 * (rows - distinct_rows) / rows, 2) AS duplicate_pct,
+       distinct_rows AS unique_rows, rows - keys AS trans_num_duplicates, cards_over_100
+FROM n, d, c
+"""

@@ -144,3 +144,24 @@ def metrics_snapshot_24h(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.createDataFrame(rows, snap.schema).write.mode("overwrite").parquet(
             store_path(spark, "dashboard_snapshot"))
     return spark.createDataFrame(rows, snap.schema)
+
+
+# Reference SQL (DuckDB dialect) for the log maintenance queries.
+
+RETENTION_PURGE_SQL = """
+SELECT * FROM prediction_log WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-08 00:00:00+00'
+"""
+
+METRICS_SNAPSHOT_24H_SQL = """
+SELECT count(*) AS total_predictions, count(*) FILTER (WHERE is_fraud) AS fraud_predictions,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate,
+       avg(fraud_probability) AS avg_fraud_probability, avg(amount) AS avg_amount,
+       avg(processing_time_ms) AS avg_processing_time_ms,
+       count(*) FILTER (WHERE risk_level = 'LOW') AS low_risk_count,
+       count(*) FILTER (WHERE risk_level = 'MEDIUM') AS medium_risk_count,
+       count(*) FILTER (WHERE risk_level = 'HIGH') AS high_risk_count
+FROM prediction_log
+WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-14 00:00:00+00'
+  AND prediction_timestamp < TIMESTAMPTZ '2026-07-15 00:00:00+00'
+HAVING count(*) > 0
+"""
