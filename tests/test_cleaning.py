@@ -55,3 +55,4 @@ def test_select_features_and_segments(spark):
     assert got.select("amt").collect() == [(2.0,)]
     assert cleaning.filter_segments(df, fraud=False).count() == 1
     assert df.where(F.col("amt") > 0).count() == 3
+

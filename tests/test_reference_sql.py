@@ -46,6 +46,11 @@ CASES = [
     (logs.metrics_snapshot_24h, logs.METRICS_SNAPSHOT_24H_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),
     (quality.dq_duplicates, quality.DQ_DUPLICATES_SQL, 1e-9),
+    (features.categorical_flags, features.CATEGORICAL_FLAGS_SQL, 1e-9),
+    (features.time_features, features.TIME_FEATURES_SQL, 1e-9),
+    (features.risk_scores, features.RISK_SCORES_SQL, 1e-9),
+    (features.amount_percentiles, features.AMOUNT_PERCENTILES_SQL, 1e-9),
+    (features.customer_age, features.CUSTOMER_AGE_SQL, 1e-9),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

@@ -205,7 +205,9 @@ def add_customer_age(df: DataFrame, as_of: str = AS_OF_DATE, fill_median: bool =
         "is_senior": C.flag(a >= 65),
         "is_prime_age": C.flag((a >= 25) & (a < 65)),
         "age_risk_score": F.when(a < 25, 0.3).when(a > 70, 0.2).otherwise(0.1),
-        "age_years": F.coalesce(F.least(F.greatest(yrs, F.lit(0)), F.lit(120)), F.lit(35)),
+        # greatest / least skip nulls, so a missing dob is handled first.
+        "age_years": F.when(F.col("dob").isNull(), F.lit(35))
+                      .otherwise(F.least(F.greatest(yrs, F.lit(0)), F.lit(120))),
         "age_model": F.coalesce(F.lit(MODEL_REFERENCE_YEAR) - F.year("dob"), F.lit(40)),
     })
 
@@ -595,3 +597,89 @@ SELECT record_index,
            AS distance_mean_merchant_hist
 FROM j
 """
+
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+CATEGORICAL_FLAGS_SQL = f"""
+WITH t AS (SELECT record_index, upper({_TRIM.format('gender')}) AS g, lower({_TRIM.format('category')}) AS c,
+                  upper({_TRIM.format('state')}) AS s
+           FROM ({_DISTINCT_ROWS}))
+SELECT record_index, CASE WHEN g = 'M' THEN 1 ELSE 0 END AS gender_M,
+       CASE WHEN g = 'F' THEN 1 ELSE 0 END AS gender_F,
+       CASE WHEN c IN ('grocery_pos', 'grocery_net') THEN 1 WHEN c = 'gas_transport' THEN 2
+            WHEN c IN ('misc_net', 'misc_pos') THEN 3 WHEN c = 'entertainment' THEN 4 ELSE 0 END AS category_risk,
+       CASE WHEN s IN ('CA', 'FL', 'TX', 'NY') THEN 1 ELSE 0 END AS state_high_risk
+FROM t
+"""
+
+TIME_FEATURES_SQL = f"""
+WITH t AS (SELECT record_index, hour(trans_date_trans_time) AS hour,
+                  isodow(trans_date_trans_time) - 1 AS day_of_week, day(trans_date_trans_time) AS day_of_month,
+                  month(trans_date_trans_time) AS month, quarter(trans_date_trans_time) AS quarter,
+                  dayname(trans_date_trans_time) AS day_name
+           FROM ({_DISTINCT_ROWS}))
+SELECT *, CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour >= 23 OR hour <= 5 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN hour BETWEEN 9 AND 17 THEN 1 ELSE 0 END AS is_business_hours,
+       CASE WHEN hour BETWEEN 6 AND 9 THEN 1 ELSE 0 END AS is_early_morning,
+       CASE WHEN hour BETWEEN 18 AND 22 THEN 1 ELSE 0 END AS is_evening,
+       CASE WHEN day_of_month >= 28 THEN 1 ELSE 0 END AS is_month_end,
+       CASE WHEN day_of_month <= 3 THEN 1 ELSE 0 END AS is_month_start,
+       CASE WHEN day_of_month BETWEEN 14 AND 16 THEN 1 ELSE 0 END AS is_mid_month,
+       sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+       sin(2 * pi() * day_of_week / 7) AS dow_sin, cos(2 * pi() * day_of_week / 7) AS dow_cos,
+       sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos
+FROM t
+"""
+
+RISK_SCORES_SQL = f"""
+WITH d AS (SELECT record_index, amt, {_HAVERSINE_SQL} AS distance_km,
+                  CASE WHEN hour(trans_date_trans_time) >= 23 OR hour(trans_date_trans_time) <= 5
+                       THEN 1 ELSE 0 END AS is_night,
+                  CASE WHEN isodow(trans_date_trans_time) >= 6 THEN 1 ELSE 0 END AS is_weekend
+           FROM ({_DISTINCT_ROWS})),
+q AS (SELECT quantile_cont(amt, 0.9) AS q90, quantile_cont(amt, 0.95) AS q95 FROM d),
+r AS (SELECT d.*, CASE WHEN amt > q95 THEN 0.8 WHEN amt > q90 THEN 0.5 ELSE 0.1 END AS amount_risk,
+             0.3 * is_night + 0.2 * is_weekend + 0.5 * is_night AS time_risk,
+             CASE WHEN distance_km > 200 THEN 0.6 WHEN distance_km > 100 THEN 0.4 ELSE 0.1 END AS location_risk,
+             0.3 * is_night + 0.4 * CASE WHEN amt > q90 THEN 1 ELSE 0 END
+               + 0.3 * CASE WHEN distance_km > 100 THEN 1 ELSE 0 END AS risk_score
+      FROM d, q)
+SELECT record_index, amount_risk, time_risk, location_risk,
+       0.4 * amount_risk + 0.3 * time_risk + 0.3 * location_risk AS composite_risk_score, risk_score
+FROM r
+"""
+
+AMOUNT_PERCENTILES_SQL = f"""
+WITH t AS (SELECT record_index, amt, lower({_TRIM.format('category')}) AS cat FROM ({_DISTINCT_ROWS})),
+a AS (SELECT record_index,
+             (rank() OVER (ORDER BY amt) - 1 + (count(*) OVER (PARTITION BY amt) + 1) / 2.0)
+               / count(*) OVER () AS amt_percentile
+      FROM t WHERE amt IS NOT NULL),
+c AS (SELECT record_index, count(*) OVER (PARTITION BY cat) AS n_cat,
+             (rank() OVER (PARTITION BY cat ORDER BY amt) - 1
+               + (count(*) OVER (PARTITION BY cat, amt) + 1) / 2.0) / count(*) OVER (PARTITION BY cat) AS p
+      FROM t WHERE amt IS NOT NULL AND cat IS NOT NULL)
+SELECT t.record_index, a.amt_percentile,
+       CASE WHEN c.p IS NULL OR c.n_cat = 1 THEN 0.5 ELSE c.p END AS amt_percentile_in_category
+FROM t LEFT JOIN a USING (record_index) LEFT JOIN c USING (record_index)
+"""
+
+CUSTOMER_AGE_SQL = f"""
+WITH t AS (SELECT record_index, dob, date_diff('day', dob, DATE '2026-07-15') / 365.25 AS raw_age
+           FROM ({_DISTINCT_ROWS})),
+m AS (SELECT quantile_cont(raw_age, 0.5) AS med FROM t WHERE dob IS NOT NULL),
+a AS (SELECT record_index, dob, coalesce(raw_age, med) AS customer_age FROM t, m)
+SELECT record_index, customer_age,
+       CASE WHEN customer_age <= 0 THEN NULL WHEN customer_age <= 25 THEN 'young'
+            WHEN customer_age <= 35 THEN 'young_adult' WHEN customer_age <= 50 THEN 'middle_aged'
+            WHEN customer_age <= 65 THEN 'senior' ELSE 'elderly' END AS age_category,
+       CASE WHEN customer_age < 25 THEN 1 ELSE 0 END AS is_young,
+       CASE WHEN customer_age >= 65 THEN 1 ELSE 0 END AS is_senior,
+       CASE WHEN customer_age >= 25 AND customer_age < 65 THEN 1 ELSE 0 END AS is_prime_age,
+       CASE WHEN customer_age < 25 THEN 0.3 WHEN customer_age > 70 THEN 0.2 ELSE 0.1 END AS age_risk_score,
+       CASE WHEN dob IS NULL THEN 35 ELSE least(120, greatest(0,
+            2026 - year(dob) - CASE WHEN (month(dob), day(dob)) > (7, 15) THEN 1 ELSE 0 END)) END AS age_years,
+       CASE WHEN dob IS NULL THEN 40 ELSE 2025 - year(dob) END AS age_model
+FROM a
+"""

@@ -151,9 +151,10 @@ def drift_between(df: DataFrame, is_recent, value: str, groups=()) -> DataFrame:
         F.avg(F.when(~is_recent, v)).alias("mean_baseline"), F.avg(F.when(is_recent, v)).alias("mean_recent"),
         F.stddev_pop(F.when(~is_recent, v)).alias("std_baseline"),
         F.stddev_pop(F.when(is_recent, v)).alias("std_recent"))
-    score = F.least(F.lit(1.0), (F.abs(F.col("mean_recent") - F.col("mean_baseline"))
-                                 + F.abs(F.col("std_recent") - F.col("std_baseline"))) / 2)
-    return g.withColumn("drift_score", F.coalesce(score, F.lit(0.0)))
+    raw = (F.abs(F.col("mean_recent") - F.col("mean_baseline"))
+           + F.abs(F.col("std_recent") - F.col("std_baseline"))) / 2
+    # least() skips nulls, so an empty side is caught before the cap.
+    return g.withColumn("drift_score", F.when(raw.isNull(), F.lit(0.0)).otherwise(F.least(F.lit(1.0), raw)))
 
 
 def score_drift(spark: SparkSession, data_dir: str, cut: str = "2026-07-08 00:00:00") -> DataFrame:
@@ -201,7 +202,8 @@ def latency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clip01(c):
-    return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
+    """Clip to [0, 1], keeping null (greatest / least alone would turn it into 0)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0)))
 
 
 def health(telemetry: DataFrame) -> DataFrame:
