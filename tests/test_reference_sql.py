@@ -51,6 +51,12 @@ CASES = [
     (features.risk_scores, features.RISK_SCORES_SQL, 1e-9),
     (features.amount_percentiles, features.AMOUNT_PERCENTILES_SQL, 1e-9),
     (features.customer_age, features.CUSTOMER_AGE_SQL, 1e-9),
+    (evaluation.roc_curve, evaluation.ROC_CURVE_SQL, 1e-9),
+    (evaluation.pr_curve, evaluation.PR_CURVE_SQL, 1e-9),
+    (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL, 1e-9),
+    (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL, 1e-9),
+    (evaluation.cost_benefit, evaluation.COST_BENEFIT_SQL, 1e-6),
+    (evaluation.recall_threshold, evaluation.RECALL_THRESHOLD_SQL, 1e-9),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

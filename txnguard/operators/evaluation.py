@@ -353,3 +353,92 @@ SELECT window_date, labelled, (tp + tn) / labelled AS accuracy,
        CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall
 FROM c
 """
+
+_SCORE_COUNTS_SQL = f"""
+pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+s AS (SELECT fraud_probability AS p, count(*) FILTER (WHERE actual_fraud) AS pos,
+             count(*) FILTER (WHERE NOT actual_fraud) AS neg FROM pairs GROUP BY 1),
+c AS (SELECT p, sum(pos) OVER (ORDER BY p DESC) AS tp, sum(neg) OVER (ORDER BY p DESC) AS fp,
+             sum(pos) OVER () AS all_pos, sum(neg) OVER () AS all_neg FROM s)"""
+
+ROC_CURVE_SQL = f"""
+WITH {_SCORE_COUNTS_SQL}
+SELECT p AS threshold, CASE WHEN all_neg = 0 THEN 0 ELSE fp / all_neg END AS fpr,
+       CASE WHEN all_pos = 0 THEN 0 ELSE tp / all_pos END AS tpr FROM c
+UNION ALL SELECT NULL, 0, 0
+"""
+
+PR_CURVE_SQL = f"""
+WITH {_SCORE_COUNTS_SQL}
+SELECT p AS threshold, tp / (tp + fp) AS precision, CASE WHEN all_pos = 0 THEN 0 ELSE tp / all_pos END AS recall,
+       all_pos / (all_pos + all_neg) AS baseline FROM c
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+t AS (SELECT k / 20 AS threshold FROM range(2, 20) r(k)),
+m AS (SELECT threshold, count(*) AS n,
+             count(*) FILTER (WHERE fraud_probability > threshold) AS flagged,
+             count(*) FILTER (WHERE fraud_probability > threshold AND actual_fraud) AS tp,
+             count(*) FILTER (WHERE actual_fraud) AS pos
+      FROM t, pairs GROUP BY threshold),
+r AS (SELECT threshold,
+             CASE WHEN flagged = 0 OR flagged = n THEN 0 ELSE tp / flagged END AS precision,
+             CASE WHEN flagged = 0 OR flagged = n OR pos = 0 THEN 0 ELSE tp / pos END AS recall FROM m),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0
+                     ELSE 2 * precision * recall / (precision + recall) END AS f1_score FROM r)
+SELECT threshold, precision, recall, f1_score,
+       row_number() OVER (ORDER BY f1_score DESC, threshold) = 1 AS best FROM f
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+k AS (SELECT count(*) FILTER (WHERE predicted_fraud AND actual_fraud) AS tp,
+             count(*) FILTER (WHERE predicted_fraud AND NOT actual_fraud) AS fp,
+             count(*) FILTER (WHERE NOT predicted_fraud AND NOT actual_fraud) AS tn,
+             count(*) FILTER (WHERE NOT predicted_fraud AND actual_fraud) AS fn FROM pairs),
+c AS (SELECT '1' AS label, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS pr,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS re, tp + fn AS support FROM k
+      UNION ALL
+      SELECT '0', CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END,
+             CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END, tn + fp FROM k),
+f AS (SELECT *, CASE WHEN pr + re = 0 THEN 0 ELSE 2 * pr * re / (pr + re) END AS f1 FROM c),
+a AS (SELECT CASE WHEN tp + fp + tn + fn = 0 THEN 0 ELSE (tp + tn) / (tp + fp + tn + fn) END AS acc,
+             tp + fp + tn + fn AS n FROM k)
+SELECT label, round_even(pr, 4) AS precision, round_even(re, 4) AS recall, round_even(f1, 4) AS f1_score,
+       support FROM f
+UNION ALL SELECT 'accuracy', round_even(acc, 4), round_even(acc, 4), round_even(acc, 4), n FROM a
+UNION ALL SELECT 'macro avg', round_even(avg(pr), 4), round_even(avg(re), 4), round_even(avg(f1), 4),
+                 sum(support) FROM f
+UNION ALL SELECT 'weighted avg',
+                 round_even(CASE WHEN sum(support) = 0 THEN 0 ELSE sum(pr * support) / sum(support) END, 4),
+                 round_even(CASE WHEN sum(support) = 0 THEN 0 ELSE sum(re * support) / sum(support) END, 4),
+                 round_even(CASE WHEN sum(support) = 0 THEN 0 ELSE sum(f1 * support) / sum(support) END, 4),
+                 sum(support) FROM f
+"""
+
+COST_BENEFIT_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+k AS (SELECT coalesce(model_version, 'unknown') AS model_version,
+             count(*) FILTER (WHERE predicted_fraud AND actual_fraud) AS tp,
+             count(*) FILTER (WHERE predicted_fraud AND NOT actual_fraud) AS fp,
+             count(*) FILTER (WHERE NOT predicted_fraud AND NOT actual_fraud) AS tn,
+             count(*) FILTER (WHERE NOT predicted_fraud AND actual_fraud) AS fn FROM pairs GROUP BY 1),
+r AS (SELECT model_version, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
+             CASE WHEN fp + tn = 0 THEN 0 ELSE fp / (fp + tn) END AS fpr FROM k)
+SELECT model_version, recall * 1000000 AS detected_fraud_amount, fpr * 100000 AS false_alarm_cost,
+       recall * 1000000 - fpr * 100000 AS net_benefit FROM r
+"""
+
+RECALL_THRESHOLD_SQL = f"""
+WITH {_SCORE_COUNTS_SQL},
+best AS (SELECT coalesce(max(p) FILTER (WHERE all_pos > 0 AND tp / all_pos >= 0.95), 0.1) AS threshold FROM c)
+SELECT threshold,
+       CASE WHEN count(*) FILTER (WHERE actual_fraud) = 0 THEN 0 ELSE
+         count(*) FILTER (WHERE actual_fraud AND fraud_probability >= threshold)
+           / count(*) FILTER (WHERE actual_fraud) END AS recall,
+       CASE WHEN count(*) FILTER (WHERE fraud_probability >= threshold) = 0 THEN 0 ELSE
+         count(*) FILTER (WHERE actual_fraud AND fraud_probability >= threshold)
+           / count(*) FILTER (WHERE fraud_probability >= threshold) END AS precision
+FROM pairs, best GROUP BY threshold
+"""
