@@ -57,6 +57,12 @@ CASES = [
     (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL, 1e-9),
     (evaluation.cost_benefit, evaluation.COST_BENEFIT_SQL, 1e-6),
     (evaluation.recall_threshold, evaluation.RECALL_THRESHOLD_SQL, 1e-9),
+    (features.amount_features, features.AMOUNT_FEATURES_SQL, 1e-9),
+    (reports.fraud_modes, reports.FRAUD_MODES_SQL, 1e-9),
+    (reports.geographic_stats, reports.GEOGRAPHIC_STATS_SQL, 1e-9),
+    (reports.rate_by_demographic, reports.RATE_BY_DEMOGRAPHIC_SQL, 1e-9),
+    (reports.top_k_risk, reports.TOP_K_RISK_SQL, 1e-9),
+    (quality.dq_dimensions, quality.DQ_DIMENSIONS_SQL, 1e-9),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

@@ -683,3 +683,19 @@ SELECT record_index, customer_age,
        CASE WHEN dob IS NULL THEN 40 ELSE 2025 - year(dob) END AS age_model
 FROM a
 """
+
+AMOUNT_FEATURES_SQL = f"""
+WITH t AS ({_DISTINCT_ROWS}),
+s AS (SELECT avg(amt) AS am, stddev_samp(amt) AS asd, avg(city_pop) AS pm, stddev_samp(city_pop) AS psd,
+             quantile_cont(amt, 0.9) AS aq90, quantile_cont(city_pop, 0.8) AS pq80 FROM t)
+SELECT record_index,
+       CASE WHEN 1 + amt > 0 THEN ln(1 + amt) END AS amt_log,
+       CASE WHEN amt >= 0 THEN sqrt(amt) END AS amt_sqrt,
+       CASE WHEN 1 + city_pop > 0 THEN ln(1 + city_pop) END AS city_pop_log,
+       CASE WHEN amt = floor(amt) THEN 1 ELSE 0 END AS is_round_amount,
+       CASE WHEN asd > 0 THEN (amt - am) / asd END AS amt_zscore,
+       CASE WHEN psd > 0 THEN (city_pop - pm) / psd END AS city_pop_zscore,
+       CASE WHEN amt > aq90 THEN 1 ELSE 0 END AS is_high_amount,
+       CASE WHEN city_pop > pq80 THEN 1 ELSE 0 END AS is_large_city
+FROM t, s
+"""

@@ -303,3 +303,20 @@ SELECT rows - distinct_rows AS duplicate_rows,
        distinct_rows AS unique_rows, rows - keys AS trans_num_duplicates, cards_over_100
 FROM n, d, c
 """
+
+DQ_DIMENSIONS_SQL = f"""
+WITH n AS (SELECT count(*) AS n,
+                  count(amt) + count(category) + count(state) + count(lat) + count(long) AS filled,
+                  count(*) FILTER (WHERE amt > 0 AND amt < 100000) + count(*) FILTER (WHERE lat BETWEEN -90 AND 90)
+                    + count(*) FILTER (WHERE long BETWEEN -180 AND 180) AS valid,
+                  count(*) FILTER (WHERE {" OR ".join(f'"{c}" IS NULL' for c in S.TRANSACTION_COLUMNS)})
+                    AS rows_with_nulls
+           FROM card_transactions),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM card_transactions)),
+s AS (SELECT CASE WHEN n = 0 THEN 0 ELSE filled / (5 * n) END AS completeness,
+             CASE WHEN n = 0 THEN 0 ELSE valid / (3 * n) END AS validity,
+             CASE WHEN n = 0 THEN 0 ELSE 1 - (n - distinct_rows) / n END AS consistency,
+             n, rows_with_nulls, n - distinct_rows AS duplicate_records FROM n, d)
+SELECT completeness, validity, consistency, (completeness + validity + consistency) / 3 AS overall_score,
+       n AS total_records, rows_with_nulls, duplicate_records FROM s
+"""

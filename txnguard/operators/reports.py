@@ -659,3 +659,55 @@ SELECT c.is_fraud, coalesce(g.count, 0) AS count, coalesce(g.mean, 0) AS mean,
        coalesce(g.min, 0) AS min, coalesce(g.max, 0) AS max
 FROM (VALUES (0), (1)) c(is_fraud) LEFT JOIN g USING (is_fraud)
 """
+
+FRAUD_MODES_SQL = """
+WITH f AS (SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS c,
+                  hour(trans_date_trans_time) AS h
+           FROM card_transactions WHERE is_fraud = 1)
+SELECT (SELECT c FROM f WHERE c IS NOT NULL GROUP BY c ORDER BY count(*) DESC, c LIMIT 1) AS top_category,
+       (SELECT h FROM f GROUP BY h ORDER BY count(*) DESC, h LIMIT 1) AS top_hour
+"""
+
+GEOGRAPHIC_STATS_SQL = """
+WITH g AS (SELECT lat, long, is_fraud FROM card_transactions WHERE lat IS NOT NULL AND long IS NOT NULL)
+SELECT min(lat) AS min_lat, max(lat) AS max_lat, min(long) AS min_long, max(long) AS max_long,
+       avg(lat) AS center_lat, avg(long) AS center_long, sqrt(var_pop(lat) + var_pop(long)) AS spread,
+       coalesce(avg(lat) FILTER (WHERE is_fraud = 1), 0) AS fraud_center_lat,
+       coalesce(avg(long) FILTER (WHERE is_fraud = 1), 0) AS fraud_center_long,
+       coalesce(sqrt(var_pop(lat) FILTER (WHERE is_fraud = 1) + var_pop(long) FILTER (WHERE is_fraud = 1)), 0)
+           AS fraud_spread
+FROM g
+"""
+
+RATE_BY_DEMOGRAPHIC_SQL = """
+WITH t AS (SELECT is_fraud, upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender, job,
+                  date_diff('day', dob, DATE '2026-07-15') / 365.25 AS age FROM card_transactions),
+d AS (SELECT 'gender' AS dimension, gender AS value, is_fraud FROM t
+      UNION ALL SELECT 'job', job, is_fraud FROM t
+      UNION ALL SELECT 'age_group', CASE WHEN age IS NULL OR age <= 0 OR age > 100 THEN NULL
+                                         WHEN age <= 25 THEN '18-25'
+                                         WHEN age <= 35 THEN '26-35' WHEN age <= 50 THEN '36-50'
+                                         WHEN age <= 65 THEN '51-65' ELSE '65+' END, is_fraud FROM t),
+g AS (SELECT dimension, value, count(*) AS count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count
+      FROM d WHERE value IS NOT NULL GROUP BY dimension, value),
+labels AS (SELECT 'age_group' AS dimension, v AS value
+           FROM (VALUES ('18-25'), ('26-35'), ('36-50'), ('51-65'), ('65+')) l(v))
+SELECT dimension, value, coalesce(count, 0) AS count, coalesce(fraud_count, 0) AS fraud_count,
+       round_even(fraud_count / count, 4) AS fraud_rate
+FROM g FULL JOIN labels USING (dimension, value)
+"""
+
+TOP_K_RISK_SQL = """
+WITH l AS (
+  SELECT 'cards' AS list_name, cc_num AS key_value, avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END) AS value,
+         20 AS k FROM card_transactions WHERE cc_num IS NOT NULL GROUP BY cc_num
+  UNION ALL SELECT 'merchants', merchant, avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END), 20
+         FROM card_transactions WHERE merchant IS NOT NULL GROUP BY merchant
+  UNION ALL SELECT 'jobs', job, avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END), 10
+         FROM card_transactions WHERE job IS NOT NULL GROUP BY job
+  UNION ALL SELECT 'states', s, count(*), 10 FROM (
+         SELECT upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) AS s FROM card_transactions)
+         WHERE s IS NOT NULL GROUP BY s),
+r AS (SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY value DESC, key_value) AS rank FROM l)
+SELECT list_name, CAST(rank AS INTEGER) AS rank, key_value, CAST(value AS DOUBLE) AS value FROM r WHERE rank <= k
+"""
