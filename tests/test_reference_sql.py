@@ -63,6 +63,11 @@ CASES = [
     (reports.rate_by_demographic, reports.RATE_BY_DEMOGRAPHIC_SQL, 1e-9),
     (reports.top_k_risk, reports.TOP_K_RISK_SQL, 1e-9),
     (quality.dq_dimensions, quality.DQ_DIMENSIONS_SQL, 1e-9),
+    (reports.box_stats, reports.BOX_STATS_SQL, 1e-9),
+    (reports.dataset_overview, reports.DATASET_OVERVIEW_SQL, 1e-9),
+    (features.label_encode, features.LABEL_ENCODE_SQL, 1e-9),
+    # Running deviations are sums of squares in Spark and Welford in DuckDB.
+    (features.card_history, features.CARD_HISTORY_SQL, 1e-6),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

@@ -699,3 +699,26 @@ SELECT record_index,
        CASE WHEN city_pop > pq80 THEN 1 ELSE 0 END AS is_large_city
 FROM t, s
 """
+
+LABEL_ENCODE_SQL = """
+WITH t AS (SELECT * FROM card_transactions WHERE trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+v AS (SELECT DISTINCT 'merchant' AS column_name, merchant AS value FROM t WHERE merchant IS NOT NULL
+      UNION SELECT DISTINCT 'category', category FROM t WHERE category IS NOT NULL
+      UNION SELECT DISTINCT 'gender', gender FROM t WHERE gender IS NOT NULL
+      UNION SELECT DISTINCT 'state', state FROM t WHERE state IS NOT NULL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v
+"""
+
+CARD_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({_DISTINCT_ROWS}) WHERE cc_num IS NOT NULL)
+SELECT record_index,
+       (epoch(trans_date_trans_time) - epoch(lag(trans_date_trans_time) OVER w)) / 3600.0 AS transaction_time,
+       avg(amt) OVER (PARTITION BY cc_num) AS transaction_avg,
+       stddev_samp(amt) OVER (PARTITION BY cc_num) AS transaction_std,
+       avg(amt) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg_to_date,
+       stddev_samp(amt) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS std_to_date
+FROM t
+WINDOW w AS (PARTITION BY cc_num ORDER BY trans_date_trans_time, record_index)
+"""

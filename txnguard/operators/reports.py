@@ -711,3 +711,29 @@ WITH l AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY value DESC, key_value) AS rank FROM l)
 SELECT list_name, CAST(rank AS INTEGER) AS rank, key_value, CAST(value AS DOUBLE) AS value FROM r WHERE rank <= k
 """
+
+BOX_STATS_SQL = """
+WITH a AS (SELECT is_fraud, amt FROM card_transactions WHERE amt IS NOT NULL),
+q AS (SELECT is_fraud, quantile_cont(amt, 0.25) AS q1, quantile_cont(amt, 0.5) AS median,
+             quantile_cont(amt, 0.75) AS q3 FROM a GROUP BY is_fraud)
+SELECT is_fraud, q1, median, q3,
+       min(amt) FILTER (WHERE amt >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(amt) FILTER (WHERE amt <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE amt < q1 - 1.5 * (q3 - q1) OR amt > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM a JOIN q USING (is_fraud) GROUP BY is_fraud, q1, median, q3
+"""
+
+DATASET_OVERVIEW_SQL = f"""
+WITH n AS (SELECT count(*) AS total_rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows,
+                  min(trans_date_trans_time) AS first_time, max(trans_date_trans_time) AS last_time,
+                  avg(amt) AS mean_amount, sum(amt) FILTER (WHERE is_fraud = 1) AS total_fraud_amount,
+                  avg(amt) FILTER (WHERE is_fraud = 1) AS mean_fraud_amount,
+                  {" + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in S.TRANSACTION_COLUMNS)} AS null_cells
+           FROM card_transactions),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM card_transactions))
+SELECT total_rows, fraud_rows, fraud_rows / total_rows AS fraud_rate, first_time, last_time, mean_amount,
+       total_fraud_amount, mean_fraud_amount,
+       100.0 * null_cells / (total_rows * {len(S.TRANSACTION_COLUMNS)}) AS missing_pct,
+       total_rows - distinct_rows AS duplicate_rows
+FROM n, d
+"""
