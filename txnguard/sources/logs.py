@@ -23,7 +23,12 @@ LOG_COLUMNS = ["transaction_id", "prediction_timestamp", "amount", "merchant_nam
                "confidence_score", "model_version", "processing_time_ms", "transaction_data"]
 
 
-def store_path(spark: SparkSession, name: str) -> str:
+def store_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of a stored table in the shared folder; ``source`` (the input
+    folder it is derived from) keeps stores of different inputs apart."""
+    if source is not None:
+        import hashlib
+        name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
     return os.path.join(shared_dir(spark), "stores", name)
 
 
@@ -84,6 +89,10 @@ def sink_masked_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+DAILY_COLUMNS = ["stat_date", "total_transactions", "total_frauds", "fraud_rate", "avg_amount",
+                 "avg_processing_time_ms"]
+
+
 def daily_from_log(log: DataFrame) -> DataFrame:
     g = log.groupBy(F.to_date("prediction_timestamp").alias("stat_date")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_fraud")).alias("f"),
@@ -99,21 +108,30 @@ def upsert_daily(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Recomputed rows for dates in the log; other stored dates keep their
     latest stored row."""
     fresh = daily_from_log(log)
+    return fresh.unionByName(latest_daily(stored).join(fresh.select("stat_date"), "stat_date", "left_anti")
+                             .select(*fresh.columns))
+
+
+def latest_daily(stored: DataFrame) -> DataFrame:
+    """One stored row per date: the one with the latest last_updated."""
     w = Window.partitionBy("stat_date").orderBy(F.desc("last_updated"))
-    old = (stored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-           .join(fresh.select("stat_date"), "stat_date", "left_anti")
-           .select(*fresh.columns))
-    return fresh.unionByName(old)
+    return stored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge recomputed daily statistics into the stored daily table, one row per date."""
+    """Merge recomputed daily statistics into the stored daily table, one row
+    per date. The store is partitioned by date and seeded once from the given
+    table; each run overwrites only the date partitions present in the log
+    (dynamic partition overwrite), so rerunning changes nothing."""
     from .tables import load_table, prediction_log
-    merged = upsert_daily(prediction_log(spark, data_dir), load_table(spark, data_dir, "daily_statistics"))
-    path = store_path(spark, "daily_statistics")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy("stat_date").parquet(path)
-    return merged
+    path = store_path(spark, "daily_statistics", data_dir)
+    stored = load_table(spark, data_dir, "daily_statistics")
+    if not _exists(spark, path):
+        stored.write.partitionBy("stat_date").parquet(path)
+    fresh = daily_from_log(prediction_log(spark, data_dir)).withColumn("last_updated", F.current_timestamp())
+    (fresh.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("stat_date").parquet(path))
+    return latest_daily(spark.read.parquet(path)).select(*DAILY_COLUMNS)
 
 
 def purge(log: DataFrame, as_of: str = "2026-07-15 00:00:00", days: int = 7) -> tuple[DataFrame, int]:
@@ -165,3 +183,20 @@ WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-14 00:00:00+00'
   AND prediction_timestamp < TIMESTAMPTZ '2026-07-15 00:00:00+00'
 HAVING count(*) > 0
 """
+
+DAILY_STATS_UPSERT_SQL = """
+WITH r AS (
+  SELECT CAST(prediction_timestamp AS DATE) AS stat_date, CAST(count(*) AS INTEGER) AS total_transactions,
+         CAST(count(*) FILTER (WHERE is_fraud) AS INTEGER) AS total_frauds,
+         CAST(round(count(*) FILTER (WHERE is_fraud) / count(*), 4) AS DECIMAL(5, 4)) AS fraud_rate,
+         CAST(round(avg(amount), 2) AS DECIMAL(10, 2)) AS avg_amount,
+         CAST(round(avg(processing_time_ms)) AS INTEGER) AS avg_processing_time_ms
+  FROM prediction_log GROUP BY 1),
+s AS (
+  SELECT stat_date, total_transactions, total_frauds, fraud_rate, avg_amount, avg_processing_time_ms,
+         row_number() OVER (PARTITION BY stat_date ORDER BY last_updated DESC) AS rn
+  FROM daily_statistics WHERE stat_date NOT IN (SELECT stat_date FROM r))
+SELECT * FROM r
+UNION ALL
+SELECT stat_date, total_transactions, total_frauds, fraud_rate, avg_amount, avg_processing_time_ms FROM s WHERE rn = 1
+"""
