@@ -69,6 +69,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder) on its file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    except AttributeError:
+        return os.path.isfile(path)
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern`` on its file system."""
     try:
