@@ -45,6 +45,8 @@ CASES = [
     (logs.retention_purge, logs.RETENTION_PURGE_SQL, 1e-9),
     (logs.metrics_snapshot_24h, logs.METRICS_SNAPSHOT_24H_SQL, 1e-9),
     (logs.daily_stats_upsert, logs.DAILY_STATS_UPSERT_SQL, 1e-9),
+    (logs.sink_masked_log, logs.SINK_MASKED_LOG_SQL, 1e-9),
+    (features.geo_features, features.GEO_FEATURES_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),
     (quality.dq_duplicates, quality.DQ_DUPLICATES_SQL, 1e-9),
     (features.categorical_flags, features.CATEGORICAL_FLAGS_SQL, 1e-9),

@@ -19,3 +19,14 @@ def test_daily_upsert_is_idempotent_and_replaces_only_logged_dates(spark, odd_di
     stored_only = {r[0] for r in spark.read.parquet(os.path.join(odd_dir, "daily_statistics.parquet"))
                    .select("stat_date").collect()} - logged
     assert {r[0] for r in first} == logged | stored_only
+
+
+def test_masked_log_never_shows_full_card_numbers(spark, odd_dir):
+    from pyspark.sql import functions as F
+    log = spark.read.parquet(os.path.join(odd_dir, "prediction_log.parquet"))
+    cards = {r[0] for r in log.select(F.get_json_object("transaction_data", "$.cc_num")).collect()
+             if r[0] and len(r[0]) > 4}
+    out = logs.sink_masked_log(spark, odd_dir)
+    for row in out.select(*[F.col(c).cast("string") for c in out.columns]).collect():
+        text = " ".join(v for v in row if v)
+        assert not any(c in text for c in cards)

@@ -722,3 +722,22 @@ SELECT record_index,
 FROM t
 WINDOW w AS (PARTITION BY cc_num ORDER BY trans_date_trans_time, record_index)
 """
+
+GEO_FEATURES_SQL = f"""
+WITH d AS (SELECT *, {_HAVERSINE_SQL} AS distance_km FROM ({_DISTINCT_ROWS})),
+f AS (SELECT record_index, distance_km,
+             CASE WHEN distance_km IS NULL THEN NULL WHEN distance_km <= 10 THEN 'very_close'
+                  WHEN distance_km <= 50 THEN 'close' WHEN distance_km <= 200 THEN 'medium'
+                  WHEN distance_km <= 1000 THEN 'far' ELSE 'very_far' END AS distance_category,
+             CASE WHEN distance_km < 10 THEN 1 ELSE 0 END AS is_very_close,
+             CASE WHEN distance_km < 50 THEN 1 ELSE 0 END AS is_local,
+             CASE WHEN distance_km > 200 THEN 1 ELSE 0 END AS is_distant,
+             CASE WHEN substring(zip, 1, 3) = substring(merch_zipcode, 1, 3) THEN 1 ELSE 0 END AS same_zip_prefix,
+             CASE WHEN state = substring(merch_zipcode, 1, 2) THEN 1 ELSE 0 END AS same_state,
+             city_pop
+      FROM d)
+SELECT record_index, distance_km, distance_category, is_very_close, is_local, is_distant, same_zip_prefix,
+       same_state, 0.4 * CASE WHEN distance_km > 100 THEN 1 ELSE 0 END + 0.3 * CASE WHEN same_state = 0 THEN 1 ELSE 0 END
+                   + 0.3 * CASE WHEN city_pop < 10000 THEN 1 ELSE 0 END AS location_risk_score
+FROM f
+"""

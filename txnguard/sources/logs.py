@@ -200,3 +200,21 @@ SELECT * FROM r
 UNION ALL
 SELECT stat_date, total_transactions, total_frauds, fraud_rate, avg_amount, avg_processing_time_ms FROM s WHERE rn = 1
 """
+
+SINK_MASKED_LOG_SQL = """
+WITH t AS (
+  SELECT *, json_valid(transaction_data) AS ok FROM prediction_log),
+j AS (
+  SELECT *, CASE WHEN ok THEN json_extract_string(transaction_data, '$.cc_num') END AS cc,
+         CASE WHEN ok THEN json_extract_string(transaction_data, '$.first') END AS first_name,
+         CASE WHEN ok THEN json_extract_string(transaction_data, '$.last') END AS last_name,
+         CASE WHEN ok THEN json_extract_string(transaction_data, '$.gender') END AS g,
+         CASE WHEN ok THEN json_extract_string(transaction_data, '$.city') END AS c,
+         CASE WHEN ok THEN json_extract_string(transaction_data, '$.state') END AS s
+  FROM t)
+SELECT transaction_id, prediction_timestamp AS timestamp, right(cc, 4) AS cc_last4, merchant_name AS merchant,
+       category, amount, first_name || ' ' || last_name AS customer_name, g AS gender, c AS city, s AS state,
+       CAST(fraud_probability AS DECIMAL(8, 6)) AS fraud_probability, is_fraud, risk_level,
+       CAST(coalesce(processing_time_ms, 0) AS DECIMAL(8, 2)) AS processing_time_ms
+FROM j
+"""
