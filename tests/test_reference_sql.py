@@ -4,7 +4,7 @@ tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports
+from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports, training
 
 from txnguard.sources import logs
 
@@ -47,6 +47,9 @@ CASES = [
     (logs.daily_stats_upsert, logs.DAILY_STATS_UPSERT_SQL, 1e-9),
     (logs.sink_masked_log, logs.SINK_MASKED_LOG_SQL, 1e-9),
     (features.geo_features, features.GEO_FEATURES_SQL, 1e-9),
+    (training.class_weights, training.CLASS_WEIGHTS_SQL, 1e-9),
+    (training.undersample, training.UNDERSAMPLE_SQL, 1e-9),
+    (training.stratified_split, training.STRATIFIED_SPLIT_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),
     (quality.dq_duplicates, quality.DQ_DUPLICATES_SQL, 1e-9),
     (features.categorical_flags, features.CATEGORICAL_FLAGS_SQL, 1e-9),

@@ -420,3 +420,32 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = quantiles(sc.where("_train"), "anomaly_score", [1 - contamination])[1 - contamination]
     return sc.select("record_index", "anomaly_score",
                      (F.col("anomaly_score") > F.lit(cut)).alias("is_anomaly"))
+
+
+# Reference SQL (DuckDB dialect) for the training-set preparation counts.
+
+_TRAIN_ROWS_SQL = ("SELECT DISTINCT * FROM card_transactions "
+                   "WHERE trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT is_fraud, count(*) AS n_c, sum(count(*)) OVER () AS n FROM ({_TRAIN_ROWS_SQL}) GROUP BY is_fraud)
+SELECT 'balanced' AS scheme, is_fraud, n / (2 * n_c) AS weight FROM c
+UNION ALL SELECT 'fixed_99', v, CASE WHEN v = 1 THEN 99.0 ELSE 1.0 END FROM (VALUES (0), (1)) x(v)
+UNION ALL SELECT 'fixed_150', v, CASE WHEN v = 1 THEN 150.0 ELSE 1.0 END FROM (VALUES (0), (1)) x(v)
+"""
+
+UNDERSAMPLE_SQL = f"""
+WITH f AS (SELECT count(*) FILTER (WHERE is_fraud = 1) AS frauds, count(*) FILTER (WHERE is_fraud = 0) AS legit
+           FROM ({_TRAIN_ROWS_SQL}))
+SELECT 1 AS is_fraud, frauds AS rows FROM f
+UNION ALL SELECT 0, least(frauds * 5, legit) FROM f
+"""
+
+STRATIFIED_SPLIT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM card_transactions
+           WHERE trans_date_trans_time >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+             AND trans_date_trans_time < TIMESTAMPTZ '2026-07-15 00:00:00+00'),
+c AS (SELECT is_fraud, count(*) AS n FROM t GROUP BY is_fraud)
+SELECT 'validation' AS split, is_fraud, CAST(floor(n / 2) AS BIGINT) AS rows FROM c
+UNION ALL SELECT 'test', is_fraud, CAST(n - floor(n / 2) AS BIGINT) FROM c
+"""
