@@ -48,6 +48,10 @@ CASES = [
     (logs.sink_masked_log, logs.SINK_MASKED_LOG_SQL, 1e-9),
     (features.geo_features, features.GEO_FEATURES_SQL, 1e-9),
     (training.class_weights, training.CLASS_WEIGHTS_SQL, 1e-9),
+    (reports.amount_histogram, reports.AMOUNT_HISTOGRAM_SQL, 1e-9),
+    (reports.rate_by_amount_bin, reports.RATE_BY_AMOUNT_BIN_SQL, 1e-9),
+    (reports.arg_extremes, reports.ARG_EXTREMES_SQL, 1e-9),
+    (reports.rate_by_segment, reports.RATE_BY_SEGMENT_SQL, 1e-9),
     (training.undersample, training.UNDERSAMPLE_SQL, 1e-9),
     (training.stratified_split, training.STRATIFIED_SPLIT_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),

@@ -737,3 +737,79 @@ SELECT total_rows, fraud_rows, fraud_rows / total_rows AS fraud_rate, first_time
        total_rows - distinct_rows AS duplicate_rows
 FROM n, d
 """
+
+AMOUNT_HISTOGRAM_SQL = """
+WITH a AS (SELECT amt, is_fraud FROM card_transactions WHERE amt IS NOT NULL),
+s AS (SELECT min(amt) AS lo, (max(amt) - min(amt)) / 50 AS w FROM a),
+b0 AS (SELECT amt, is_fraud, lo, w, CASE WHEN w = 0 THEN 0 ELSE floor((amt - lo) / w) END AS b FROM a, s),
+b1 AS (SELECT *, CASE WHEN w = 0 THEN 0 WHEN amt < lo + b * w THEN b - 1
+                      WHEN amt >= lo + (b + 1) * w THEN b + 1 ELSE b END AS b2 FROM b0),
+g AS (SELECT CAST(least(greatest(b2, 0), 49) AS INTEGER) AS bin, count(*) AS count_all,
+             count(*) FILTER (WHERE is_fraud = 0) AS count_legit,
+             count(*) FILTER (WHERE is_fraud = 1) AS count_fraud FROM b1 GROUP BY 1)
+SELECT CAST(r.i AS INTEGER) AS bin, lo + r.i * w AS lower, lo + (r.i + 1) * w AS upper,
+       coalesce(count_all, 0) AS count_all, coalesce(count_legit, 0) AS count_legit,
+       coalesce(count_fraud, 0) AS count_fraud
+FROM range(50) r(i) CROSS JOIN s LEFT JOIN g ON g.bin = r.i
+WHERE s.lo IS NOT NULL
+"""
+
+RATE_BY_AMOUNT_BIN_SQL = """
+WITH d AS (SELECT is_fraud, amt,
+                  2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS distance
+           FROM (SELECT *, pow(sin(radians(merch_lat - lat) / 2), 2)
+                          + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2)
+                          AS a FROM card_transactions)),
+v AS (SELECT 'amount' AS variable, amt AS x, is_fraud FROM d WHERE amt IS NOT NULL
+      UNION ALL SELECT 'distance', distance, is_fraud FROM d WHERE distance IS NOT NULL),
+s AS (SELECT variable, min(x) AS lo, (max(x) - min(x)) / 20 AS w FROM v GROUP BY variable),
+b AS (SELECT v.variable, v.is_fraud, s.lo, s.w,
+             CAST(least(greatest(CASE WHEN s.w = 0 THEN 0 ELSE ceil((v.x - s.lo) / s.w) - 1 END, 0), 19) AS INTEGER)
+                 AS bin
+      FROM v JOIN s USING (variable))
+SELECT variable, bin, any_value(lo) + bin * any_value(w) AS lower, any_value(lo) + (bin + 1) * any_value(w) AS upper,
+       count(*) AS count, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM b GROUP BY variable, bin
+HAVING variable = 'amount' OR count(*) >= 10
+"""
+
+ARG_EXTREMES_SQL = """
+WITH t AS (SELECT is_fraud, CAST(hour(trans_date_trans_time) AS VARCHAR) AS hour,
+                  CAST(isodow(trans_date_trans_time) - 1 AS VARCHAR) AS day_of_week,
+                  lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category,
+                  upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender,
+                  date_diff('day', dob, DATE '2026-07-15') / 365.25 AS age FROM card_transactions),
+d AS (SELECT 'hour' AS dimension, hour AS value, is_fraud FROM t
+      UNION ALL SELECT 'day_of_week', day_of_week, is_fraud FROM t
+      UNION ALL SELECT 'category', category, is_fraud FROM t
+      UNION ALL SELECT 'gender', gender, is_fraud FROM t
+      UNION ALL SELECT 'age_group', CASE WHEN age IS NULL OR age <= 0 OR age > 100 THEN NULL
+                                         WHEN age <= 25 THEN '18-25' WHEN age <= 35 THEN '26-35'
+                                         WHEN age <= 50 THEN '36-50' WHEN age <= 65 THEN '51-65' ELSE '65+' END,
+                       is_fraud FROM t),
+r AS (SELECT dimension, value, count(*) FILTER (WHERE is_fraud = 1) / count(*) AS rate
+      FROM d WHERE value IS NOT NULL GROUP BY dimension, value)
+SELECT dimension, arg_min(value, (-rate, value)) AS riskiest, arg_min(value, (rate, value)) AS safest,
+       max(rate) AS max_rate, min(rate) AS min_rate
+FROM r GROUP BY dimension
+"""
+
+RATE_BY_SEGMENT_SQL = """
+WITH d AS (SELECT is_fraud, hour(trans_date_trans_time) AS h,
+                  2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS dist,
+                  date_diff('day', dob, DATE '2026-07-15') / 365.25 AS age
+           FROM (SELECT *, pow(sin(radians(merch_lat - lat) / 2), 2)
+                          + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2)
+                          AS a FROM card_transactions))
+SELECT avg(is_fraud) FILTER (WHERE h BETWEEN 9 AND 17) AS rate_business_hours,
+       avg(is_fraud) FILTER (WHERE NOT h BETWEEN 9 AND 17) AS rate_outside_business_hours,
+       avg(is_fraud) FILTER (WHERE dist < 10) AS rate_under_10km,
+       avg(is_fraud) FILTER (WHERE dist > 100) AS rate_over_100km,
+       avg(dist) FILTER (WHERE is_fraud = 1) AS mean_distance_fraud,
+       avg(dist) FILTER (WHERE is_fraud = 0) AS mean_distance_legit,
+       avg(age) FILTER (WHERE is_fraud = 1) AS mean_age_fraud,
+       avg(age) FILTER (WHERE is_fraud = 0) AS mean_age_legit,
+       max(dist) AS max_distance
+FROM d
+"""
