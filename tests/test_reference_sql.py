@@ -52,6 +52,10 @@ CASES = [
     (reports.rate_by_amount_bin, reports.RATE_BY_AMOUNT_BIN_SQL, 1e-9),
     (reports.arg_extremes, reports.ARG_EXTREMES_SQL, 1e-9),
     (reports.rate_by_segment, reports.RATE_BY_SEGMENT_SQL, 1e-9),
+    (evaluation.performance_degradation, evaluation.PERFORMANCE_DEGRADATION_SQL, 1e-9),
+    (monitoring.threshold_alerts, monitoring.THRESHOLD_ALERTS_SQL, 1e-9),
+    (reports.correlation_matrix, reports.CORRELATION_MATRIX_SQL, 1e-9),
+    (quality.dq_outliers, quality.DQ_OUTLIERS_SQL, 1e-9),
     (training.undersample, training.UNDERSAMPLE_SQL, 1e-9),
     (training.stratified_split, training.STRATIFIED_SPLIT_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),

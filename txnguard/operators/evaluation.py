@@ -442,3 +442,10 @@ SELECT threshold,
            / count(*) FILTER (WHERE fraud_probability >= threshold) END AS precision
 FROM pairs, best GROUP BY threshold
 """
+
+PERFORMANCE_DEGRADATION_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+d AS (SELECT CAST(prediction_timestamp AS DATE) AS window_date, count(*) AS labelled,
+             avg(CASE WHEN predicted_fraud = actual_fraud THEN 1.0 ELSE 0.0 END) AS accuracy FROM pairs GROUP BY 1)
+SELECT window_date, labelled, accuracy, CASE WHEN labelled >= 50 THEN accuracy < 0.90 - 0.05 END AS degraded FROM d
+"""

@@ -15,7 +15,7 @@ from .. import schema as S
 from ..functions.columns import risk_level, safe_div, tagged
 from ..functions.stats import exact_quantiles
 from ..sources.tables import distinct_transactions, load_table, prediction_log
-from .evaluation import confusion, label_pairs, model_metrics, pairs_of
+from .evaluation import PREDICTION_LABEL_JOIN_SQL, confusion, label_pairs, model_metrics, pairs_of
 from .features import SCORE_END, TRAIN_CUTOFF, add_features_original
 
 AS_OF = "2026-07-15 00:00:00"
@@ -392,3 +392,20 @@ SELECT (SELECT count(*) FROM prediction_log) AS total, count(*) FILTER (WHERE is
        avg(fraud_probability) AS recent_avg_probability, max(prediction_timestamp) AS latest_time
 FROM top
 """
+
+THRESHOLD_ALERTS_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+m AS (SELECT coalesce(model_version, 'unknown') AS model_version,
+             avg(CASE WHEN predicted_fraud = actual_fraud THEN 1.0 ELSE 0.0 END) AS accuracy,
+             CASE WHEN count(*) FILTER (WHERE predicted_fraud) = 0 THEN 0
+                  ELSE count(*) FILTER (WHERE predicted_fraud AND actual_fraud)
+                       / count(*) FILTER (WHERE predicted_fraud) END AS precision
+      FROM pairs GROUP BY 1),
+r AS (SELECT coalesce(model_version, 'unknown') AS model_version, avg(processing_time_ms) AS response_ms
+      FROM prediction_log GROUP BY 1),
+j AS (SELECT * FROM m FULL JOIN r USING (model_version))
+SELECT model_version, 'accuracy' AS metric, accuracy AS value, 0.95 AS threshold, 'HIGH' AS severity
+FROM j WHERE accuracy < 0.95
+UNION ALL SELECT model_version, 'precision', precision, 0.85, 'MEDIUM' FROM j WHERE precision < 0.85
+UNION ALL SELECT model_version, 'response_ms', response_ms, 100.0, 'MEDIUM' FROM j WHERE response_ms > 100
+"""

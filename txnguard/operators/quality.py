@@ -320,3 +320,16 @@ s AS (SELECT CASE WHEN n = 0 THEN 0 ELSE filled / (5 * n) END AS completeness,
 SELECT completeness, validity, consistency, (completeness + validity + consistency) / 3 AS overall_score,
        n AS total_records, rows_with_nulls, duplicate_records FROM s
 """
+
+_OUTLIER_COLUMNS = ["record_index", "amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long",
+                    "is_fraud"]
+
+DQ_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       (SELECT count(*) FROM card_transactions WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1))
+           AS outlier_count,
+       round_even(100.0 * (SELECT count(*) FROM card_transactions
+                           WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1))
+                  / (SELECT count(*) FROM card_transactions), 2) AS outlier_pct
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM card_transactions)"""
+    for c in _OUTLIER_COLUMNS)

@@ -813,3 +813,10 @@ SELECT avg(is_fraud) FILTER (WHERE h BETWEEN 9 AND 17) AS rate_business_hours,
        max(dist) AS max_distance
 FROM d
 """
+
+_CORRELATED = ["amt", "lat", "long", "city_pop", "merch_lat", "merch_long", "is_fraud"]
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN regr_count({y}, {x}) < 2 OR regr_sxx({y}, {x}) = 0 "
+    f"OR regr_syy({y}, {x}) = 0 THEN NULL ELSE corr({y}, {x}) END AS r FROM card_transactions"
+    for x in _CORRELATED for y in _CORRELATED)
