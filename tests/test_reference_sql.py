@@ -6,6 +6,7 @@ import pytest
 
 from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports, training
 
+from txnguard.plans import monitoring_jobs
 from txnguard.sources import logs
 
 from .compare import assert_same_rows
@@ -56,6 +57,12 @@ CASES = [
     (monitoring.threshold_alerts, monitoring.THRESHOLD_ALERTS_SQL, 1e-9),
     (reports.correlation_matrix, reports.CORRELATION_MATRIX_SQL, 1e-9),
     (quality.dq_outliers, quality.DQ_OUTLIERS_SQL, 1e-9),
+    (evaluation.model_evaluation, evaluation.MODEL_EVALUATION_SQL, 1e-9),
+    (evaluation.validation_gate, evaluation.VALIDATION_GATE_SQL, 1e-9),
+    (monitoring.health_score, monitoring.HEALTH_SCORE_SQL, 1e-9),
+    (monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, 1e-9),
+    (monitoring_jobs.monitoring_alerts_job, monitoring_jobs.MONITORING_ALERTS_SQL, 1e-9),
+    (monitoring_jobs.model_evaluation_job, evaluation.MODEL_EVALUATION_SQL, 1e-9),
     (training.undersample, training.UNDERSAMPLE_SQL, 1e-9),
     (training.stratified_split, training.STRATIFIED_SPLIT_SQL, 1e-9),
     (quality.dq_issue_counts, quality.DQ_ISSUE_COUNTS_SQL, 1e-9),

@@ -449,3 +449,43 @@ d AS (SELECT CAST(prediction_timestamp AS DATE) AS window_date, count(*) AS labe
              avg(CASE WHEN predicted_fraud = actual_fraud THEN 1.0 ELSE 0.0 END) AS accuracy FROM pairs GROUP BY 1)
 SELECT window_date, labelled, accuracy, CASE WHEN labelled >= 50 THEN accuracy < 0.90 - 0.05 END AS degraded FROM d
 """
+
+MODEL_EVALUATION_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+q AS (SELECT coalesce(model_version, 'unknown') AS model_version, fraud_probability AS s,
+             actual_fraud AS y, predicted_fraud AS x FROM pairs),
+k AS (SELECT model_version, count(*) AS n, count(*) FILTER (WHERE x AND y) AS tp,
+             count(*) FILTER (WHERE x AND NOT y) AS fp, count(*) FILTER (WHERE NOT x AND NOT y) AS tn,
+             count(*) FILTER (WHERE NOT x AND y) AS fn FROM q GROUP BY 1),
+sc AS (SELECT model_version, s, count(*) FILTER (WHERE y) AS pos, count(*) FILTER (WHERE NOT y) AS neg
+       FROM q GROUP BY 1, 2),
+c AS (SELECT *, sum(neg) OVER (PARTITION BY model_version ORDER BY s) - neg AS neg_below,
+             sum(pos) OVER (PARTITION BY model_version ORDER BY s DESC) AS tp_at,
+             sum(neg) OVER (PARTITION BY model_version ORDER BY s DESC) AS fp_at,
+             sum(pos) OVER (PARTITION BY model_version) AS all_pos,
+             sum(neg) OVER (PARTITION BY model_version) AS all_neg FROM sc),
+r AS (SELECT model_version,
+             CASE WHEN max(all_pos) > 0 AND max(all_neg) > 0
+                  THEN sum(neg_below * pos + 0.5 * pos * neg) / (max(all_pos) * max(all_neg)) END AS roc_auc,
+             CASE WHEN max(all_pos) > 0 THEN sum(pos / all_pos * tp_at / (tp_at + fp_at)) END AS average_precision
+      FROM c GROUP BY 1),
+m AS (SELECT k.*, (tp + tn) / n AS accuracy,
+             CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM k)
+SELECT model_version, n, tp, fp, tn, fn, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1_score,
+       roc_auc, average_precision
+FROM m JOIN r USING (model_version)
+"""
+
+VALIDATION_GATE_SQL = f"""
+WITH m AS ({MODEL_EVALUATION_SQL}),
+g AS (SELECT model_version, 'accuracy' AS metric, accuracy AS value, 0.85 AS threshold FROM m
+      UNION ALL SELECT model_version, 'precision', precision, 0.80 FROM m
+      UNION ALL SELECT model_version, 'recall', recall, 0.75 FROM m
+      UNION ALL SELECT model_version, 'f1_score', f1_score, 0.77 FROM m
+      UNION ALL SELECT model_version, 'roc_auc', roc_auc, 0.85 FROM m),
+p AS (SELECT *, coalesce(value >= threshold, false) AS passed FROM g)
+SELECT * FROM p
+UNION ALL SELECT model_version, 'overall', NULL, NULL, bool_and(passed) FROM p GROUP BY model_version
+"""

@@ -409,3 +409,38 @@ FROM j WHERE accuracy < 0.95
 UNION ALL SELECT model_version, 'precision', precision, 0.85, 'MEDIUM' FROM j WHERE precision < 0.85
 UNION ALL SELECT model_version, 'response_ms', response_ms, 100.0, 'MEDIUM' FROM j WHERE response_ms > 100
 """
+
+HEALTH_SCORE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM service_telemetry),
+h AS (SELECT host, cpu_usage, memory_usage, response_time FROM t
+      UNION ALL SELECT 'ALL', cpu_usage, memory_usage, response_time FROM t),
+g AS (SELECT host, 1 - avg(cpu_usage) / 100 AS c, 1 - avg(memory_usage) / 100 AS m, 1 - avg(response_time) / 1000 AS r,
+             max(response_time) AS max_response_time, quantile_cont(response_time, 0.95) AS p95_response_time
+      FROM h GROUP BY host),
+s AS (SELECT host, CASE WHEN c IS NULL THEN NULL ELSE least(greatest(c, 0.0), 1.0) END AS cpu_score,
+             CASE WHEN m IS NULL THEN NULL ELSE least(greatest(m, 0.0), 1.0) END AS memory_score,
+             CASE WHEN r IS NULL THEN NULL ELSE least(greatest(r, 0.0), 1.0) END AS response_score,
+             max_response_time, p95_response_time FROM g)
+SELECT host, cpu_score, memory_score, response_score, (cpu_score + memory_score + response_score) / 3 AS health_score,
+       max_response_time, p95_response_time FROM s
+"""
+
+SCORE_DRIFT_SQL = """
+WITH g AS (
+  SELECT avg(fraud_probability::DOUBLE) FILTER (WHERE prediction_timestamp < TIMESTAMPTZ '2026-07-08 00:00:00+00')
+             AS mean_baseline,
+         avg(fraud_probability::DOUBLE) FILTER (WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-08 00:00:00+00')
+             AS mean_recent,
+         stddev_pop(fraud_probability::DOUBLE) FILTER (WHERE prediction_timestamp < TIMESTAMPTZ '2026-07-08 00:00:00+00')
+             AS std_baseline,
+         stddev_pop(fraud_probability::DOUBLE) FILTER (WHERE prediction_timestamp >= TIMESTAMPTZ '2026-07-08 00:00:00+00')
+             AS std_recent
+  FROM prediction_log),
+d AS (SELECT *, CASE WHEN mean_recent IS NULL OR mean_baseline IS NULL THEN 0.0 ELSE
+                  least(1.0, (abs(mean_recent - mean_baseline) + abs(std_recent - std_baseline)) / 2) END AS drift_score
+      FROM g)
+SELECT mean_baseline, mean_recent, std_baseline, std_recent, drift_score,
+       CASE WHEN drift_score > 0.2 THEN 'High' WHEN drift_score > 0.1 THEN 'Moderate' ELSE 'Low' END AS level,
+       drift_score > 0.15 AS retrain
+FROM d
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.evaluation import confusion, model_metrics, pairs_of
+from ..operators.evaluation import PREDICTION_LABEL_JOIN_SQL, confusion, model_metrics, pairs_of
 from ..session import current_table, publish_table
 from ..sources.logs import store_path
 from ..sources.tables import prediction_log
@@ -67,3 +67,20 @@ def monitoring_alerts_job(spark: SparkSession, data_dir: str, keep_days: int = 7
         merged = merged.where(F.col("alert_date") > F.date_sub(F.lit(newest), keep_days))
     publish_table(merged, path)
     return new
+
+
+# Reference SQL (DuckDB dialect) for the alerts the job raises.
+
+MONITORING_ALERTS_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+d AS (SELECT CAST(prediction_timestamp AS DATE) AS alert_date, count(*) AS rows,
+             avg(CASE WHEN is_fraud THEN 1.0 ELSE 0.0 END) AS share, avg(processing_time_ms) AS ms
+      FROM prediction_log GROUP BY 1),
+a AS (SELECT CAST(prediction_timestamp AS DATE) AS alert_date, count(*) AS pairs,
+             avg(CASE WHEN predicted_fraud = actual_fraud THEN 1.0 ELSE 0.0 END) AS accuracy FROM pairs GROUP BY 1),
+j AS (SELECT * FROM d LEFT JOIN a USING (alert_date))
+SELECT alert_date, 'model_drift' AS alert_type, 'high' AS severity, share AS value FROM j
+WHERE rows >= 100 AND abs(share - 0.05) > 0.1
+UNION ALL SELECT alert_date, 'performance_degradation', 'high', accuracy FROM j WHERE pairs >= 50 AND accuracy < 0.85
+UNION ALL SELECT alert_date, 'high_latency', 'medium', ms FROM j WHERE ms > 1000
+"""
