@@ -60,6 +60,9 @@ CASES = [
     (evaluation.model_evaluation, evaluation.MODEL_EVALUATION_SQL, 1e-9),
     (evaluation.validation_gate, evaluation.VALIDATION_GATE_SQL, 1e-9),
     (monitoring.health_score, monitoring.HEALTH_SCORE_SQL, 1e-9),
+    (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL, 1e-9),
+    (reports.correlation_ranking, reports.CORRELATION_RANKING_SQL, 1e-9),
+    (evaluation.select_best_model, evaluation.SELECT_BEST_MODEL_SQL, 1e-9),
     (monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, 1e-9),
     (monitoring_jobs.monitoring_alerts_job, monitoring_jobs.MONITORING_ALERTS_SQL, 1e-9),
     (monitoring_jobs.model_evaluation_job, evaluation.MODEL_EVALUATION_SQL, 1e-9),

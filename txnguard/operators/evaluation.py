@@ -489,3 +489,26 @@ p AS (SELECT *, coalesce(value >= threshold, false) AS passed FROM g)
 SELECT * FROM p
 UNION ALL SELECT model_version, 'overall', NULL, NULL, bool_and(passed) FROM p GROUP BY model_version
 """
+
+SELECT_BEST_MODEL_SQL = f"""
+WITH pairs AS ({PREDICTION_LABEL_JOIN_SQL}),
+q AS (SELECT model_version, fraud_probability AS s, actual_fraud AS y FROM pairs WHERE model_version IS NOT NULL),
+sc AS (SELECT model_version, s, count(*) FILTER (WHERE y) AS pos, count(*) FILTER (WHERE NOT y) AS neg
+       FROM q GROUP BY 1, 2),
+c AS (SELECT *, sum(neg) OVER (PARTITION BY model_version ORDER BY s) - neg AS neg_below,
+             sum(pos) OVER (PARTITION BY model_version ORDER BY s DESC) AS tp_at,
+             sum(pos) OVER (PARTITION BY model_version) AS all_pos,
+             sum(neg) OVER (PARTITION BY model_version) AS all_neg FROM sc),
+r AS (SELECT model_version,
+             CASE WHEN max(all_pos) > 0 AND max(all_neg) > 0
+                  THEN sum(neg_below * pos + 0.5 * pos * neg) / (max(all_pos) * max(all_neg)) END AS roc_auc,
+             coalesce(max(s) FILTER (WHERE all_pos > 0 AND tp_at / all_pos >= 0.95), 0.1) AS tuned_threshold
+      FROM c GROUP BY 1),
+t AS (SELECT r.*, (SELECT CASE WHEN count(*) FILTER (WHERE y) = 0 THEN 0
+                               ELSE count(*) FILTER (WHERE y AND s >= r.tuned_threshold) / count(*) FILTER (WHERE y) END
+                   FROM q WHERE q.model_version = r.model_version) AS recall_at_threshold FROM r)
+SELECT model_version, roc_auc, tuned_threshold, recall_at_threshold, roc_auc + recall_at_threshold AS selection_score,
+       coalesce(row_number() OVER (ORDER BY roc_auc + recall_at_threshold DESC NULLS LAST, model_version) = 1
+                AND roc_auc IS NOT NULL, false) AS chosen
+FROM t
+"""

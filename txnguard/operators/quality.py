@@ -168,8 +168,19 @@ def quality_report(df: DataFrame, copy_key: str | None = "record_index") -> Data
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of the raw transaction table."""
-    return quality_report(transactions(spark, data_dir))
+    """Quality score of the raw transaction table. The per-column detail
+    tables (missing values, outlier fences, duplicates, rule violations) and
+    the advice rows are written next to it under the quality store."""
+    import os
+    from ..sources.logs import store_path
+    df = transactions(spark, data_dir)
+    base = store_path(spark, "quality", data_dir)
+    for name, table in (("missing", missing(df)), ("outliers", outliers(df)), ("duplicates", duplicates(df)),
+                        ("business_rules", business_rules(df)), ("recommendations", recommendations(df))):
+        table.write.mode("overwrite").parquet(os.path.join(base, name))
+    report = quality_report(df)
+    report.write.mode("overwrite").parquet(os.path.join(base, "report"))
+    return spark.read.parquet(os.path.join(base, "report"))
 
 
 def recommendations(df: DataFrame, copy_key: str | None = "record_index") -> DataFrame:
@@ -333,3 +344,30 @@ DQ_OUTLIERS_SQL = "\nUNION ALL\n".join(
                   / (SELECT count(*) FROM card_transactions), 2) AS outlier_pct
 FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM card_transactions)"""
     for c in _OUTLIER_COLUMNS)
+
+_VIOLATION_CONDITIONS = {
+    "amt": "amt IS NULL OR amt < 0.01 OR amt > 10000",
+    "lat": "lat IS NULL OR lat < -90 OR lat > 90",
+    "long": "long IS NULL OR long < -180 OR long > 180",
+    "city_pop": "city_pop IS NULL OR city_pop < 1 OR city_pop > 50000000",
+    "cc_num": "cc_num IS NULL OR length(cc_num) < 13 OR length(cc_num) > 19",
+}
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH n AS (SELECT count(*) AS rows,
+                  {" + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in S.TRANSACTION_COLUMNS)} AS nulls,
+                  {" + ".join(f"CASE WHEN count(*) FILTER (WHERE {cond}) > 0 THEN 1 ELSE 0 END"
+                              for cond in _VIOLATION_CONDITIONS.values())} AS violation_columns
+           FROM card_transactions),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM card_transactions)),
+o AS (SELECT count(*) FILTER (WHERE outlier_count > 0.1 * (SELECT count(*) FROM card_transactions))
+             AS outlier_columns FROM ({DQ_OUTLIERS_SQL})),
+p AS (SELECT round_even(100.0 * nulls / (rows * {len(S.TRANSACTION_COLUMNS)}), 2) AS missing_pct,
+             round_even(100.0 * (rows - distinct_rows) / rows, 2) AS duplicate_pct,
+             CAST(violation_columns AS INTEGER) AS violation_columns, CAST(outlier_columns AS INTEGER) AS outlier_columns
+      FROM n, d, o)
+SELECT missing_pct, duplicate_pct, violation_columns, outlier_columns,
+       greatest(0.0, 100 - least(2 * missing_pct, 30) - least(1.5 * duplicate_pct, 20)
+                     - least(5 * violation_columns, 25) - least(10 * outlier_columns, 25)) AS quality_score
+FROM p
+"""

@@ -820,3 +820,15 @@ CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
     f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN regr_count({y}, {x}) < 2 OR regr_sxx({y}, {x}) = 0 "
     f"OR regr_syy({y}, {x}) = 0 THEN NULL ELSE corr({y}, {x}) END AS r FROM card_transactions"
     for x in _CORRELATED for y in _CORRELATED)
+
+CORRELATION_RANKING_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL}),
+o AS (SELECT *, list_position({[c for c in _CORRELATED]}, x) AS xi, list_position({[c for c in _CORRELATED]}, y) AS yi
+      FROM m)
+SELECT 'label' AS kind, x, y, r, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT x, y, r, row_number() OVER (ORDER BY abs(r) DESC, x) AS rank
+  FROM o WHERE y = 'is_fraud' AND x <> 'is_fraud' AND r IS NOT NULL) WHERE rank <= 10
+UNION ALL
+SELECT 'pair', x, y, r, NULL FROM o
+WHERE x <> 'is_fraud' AND y <> 'is_fraud' AND xi < yi AND abs(r) > 0.7
+"""
