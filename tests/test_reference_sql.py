@@ -62,6 +62,8 @@ CASES = [
     (monitoring.health_score, monitoring.HEALTH_SCORE_SQL, 1e-9),
     (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL, 1e-9),
     (reports.correlation_ranking, reports.CORRELATION_RANKING_SQL, 1e-9),
+    (features.features_original, features.FEATURES_ORIGINAL_SQL, 1e-9),
+    (features.features_enhanced, features.FEATURES_ENHANCED_SQL, 1e-6),
     (evaluation.select_best_model, evaluation.SELECT_BEST_MODEL_SQL, 1e-9),
     (monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, 1e-9),
     (monitoring_jobs.monitoring_alerts_job, monitoring_jobs.MONITORING_ALERTS_SQL, 1e-9),

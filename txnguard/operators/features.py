@@ -741,3 +741,44 @@ SELECT record_index, distance_km, distance_category, is_very_close, is_local, is
                    + 0.3 * CASE WHEN city_pop < 10000 THEN 1 ELSE 0 END AS location_risk_score
 FROM f
 """
+
+_CODES_FROM_T = """
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT '{0}' AS column_name, {0} AS value FROM t
+      WHERE {0} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      UNION SELECT DISTINCT '{1}', {1} FROM t
+      WHERE {1} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      UNION SELECT DISTINCT '{2}', {2} FROM t
+      WHERE {2} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00')
+"""
+
+FEATURES_ORIGINAL_SQL = f"""
+WITH t AS (SELECT *, {_HAVERSINE_SQL} AS customer_merchant_distance FROM ({_DISTINCT_ROWS})),
+codes AS ({_CODES_FROM_T.format("gender", "category", "state")}),
+a AS (SELECT record_index, customer_age FROM ({CUSTOMER_AGE_SQL}))
+SELECT t.record_index, t.amt, CASE WHEN 1 + t.amt > 0 THEN ln(1 + t.amt) END AS amt_log,
+       CASE WHEN 1 + t.city_pop > 0 THEN ln(1 + t.city_pop) END AS city_pop_log, t.customer_merchant_distance,
+       hour(t.trans_date_trans_time) AS hour, isodow(t.trans_date_trans_time) - 1 AS day_of_week,
+       CASE WHEN isodow(t.trans_date_trans_time) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN hour(t.trans_date_trans_time) < 6 OR hour(t.trans_date_trans_time) > 22 THEN 1 ELSE 0 END AS is_night,
+       a.customer_age, coalesce(g.code, -1) AS gender_encoded, coalesce(c.code, -1) AS category_encoded,
+       coalesce(s.code, -1) AS state_encoded, t.is_fraud
+FROM t JOIN a USING (record_index)
+LEFT JOIN codes g ON g.column_name = 'gender' AND g.value = t.gender
+LEFT JOIN codes c ON c.column_name = 'category' AND c.value = t.category
+LEFT JOIN codes s ON s.column_name = 'state' AND s.value = t.state
+"""
+
+FEATURES_ENHANCED_SQL = f"""
+WITH t AS (SELECT * FROM ({_DISTINCT_ROWS}) WHERE cc_num IS NOT NULL),
+codes AS ({_CODES_FROM_T.format("merchant", "category", "gender")}),
+h AS (SELECT record_index, transaction_time, transaction_avg, transaction_std FROM ({CARD_HISTORY_SQL}))
+SELECT t.record_index, coalesce(m.code, -1) AS merchant, coalesce(c.code, -1) AS category, t.amt,
+       coalesce(g.code, -1) AS gender, t.lat, t.long, h.transaction_time, h.transaction_std, h.transaction_avg,
+       2025 - year(t.dob) AS age, day(t.trans_date_trans_time) AS day, month(t.trans_date_trans_time) AS month,
+       hour(t.trans_date_trans_time) AS hour, t.is_fraud
+FROM t JOIN h USING (record_index)
+LEFT JOIN codes m ON m.column_name = 'merchant' AND m.value = t.merchant
+LEFT JOIN codes c ON c.column_name = 'category' AND c.value = t.category
+LEFT JOIN codes g ON g.column_name = 'gender' AND g.value = t.gender
+"""
