@@ -14,7 +14,7 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -22,7 +22,7 @@ from ..functions import columns as C
 from ..functions.stats import column_quantiles, modes_of, quantiles, scalars
 from ..operators import features as FE
 from ..session import materialize, ship_package, work_path, write_note
-from ..sources.tables import drop_copies, transactions
+from ..sources.tables import transactions
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -56,11 +56,12 @@ def range_warnings(df: DataFrame) -> dict:
 
 def dedupe(df: DataFrame) -> DataFrame:
     """Drop exact copies, then keep the smallest record_index per trans_num.
-    A row_number = 1 filter lets Spark keep one row per key in each task
-    before the shuffle."""
-    df = drop_copies(df)
-    w = Window.partitionBy("trans_num").orderBy("record_index")
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    Copies share their record_index, so both steps are one hash aggregate per
+    trans_num (min_by on record_index), combined map-side before the shuffle
+    and needing no sort."""
+    cols = df.columns
+    return (df.groupBy("trans_num").agg(F.min_by(F.struct(*cols), F.col("record_index")).alias("_r"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
 def impute(df: DataFrame, coord_max_null: float = 0.1) -> DataFrame:
