@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,8 +9,6 @@ from txnguard.session import build_session
 def spark():
     s = build_session("local[4]", app="txnguard-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "6g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txnguard-tests-"))
     yield s
     s.stop()
 

@@ -39,19 +39,25 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir``. On a cluster it must be configured
     (a machine-local folder would not be visible to other executors). In local
-    mode an unset value is replaced by a fresh scratch folder.
+    mode an unset value is replaced by one scratch folder per application (the
+    setting itself cannot be changed once the session runs).
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        d = tempfile.mkdtemp(prefix="txnguard-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_SCRATCH:
+            _LOCAL_SCRATCH[app] = tempfile.mkdtemp(prefix="txnguard-")
+        d = _LOCAL_SCRATCH[app]
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(d, "rdd-checkpoints"))
