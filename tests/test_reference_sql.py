@@ -6,7 +6,7 @@ import pytest
 
 from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports, training
 
-from txnguard.plans import monitoring_jobs
+from txnguard.plans import etl, monitoring_jobs
 from txnguard.sources import logs
 
 from .compare import assert_same_rows
@@ -63,6 +63,7 @@ CASES = [
     (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL, 1e-9),
     (reports.correlation_ranking, reports.CORRELATION_RANKING_SQL, 1e-9),
     (features.features_original, features.FEATURES_ORIGINAL_SQL, 1e-9),
+    (etl.etl_job, etl.ETL_JOB_SQL, 1e-9),
     (features.features_enhanced, features.FEATURES_ENHANCED_SQL, 1e-6),
     (evaluation.select_best_model, evaluation.SELECT_BEST_MODEL_SQL, 1e-9),
     (monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, 1e-9),

@@ -209,3 +209,39 @@ def map_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     night flag per row."""
     df = transactions(spark, data_dir).select("record_index", "trans_date_trans_time", "amt")
     return map_chunks(df, _cents_and_night, "record_index long, amount_cents long, is_night int")
+
+
+# Reference SQL (DuckDB dialect) for the cleaned rows the job returns, step by
+# step in the job's order.
+
+def _mode_sql(c: str) -> str:
+    return (f"(SELECT {c} FROM t1 WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} LIMIT 1)")
+
+
+def _fill_coord_sql(c: str) -> str:
+    return (f"coalesce({c}, CASE WHEN (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM t1) "
+            f"< 0.1 * (SELECT count(*) FROM t1) THEN (SELECT quantile_cont({c}, 0.5) FROM t1) END)")
+
+
+def _norm_sql(c: str) -> str:
+    return f"upper(regexp_replace(coalesce({c}, {_mode_sql(c)}), '^\\s+|\\s+$', '', 'g'))"
+
+
+ETL_JOB_SQL = f"""
+WITH t0 AS (SELECT DISTINCT * FROM card_transactions),
+t1 AS (SELECT * FROM t0 QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY record_index) = 1),
+t2 AS (SELECT trans_num, record_index, trans_date_trans_time, cc_num, is_fraud,
+              abs(coalesce(amt, (SELECT quantile_cont(amt, 0.5) FROM t1))) AS amt,
+              {_fill_coord_sql("lat")} AS lat, {_fill_coord_sql("long")} AS long,
+              {_fill_coord_sql("merch_lat")} AS merch_lat, {_fill_coord_sql("merch_long")} AS merch_long,
+              {_norm_sql("gender")} AS gender, {_norm_sql("category")} AS category, {_norm_sql("state")} AS state
+       FROM t1),
+t3 AS (SELECT * FROM t2 WHERE (lat IS NULL OR lat BETWEEN -90 AND 90) AND (long IS NULL OR long BETWEEN -180 AND 180)),
+q AS (SELECT quantile_cont(amt, 0.25) AS q1, quantile_cont(amt, 0.75) AS q3 FROM t3)
+SELECT trans_num, record_index, trans_date_trans_time, cc_num, category,
+       CASE WHEN amt < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
+            WHEN amt > q3 + 3.0 * (q3 - q1) THEN q3 + 3.0 * (q3 - q1) ELSE amt END AS amt,
+       gender, state, lat, long, merch_lat, merch_long, is_fraud
+FROM t3, q
+"""
