@@ -39,3 +39,20 @@ def test_undersample_keeps_all_frauds_and_a_stable_fifth(spark):
     kept = a.groupBy("is_fraud").count().collect()
     counts = {r["is_fraud"]: r["count"] for r in kept}
     assert counts[1] == frauds and counts[0] == 5 * frauds
+
+
+def test_bundle_split_quotas(spark, odd_dir):
+    import os
+
+    from txnguard.plans.export import dataset_bundle_export
+
+    t = spark.read.parquet(os.path.join(odd_dir, "card_transactions.parquet")).dropDuplicates()
+    n = {r["is_fraud"]: r["count"] for r in t.groupBy("is_fraud").count().collect()}
+    expected = {"validation": [0, 0], "test": [0, 0], "train": [0, 0]}
+    for label, size in n.items():
+        cut = int(0.2 * size)
+        for split, rows in (("validation", cut), ("test", cut), ("train", size - 2 * cut)):
+            expected[split][0] += rows
+            expected[split][1] += rows if label == 1 else 0
+    got = {r["split"]: [r["rows"], r["frauds"]] for r in dataset_bundle_export(spark, odd_dir).collect()}
+    assert got == expected
