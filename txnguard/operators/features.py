@@ -304,6 +304,13 @@ def _r4(c: Column) -> Column:
     return F.bround(c, 4).cast("double")
 
 
+def _exact(c: str) -> Column:
+    """The column as a wide decimal, so sums and means of money and 0/1
+    labels are exact and rounding half to even at 4 places is not moved by
+    binary floating-point error."""
+    return F.col(c).cast("decimal(30,10)")
+
+
 def _median_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace nulls in ``cols`` by each column's exact median over the rows."""
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"),
@@ -322,12 +329,12 @@ def add_customer_profile(df: DataFrame) -> DataFrame:
     if "distance_km" not in df.columns:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
     prof = df.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
-        _r4(F.count("amt")).alias("amt_count"), _r4(F.avg("amt")).alias("amt_mean"),
+        _r4(F.count("amt")).alias("amt_count"), _r4(F.avg(_exact("amt"))).alias("amt_mean"),
         _r4(F.stddev_samp("amt")).alias("amt_std"), _r4(F.min("amt")).alias("amt_min"),
-        _r4(F.max("amt")).alias("amt_max"), _r4(F.sum("amt")).alias("amt_sum"),
+        _r4(F.max("amt")).alias("amt_max"), _r4(F.sum(_exact("amt"))).alias("amt_sum"),
         _r4(F.avg("distance_km")).alias("distance_mean"),
         _r4(F.stddev_samp("distance_km")).alias("distance_std"),
-        _r4(F.sum("is_fraud")).alias("is_fraud_sum"), _r4(F.avg("is_fraud")).alias("is_fraud_mean"))
+        _r4(F.sum("is_fraud")).alias("is_fraud_sum"), _r4(F.avg(_exact("is_fraud"))).alias("is_fraud_mean"))
     out = df.join(prof, "cc_num", "left")
     return _median_fill(out, CUSTOMER_PROFILE_COLUMNS)
 
@@ -344,10 +351,10 @@ def add_merchant_profile(df: DataFrame) -> DataFrame:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
     sfx = "_merchant_hist"
     prof = df.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(
-        _r4(F.count("amt")).alias("amt_count" + sfx), _r4(F.avg("amt")).alias("amt_mean" + sfx),
+        _r4(F.count("amt")).alias("amt_count" + sfx), _r4(F.avg(_exact("amt"))).alias("amt_mean" + sfx),
         _r4(F.stddev_samp("amt")).alias("amt_std" + sfx),
         _r4(F.sum("is_fraud")).alias("is_fraud_sum" + sfx),
-        _r4(F.avg("is_fraud")).alias("is_fraud_mean" + sfx),
+        _r4(F.avg(_exact("is_fraud"))).alias("is_fraud_mean" + sfx),
         _r4(F.avg("distance_km")).alias("distance_mean" + sfx))
     out = df.join(prof, "merchant", "left")
     return _median_fill(out, MERCHANT_PROFILE_COLUMNS)
