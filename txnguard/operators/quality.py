@@ -131,8 +131,10 @@ def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_rules(transactions(spark, data_dir))
 
 
-def quality_summary(df: DataFrame, copy_key: str | None = "record_index") -> dict:
-    """The inputs and result of the quality score, as Python values."""
+def quality_summary(df: DataFrame, copy_key: str | None = "record_index",
+                    outlier_rows: list | None = None) -> dict:
+    """The inputs and result of the quality score, as Python values
+    (``outlier_rows``: the collected outlier table, when already computed)."""
     cols = df.columns
     nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0))
     st = scalars(df, F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("nulls"),
@@ -144,7 +146,7 @@ def quality_summary(df: DataFrame, copy_key: str | None = "record_index") -> dic
     dup_pct = round_half_even(100.0 * (rows - st["distinct"]) / rows, 2) if rows else 0.0
     rules = _rule_counts(df).groupBy("column_name").agg(F.sum("count").alias("c")).collect()
     violation_columns = sum(1 for r in rules if r["c"] > 0)
-    out = outliers(df).collect()
+    out = outlier_rows if outlier_rows is not None else outliers(df).collect()
     outlier_columns = sum(1 for r in out if rows and r["outlier_count"] > 0.1 * rows)
     score = max(0.0, 100 - min(2 * missing_pct, 30) - min(1.5 * dup_pct, 20)
                 - min(5 * violation_columns, 25) - min(10 * outlier_columns, 25))
@@ -158,8 +160,8 @@ def round_half_even(x: float, nd: int) -> float:
     return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-nd), rounding=ROUND_HALF_EVEN))
 
 
-def quality_report(df: DataFrame, copy_key: str | None = "record_index") -> DataFrame:
-    s = quality_summary(df, copy_key)
+def quality_report(df: DataFrame, copy_key: str | None = "record_index", summary: dict | None = None) -> DataFrame:
+    s = summary or quality_summary(df, copy_key)
     return df.sparkSession.createDataFrame(
         [(s["missing_pct"], s["duplicate_pct"], s["violation_columns"], s["outlier_columns"],
           s["quality_score"])],
@@ -175,16 +177,19 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.logs import store_path
     df = transactions(spark, data_dir)
     base = store_path(spark, "quality", data_dir)
-    for name, table in (("missing", missing(df)), ("outliers", outliers(df)), ("duplicates", duplicates(df)),
-                        ("business_rules", business_rules(df)), ("recommendations", recommendations(df))):
+    out = outliers(df)
+    summary = quality_summary(df, outlier_rows=out.collect())
+    for name, table in (("missing", missing(df)), ("outliers", out), ("duplicates", duplicates(df)),
+                        ("business_rules", business_rules(df)),
+                        ("recommendations", recommendations(df, summary=summary))):
         table.write.mode("overwrite").parquet(os.path.join(base, name))
-    report = quality_report(df)
-    report.write.mode("overwrite").parquet(os.path.join(base, "report"))
+    quality_report(df, summary=summary).write.mode("overwrite").parquet(os.path.join(base, "report"))
     return spark.read.parquet(os.path.join(base, "report"))
 
 
-def recommendations(df: DataFrame, copy_key: str | None = "record_index") -> DataFrame:
-    s = quality_summary(df, copy_key)
+def recommendations(df: DataFrame, copy_key: str | None = "record_index",
+                    summary: dict | None = None) -> DataFrame:
+    s = summary or quality_summary(df, copy_key)
     recs = []
     if s["missing_pct"] > 5:
         recs.append(("high_missing", None))

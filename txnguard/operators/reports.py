@@ -39,14 +39,16 @@ def category_report(df: DataFrame) -> DataFrame:
     agg = cat.groupBy("category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum(F.when(F.col("is_fraud") == 1, 1).otherwise(0)).cast("long").alias("fraud_count"),
-        F.avg("amt").alias("avg_amount"))
+        # A decimal mean is exact, so rounding half to even is not moved by
+        # binary floating-point error.
+        F.avg(F.col("amt").cast("decimal(30,10)")).alias("avg_amount"))
     med = exact_quantiles(cat, "amt", [0.5], ["category"]).select(
         "category", F.col("value").alias("median_amount"))
     out = agg.join(med, "category", "left")
     return out.select(
         "category", "transaction_count", "fraud_count",
         F.bround(F.col("fraud_count") / F.col("transaction_count"), 4).alias("fraud_rate"),
-        F.bround("avg_amount", 4).alias("avg_amount"),
+        F.bround("avg_amount", 4).cast("double").alias("avg_amount"),
         F.bround("median_amount", 4).alias("median_amount"),
     ).orderBy(F.desc("fraud_rate"), "category")
 
