@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -156,7 +157,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     import zipfile
     root = os.path.dirname(os.path.abspath(__file__))
-    out = work_path(spark, "package") + ".zip"
+    out = re.sub("^file:/+", "/", work_path(spark, "package")) + ".zip"
     os.makedirs(os.path.dirname(out), exist_ok=True)
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         for d, _, files in os.walk(root):
