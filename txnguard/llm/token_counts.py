@@ -68,7 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 4096)
     chosen = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     if path_exists(spark, cache):
         chosen = chosen.join(stored(), "digest", "left_anti")
-    missing = texts.select("doc_id", "digest", "text").join(chosen.select("doc_id", "digest"), ["doc_id", "digest"])
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("digest").alias("chosen"))
+    missing = texts.join(chosen, (F.col("digest") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
     run = hashlib.sha256(work_path(spark, "run").encode()).hexdigest()[:16]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,8 @@ from txnguard.session import ship_package, work_path
 from txnguard.sources.tables import load_table
 
 MAGIC = b"TIDF"
+#: Stands for a null doc_id.
+NO_ID = -(1 << 63)
 
 
 def write_frame(doc_ids: np.ndarray, ids: np.ndarray, offsets: np.ndarray, size: int) -> bytes:
@@ -77,7 +79,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
         for number, batch in enumerate(text_slices(batches)):
             bpe = byte_bpe(tokenizer)
             ids, offsets = with_end(*bpe.encode(batch.column("text")), end_id)
-            frame = write_frame(np.asarray(batch.column("doc_id")), ids, offsets, bpe.tokenizer.get_vocab_size())
+            frame = write_frame(np.asarray(batch.column("doc_id").fill_null(NO_ID)), ids, offsets, bpe.tokenizer.get_vocab_size())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.array([number]), pa.array([done]), pa.array([len(ids)]), pa.array([frame])],
                 ["shard", "number", "start_in_shard", "n_tokens", "frame"])
@@ -101,7 +103,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for start, (doc_ids, ids, offsets) in zip(starts, read_frames(batch.column("frame").to_pylist())):
                 data = ids.astype("<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids), pa.array(offsets[:-1] + start), pa.array(np.diff(offsets)),
+                    [pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(offsets[:-1] + start), pa.array(np.diff(offsets)),
                      pa.array([data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
