@@ -17,6 +17,10 @@ CASES = [
     (reports.business_impact, reports.BUSINESS_IMPACT_SQL, 1e-9),
     (reports.card_risk_report, reports.CARD_RISK_REPORT_SQL, 1e-9),
     (reports.merchant_risk_report, reports.MERCHANT_RISK_REPORT_SQL, 1e-9),
+    (reports.merchant_summary, reports.MERCHANT_SUMMARY_SQL, 1e-9),
+    (reports.compromise_points, reports.COMPROMISE_POINTS_SQL, 1e-9),
+    (quality.dq_types, quality.DQ_TYPES_SQL, 1e-9),
+    (evaluation.model_scorecard, evaluation.MODEL_SCORECARD_SQL, 1e-9),
     (reports.hourly_volume, reports.HOURLY_VOLUME_SQL, 1e-9),
     (monitoring.risk_distribution, monitoring.RISK_DISTRIBUTION_SQL, 1e-9),
     (monitoring.timeseries, monitoring.TIMESERIES_SQL, 1e-9),
@@ -93,8 +97,7 @@ CASES = [
     (reports.box_stats, reports.BOX_STATS_SQL, 1e-9),
     (reports.dataset_overview, reports.DATASET_OVERVIEW_SQL, 1e-9),
     (features.label_encode, features.LABEL_ENCODE_SQL, 1e-9),
-    # Running deviations are sums of squares in Spark and Welford in DuckDB.
-    (features.card_history, features.CARD_HISTORY_SQL, 1e-6),
+    (features.card_history, features.CARD_HISTORY_SQL, 1e-9),
     # Profile values are rounded to 4 places; float noise may move one step.
     (features.customer_profile_join, features.CUSTOMER_PROFILE_JOIN_SQL, 1.5e-4),
     (features.merchant_profile_join, features.MERCHANT_PROFILE_JOIN_SQL, 1.5e-4),

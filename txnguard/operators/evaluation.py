@@ -102,6 +102,21 @@ def ranking_metrics(df: DataFrame, groups=(), score: str = "fraud_probability",
                     F.when(F.col("_P") > 0, F.col("_ap")).alias("average_precision"))
 
 
+def scorecard(pairs: DataFrame) -> DataFrame:
+    """Grade of each model's AUC, and the confusion rates that ``model_metrics`` leaves out."""
+    tp, fp, tn, fn, auc = (F.col(c) for c in ("tp", "fp", "tn", "fn", "roc_auc"))
+    grade = F.when(auc >= 0.9, "Excellent").when(auc >= 0.8, "Good").when(auc >= 0.7, "Fair")
+    return model_metrics(pairs).select(
+        "model_version", safe_div(tn, tn + fp).alias("specificity"), safe_div(fp, fp + tn).alias("false_positive_rate"),
+        safe_div(fn, fn + tp).alias("false_negative_rate"), safe_div(tn, tn + fn).alias("negative_predictive_value"),
+        "roc_auc", F.when(auc.isNotNull(), F.coalesce(grade, F.lit("Poor"))).alias("auc_grade"))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the deployed models on their confirmed predictions."""
+    return scorecard(pairs_of(spark, data_dir))
+
+
 def model_metrics(pairs: DataFrame) -> DataFrame:
     p = _model(pairs)
     m = confusion(p, ["model_version"]).join(ranking_metrics(p, ["model_version"]), "model_version", "left")
@@ -512,3 +527,14 @@ SELECT model_version, roc_auc, tuned_threshold, recall_at_threshold, roc_auc + r
                 AND roc_auc IS NOT NULL, false) AS chosen
 FROM t
 """
+
+MODEL_SCORECARD_SQL = f"""
+WITH m AS ({MODEL_EVALUATION_SQL})
+SELECT model_version, coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,
+       coalesce(fp / nullif(fp + tn, 0), 0) AS false_positive_rate,
+       coalesce(fn / nullif(fn + tp, 0), 0) AS false_negative_rate,
+       coalesce(tn / nullif(tn + fn, 0), 0) AS negative_predictive_value, roc_auc,
+       CASE WHEN roc_auc >= 0.9 THEN 'Excellent' WHEN roc_auc >= 0.8 THEN 'Good' WHEN roc_auc >= 0.7 THEN 'Fair'
+            WHEN roc_auc IS NOT NULL THEN 'Poor' END AS auc_grade
+FROM m
+"""

@@ -557,7 +557,7 @@ FROM h
 
 CUSTOMER_PROFILE_JOIN_SQL = f"""
 WITH d AS (SELECT *, {_HAVERSINE_SQL} AS distance_km FROM ({_DISTINCT_ROWS})),
-g AS (SELECT cc_num, round_even(count(amt)::DOUBLE, 4) AS amt_count, round_even(avg(amt), 4) AS amt_mean,
+g AS (SELECT cc_num, round_even(count(amt)::DOUBLE, 4) AS amt_count, round_even(sum(amt::DECIMAL(18, 4))::DOUBLE / count(amt), 4) AS amt_mean,
              round_even(stddev_samp(amt), 4) AS amt_std, round_even(min(amt), 4) AS amt_min,
              round_even(max(amt), 4) AS amt_max, round_even(sum(amt), 4) AS amt_sum,
              round_even(avg(distance_km), 4) AS distance_mean,
@@ -582,7 +582,7 @@ FROM j
 MERCHANT_PROFILE_JOIN_SQL = f"""
 WITH d AS (SELECT *, {_HAVERSINE_SQL} AS distance_km FROM ({_DISTINCT_ROWS})),
 g AS (SELECT merchant, round_even(count(amt)::DOUBLE, 4) AS amt_count_merchant_hist,
-             round_even(avg(amt), 4) AS amt_mean_merchant_hist,
+             round_even(sum(amt::DECIMAL(18, 4))::DOUBLE / count(amt), 4) AS amt_mean_merchant_hist,
              round_even(stddev_samp(amt), 4) AS amt_std_merchant_hist,
              round_even(sum(is_fraud)::DOUBLE, 4) AS is_fraud_sum_merchant_hist,
              round_even(avg(is_fraud), 4) AS is_fraud_mean_merchant_hist,

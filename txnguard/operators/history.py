@@ -31,6 +31,55 @@ def _bucket(ts: str, seconds: int):
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(seconds))
 
 
+def mean(n, ref, s):
+    """Mean of ``n`` values from the sum of their differences from ``ref``."""
+    return F.when(n > 0, ref + s / n)
+
+
+def square(n, s, q):
+    """Sum of squared differences from the mean, from sums of differences and their squares."""
+    return F.when(n > 0, F.greatest(q - s * s / n, F.lit(0.0))).otherwise(F.lit(0.0))
+
+
+def deviation(n, v):
+    """Sample standard deviation of ``n`` values with the squared differences ``v``."""
+    return F.when(n > 1, F.sqrt(v / (n - 1)))
+
+
+def merge_groups(summ: DataFrame, key: str, order: str) -> DataFrame:
+    """Running statistics over the summaries of each key's consecutive groups.
+
+    A summary has the latest time ``_last``, the count ``_n_b``, the mean
+    ``_m_b`` and the squared differences from it ``_v_b``. Added for all earlier
+    groups: ``_prev_b`` (latest time), ``_n_p``, ``_m_p``, ``_v_p``; and for all
+    groups ``_n_t``, ``_m_t``, ``_v_t``.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summ = summ.withColumn("_ref_c", F.first("_m_b", ignorenulls=True).over(whole))
+    n_b, e = F.col("_n_b"), F.col("_m_b") - F.col("_ref_c")
+    summ = summ.withColumn("_prev_b", F.max("_last").over(before))
+    for name, frame in (("p", before), ("t", whole)):
+        summ = summ.withColumns({
+            f"_n_{name}": F.coalesce(F.sum(n_b).over(frame), F.lit(0)),
+            f"_s_{name}": F.coalesce(F.sum(n_b * e).over(frame), F.lit(0.0)),
+            f"_e_{name}": F.coalesce(F.sum(n_b * e * e).over(frame), F.lit(0.0)),
+            f"_i_{name}": F.coalesce(F.sum("_v_b").over(frame), F.lit(0.0))})
+        n, s = F.col(f"_n_{name}"), F.col(f"_s_{name}")
+        summ = summ.withColumns({f"_m_{name}": mean(n, F.col("_ref_c"), s),
+                                 f"_v_{name}": F.col(f"_i_{name}") + square(n, s, F.col(f"_e_{name}"))})
+    return summ
+
+
+def add_group(n_p, m_p, v_p, n_in, m_in, v_in) -> tuple:
+    """Count, mean and squared differences of two groups together."""
+    n = n_p + n_in
+    gap = F.coalesce(m_in - m_p, F.lit(0.0))
+    return (n, F.when(n_p == 0, m_in).when(n_in == 0, m_p).otherwise(m_p + gap * n_in / n),
+            v_p + v_in + F.when(n > 0, gap * gap * n_in * n_p / n).otherwise(F.lit(0.0)))
+
+
 def card_timeline(df: DataFrame, key: str = "cc_num", ts: str = "trans_date_trans_time",
                   order: str = "record_index", amount: str = "amt",
                   bucket_seconds: int = DAY) -> DataFrame:
@@ -47,48 +96,39 @@ def card_timeline(df: DataFrame, key: str = "cc_num", ts: str = "trans_date_tran
     data = df.where(F.col(key).isNotNull()).withColumn(b, _bucket(ts, bucket_seconds))
     w1 = Window.partitionBy(key, b).orderBy(ts, order)
     upto = w1.rowsBetween(Window.unboundedPreceding, 0)
+    bucket = w1.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Sums run over differences from a value of the same bucket, and the buckets'
+    # means over differences from the card's first mean: equal amounts give a
+    # deviation of exactly 0, and large ones lose no digits to their squares.
+    data = data.withColumn("_ref", F.first(x, ignorenulls=True).over(bucket))
+    d = x - F.col("_ref")
     data = (data
             .withColumn("_prev_in", F.lag(ts).over(w1))
             .withColumn("_n_in", F.count(x).over(upto))
-            .withColumn("_s_in", F.coalesce(F.sum(x).over(upto), F.lit(0.0)))
-            .withColumn("_q_in", F.coalesce(F.sum(x * x).over(upto), F.lit(0.0))))
+            .withColumn("_d_in", F.coalesce(F.sum(d).over(upto), F.lit(0.0)))
+            .withColumn("_q_in", F.coalesce(F.sum(d * d).over(upto), F.lit(0.0))))
+
     summ = data.groupBy(key, b).agg(
-        F.max(ts).alias("_last"), F.count(x).alias("_n_b"),
-        F.coalesce(F.sum(x), F.lit(0.0)).alias("_s_b"),
-        F.coalesce(F.sum(x * x), F.lit(0.0)).alias("_q_b"))
-    w2 = Window.partitionBy(key).orderBy(b)
-    before = w2.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(key)
-    summ = (summ
-            .withColumn("_prev_b", F.max("_last").over(before))
-            .withColumn("_n_p", F.coalesce(F.sum("_n_b").over(before), F.lit(0)))
-            .withColumn("_s_p", F.coalesce(F.sum("_s_b").over(before), F.lit(0.0)))
-            .withColumn("_q_p", F.coalesce(F.sum("_q_b").over(before), F.lit(0.0)))
-            .withColumn("card_n", F.sum("_n_b").over(whole))
-            .withColumn("_s_t", F.sum("_s_b").over(whole))
-            .withColumn("_q_t", F.sum("_q_b").over(whole))
-            .select(key, b, "_prev_b", "_n_p", "_s_p", "_q_p", "card_n", "_s_t", "_q_t"))
-    out = data.join(summ, [key, b])
-
-    def mean(n, s):
-        return F.when(n > 0, s / n)
-
-    def std(n, s, q):
-        var = (q - s * s / n) / (n - 1)
-        return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
-
-    n_td = F.col("_n_in") + F.col("_n_p")
-    s_td = F.col("_s_in") + F.col("_s_p")
-    q_td = F.col("_q_in") + F.col("_q_p")
+        F.max(ts).alias("_last"), F.count(x).alias("_n_b"), F.first("_ref").alias("_r_b"),
+        F.coalesce(F.sum(d), F.lit(0.0)).alias("_d_b"), F.coalesce(F.sum(d * d), F.lit(0.0)).alias("_q_b"))
+    summ = summ.withColumns({"_m_b": mean(F.col("_n_b"), F.col("_r_b"), F.col("_d_b")),
+                             "_v_b": square(F.col("_n_b"), F.col("_d_b"), F.col("_q_b"))})
+    summ = merge_groups(summ, key, b)
+    out = data.join(summ.select(key, b, "_prev_b", "_n_p", "_m_p", "_v_p", F.col("_n_t").alias("card_n"),
+                                "_m_t", "_v_t"), [key, b])
+
+    n_in = F.col("_n_in")
+    n_td, avg_td, v_td = add_group(F.col("_n_p"), F.col("_m_p"), F.col("_v_p"), n_in,
+                                   mean(n_in, F.col("_ref"), F.col("_d_in")),
+                                   square(n_in, F.col("_d_in"), F.col("_q_in")))
     out = (out
            .withColumn("prev_ts", F.coalesce(F.col("_prev_in"), F.col("_prev_b")))
-           .withColumn("card_avg", mean(F.col("card_n"), F.col("_s_t")))
-           .withColumn("card_std", std(F.col("card_n"), F.col("_s_t"), F.col("_q_t")))
+           .withColumn("card_avg", F.col("_m_t"))
+           .withColumn("card_std", deviation(F.col("card_n"), F.col("_v_t")))
            .withColumn("n_to_date", n_td)
-           .withColumn("avg_to_date", mean(n_td, s_td))
-           .withColumn("std_to_date", std(n_td, s_td, q_td)))
-    return out.drop(b, "_prev_in", "_n_in", "_s_in", "_q_in", "_prev_b", "_n_p", "_s_p",
-                    "_q_p", "_s_t", "_q_t")
+           .withColumn("avg_to_date", avg_td)
+           .withColumn("std_to_date", deviation(n_td, v_td)))
+    return out.drop(b, "_ref", "_prev_in", "_n_in", "_d_in", "_q_in", "_prev_b", "_n_p", "_m_p", "_v_p", "_m_t", "_v_t")
 
 
 def velocity(df: DataFrame, **kw) -> DataFrame:

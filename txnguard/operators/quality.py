@@ -264,6 +264,46 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(transactions(spark, data_dir))
 
 
+# A decimal number or infinity, with white space around it.
+NUMERIC_TEXT = r"[ \t\r\n]*[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)[ \t\r\n]*"
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """Type, non-null and distinct values of every column, and whether a text
+    column holds numbers only (empty text counts as missing, text beyond the
+    range of a double as none). Equal values are joined before they are counted."""
+    kinds = dict(df.dtypes)
+    values = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string").alias("value"))
+        for c, kind in kinds.items()])
+    distinct = df.select(F.inline(values)).where("value IS NOT NULL").groupBy("column_name", "value").count()
+    text = F.col("value")
+    number = text.rlike(f"^{NUMERIC_TEXT}$") & (
+        text.rlike("[iI]") | (F.abs(text.try_cast("double")) < F.lit(float("inf"))))
+    found = distinct.groupBy("column_name").agg(
+        F.sum("count").alias("non_null_count"), F.count(F.lit(1)).alias("distinct_count"),
+        F.bool_and(number | (text == "")).alias("numeric"))
+    names = df.sparkSession.createDataFrame(list(kinds.items()), "column_name string, data_type string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", "data_type", F.coalesce("non_null_count", F.lit(0)).alias("non_null_count"),
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+        F.when(F.col("data_type") == "string", F.coalesce("numeric", F.lit(True))).alias("could_be_numeric"))
+
+
+def dq_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each column's type and whether text columns really hold numbers."""
+    return column_types(transactions(spark, data_dir))
+
+
+DQ_TYPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count(\"{f.name}\") AS non_null_count, "
+    f"count(DISTINCT \"{f.name}\") AS distinct_count, "
+    + (f"coalesce(bool_and(\"{f.name}\" = '' OR regexp_full_match(\"{f.name}\", '{NUMERIC_TEXT}')), true)"
+       if f.dataType.simpleString() == "string" else "CAST(NULL AS BOOLEAN)")
+    + " AS could_be_numeric FROM card_transactions" for f in S.TRANSACTION_SCHEMA.fields)
+
+
 def issue_counts(df: DataFrame, as_of: str = "2026-07-15 00:00:00") -> DataFrame:
     lat, lon = F.col("lat"), F.col("long")
     return df.agg(

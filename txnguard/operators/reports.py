@@ -83,6 +83,54 @@ def merchant_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_report(transactions(spark, data_dir))
 
 
+def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant risk in one row: merchants listed, with fraud, their mean rate, and all merchants."""
+    return merchant_risk_summary(transactions(spark, data_dir))
+
+
+def exposed_merchants(df: DataFrame, hours: int = 720) -> DataFrame:
+    """Merchants where cards were used in the ``hours`` before their first fraud.
+
+    A card's rows at a merchant are reduced to one before cards are counted, so
+    a busy card or merchant is never held whole.
+    """
+    df = df.where(F.col("cc_num").isNotNull()).select("merchant", "cc_num", "trans_date_trans_time", "is_fraud")
+    first = df.where("is_fraud = 1").groupBy("cc_num").agg(F.min("trans_date_trans_time").alias("_fraud"))
+    at = F.col("trans_date_trans_time")
+    exposed = F.when((at >= F.col("_fraud") - F.expr(f"INTERVAL {int(hours)} HOURS")) & (at < F.col("_fraud")), at)
+    cards = df.join(first, "cc_num", "left").groupBy("merchant", "cc_num").agg(
+        F.min(exposed).alias("_from"), F.max(exposed).alias("_to"))
+    return cards.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("cards"), F.count("_from").alias("exposed_cards"),
+        (F.count("_from") / F.count(F.lit(1))).alias("exposed_share"),
+        F.min("_from").alias("first_exposure"), F.max("_to").alias("last_exposure")).where("exposed_cards > 0")
+
+
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where card data may have been stolen: merchants used within 30 days before a card's first fraud."""
+    return exposed_merchants(transactions(spark, data_dir))
+
+
+MERCHANT_SUMMARY_SQL = """
+WITH m AS (SELECT merchant, count(*) AS n, avg(is_fraud) AS rate FROM card_transactions GROUP BY merchant)
+SELECT count(*) FILTER (WHERE n >= 5) AS merchants_listed,
+       count(*) FILTER (WHERE n >= 5 AND rate > 0) AS merchants_with_fraud,
+       avg(rate) FILTER (WHERE n >= 5) AS mean_fraud_rate, count(*) AS distinct_merchants
+FROM m
+"""
+
+COMPROMISE_POINTS_SQL = """
+WITH f AS (SELECT cc_num, min(trans_date_trans_time) AS fraud FROM card_transactions WHERE is_fraud = 1 GROUP BY cc_num),
+t AS (SELECT merchant, t.cc_num, trans_date_trans_time AS seen,
+             coalesce(seen >= fraud - INTERVAL 720 HOUR AND seen < fraud, false) AS exposed
+      FROM card_transactions t LEFT JOIN f ON t.cc_num = f.cc_num WHERE t.cc_num IS NOT NULL)
+SELECT merchant, count(DISTINCT cc_num) AS cards, count(DISTINCT cc_num) FILTER (WHERE exposed) AS exposed_cards,
+       count(DISTINCT cc_num) FILTER (WHERE exposed) / count(DISTINCT cc_num) AS exposed_share,
+       min(seen) FILTER (WHERE exposed) AS first_exposure, max(seen) FILTER (WHERE exposed) AS last_exposure
+FROM t GROUP BY merchant HAVING count(*) FILTER (WHERE exposed) > 0
+"""
+
+
 def card_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and fraud share per card."""
     df = transactions(spark, data_dir).where(F.col("cc_num").isNotNull())

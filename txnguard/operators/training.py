@@ -25,6 +25,7 @@ from .. import schema as S
 from ..functions.columns import tagged
 from ..session import materialize, ship_package
 from ..functions.stats import scalars, value_ranks
+from ..sources.logs import store_path
 from ..sources.tables import distinct_transactions
 from .features import (SCORE_END, TRAIN_CUTOFF, add_features_enhanced, add_features_original,
                        later_rows, training_rows)
@@ -66,9 +67,17 @@ def validation_test_split(df: DataFrame) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation/test halves of the later labelled rows, per class."""
-    df = later_rows(distinct_transactions(spark, data_dir))
-    return validation_test_split(df).groupBy("split", "is_fraud").agg(F.count(F.lit(1)).alias("rows"))
+    """Validation/test halves of the later labelled rows, per class; each row's half is stored."""
+    path = store_path(spark, "validation_test_split", data_dir)
+    validation_test_split(later_rows(distinct_transactions(spark, data_dir))) \
+        .select("record_index", "is_fraud", "split").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).groupBy("split", "is_fraud").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validation or test (60/20/20 of each class) for every labelled row."""
+    df = distinct_transactions(spark, data_dir).select("record_index", "is_fraud")
+    return stratified(df, {"validation": 0.2, "test": 0.2}, "train").select("record_index", "is_fraud", "split")
 
 
 def undersample_rows(train: DataFrame, minority_share: float = 0.2, key: str = "record_index",
@@ -82,9 +91,11 @@ def undersample_rows(train: DataFrame, minority_share: float = 0.2, key: str = "
 
 
 def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows undersampled so frauds are one sixth."""
-    kept = undersample_rows(training_rows(distinct_transactions(spark, data_dir)))
-    return kept.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"))
+    """Training rows undersampled so frauds are one sixth; the kept rows' keys are stored."""
+    path = store_path(spark, "undersampled_rows", data_dir)
+    undersample_rows(training_rows(distinct_transactions(spark, data_dir))) \
+        .select("record_index", "is_fraud").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,8 +373,8 @@ def isolation_scores(df: DataFrame, features, trees: int = 100, sample: int = 25
     """Isolation-forest anomaly score 2^(−E[h]/c(sample)) for every row.
 
     Each tree's sample is the ``sample`` training rows with the smallest hash
-    of (seed, tree, row); a cheap pre-filter keeps only rows that could be in
-    some tree's sample, so the per-tree ranking sees a bounded number of rows.
+    of (seed, tree, row); a cut on that same hash comes first, so the per-tree
+    ranking sees a bounded number of rows.
     Trees are grown in parallel with ``applyInPandas`` (one group per tree,
     256 rows each), collected (bounded by trees × 2·sample nodes) and
     broadcast to score every row with ``mapInPandas``.
@@ -372,10 +383,12 @@ def isolation_scores(df: DataFrame, features, trees: int = 100, sample: int = 25
     ship_package(spark)
     train = df.where(train_filter) if train_filter is not None else df
     n = train.count()
-    p_any = min(1.0, 8.0 * trees * sample / max(n, 1))
-    u = (F.xxhash64(F.lit(seed), F.col("record_index")).cast("double") / F.lit(2.0 ** 63) + 1) / 2
-    cand = train.where(u < p_any).select("record_index", *features)
-    per_tree = cand.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    # A tree's own hash decides: 8 * sample rows are expected below the cut, so the
+    # sample smallest are among them (fewer than sample: under 1e-300).
+    cut = min(1.0, 8.0 * sample / max(n, 1)) * 2.0 ** 64 - 2.0 ** 63
+    own = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
+                   lambda t: F.xxhash64(F.lit(seed), t, F.col("record_index")).cast("double") <= cut)
+    per_tree = train.select("record_index", *features, F.explode(own).alias("tree"))
     per_tree = per_tree.withColumn("_h", F.xxhash64(F.lit(seed), "tree", "record_index"))
     w = Window.partitionBy("tree").orderBy("_h", "record_index")
     chosen = per_tree.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= sample)

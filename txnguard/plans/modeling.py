@@ -81,9 +81,20 @@ def train_and_save(spark: SparkSession, data_dir: str, candidates=None) -> DataF
     result = spark.createDataFrame([(n, v, t, n == best) for n, v, t in rows],
                                    "model_name string, val_auc double, test_auc double, chosen boolean")
     save_model(spark, home, models[best], best, codes, rows, train)
+    check_reload(models[best], PipelineModel.load(os.path.join(home, "model")),
+                 later_m.where(F.col("split") == "validation"))
     return result
 
 
+def check_reload(fitted, loaded, rows: DataFrame) -> None:
+    """Raise unless the stored model gives every row the fitted model's score."""
+    again = TR.probability(loaded, rows).select("record_index", F.col("fraud_probability").alias("_again"))
+    off = TR.probability(fitted, rows).select("record_index", "fraud_probability").join(again, "record_index") \
+        .where(F.abs(F.col("fraud_probability") - F.col("_again")) > 1e-12)
+    if not off.isEmpty():
+        raise RuntimeError("the stored model scores differently from the fitted one")
+
+
 def save_model(spark, home, model, name, codes, rows, train):
     version = f"{name}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}"
     model.write().overwrite().save(os.path.join(home, "model"))
@@ -122,16 +133,7 @@ def load_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the candidates, choose by validation AUC, save, reload and check
     that the reloaded model gives the same scores."""
-    result = train_and_save(spark, data_dir)
-    model, codes, meta = load_model(spark, data_dir, train_if_missing=False)
-    check = scoring_features(spark, data_dir, codes).limit(200)
-    a = TR.probability(model, check).select("record_index", "fraud_probability")
-    b = TR.probability(PipelineModel.load(os.path.join(model_home(spark, data_dir), "model")), check)
-    diff = a.join(b.select("record_index", F.col("fraud_probability").alias("p2")), "record_index") \
-        .agg(F.max(F.abs(F.col("fraud_probability") - F.col("p2"))).alias("d")).first()["d"]
-    if diff is not None and diff > 1e-12:
-        raise RuntimeError("reloaded model scores differ")
-    return result
+    return train_and_save(spark, data_dir)
 
 
 def scoring_features(spark: SparkSession, data_dir: str, codes: DataFrame) -> DataFrame:
@@ -209,8 +211,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     concentrated = sum(shares[:10]) > 0.9 or nonzero < 0.1 * len(ranked)
     return spark.createDataFrame(
         [(r["feature"], float(r["importance"]), i + 1, concentrated) for i, r in enumerate(ranked)],
-        "feature string, importance double, rank int, concentrated boolean").withColumn(
-        "share", F.col("importance") / F.lit(total))
+        "feature string, importance double, rank int, concentrated boolean")
 
 
 def sink_model(spark: SparkSession, data_dir: str) -> DataFrame:
