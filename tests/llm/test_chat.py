@@ -18,8 +18,6 @@ def test_escaping_is_reversible_and_hides_controls():
         escaped = chat.escape(text)
         assert chat.unescape(escaped) == text
         assert not any(c in escaped for c in chat.CONTROLS)
-        role = chat.escape_role(text)
-        assert chat.unescape_role(role) == text and "\n" not in role
 
 
 def test_mask_finds_the_span_of_each_token():

@@ -2,7 +2,7 @@
 
 A conversation is rendered once, as
 
-    <|im_start|>role\\ntext<|im_end|>\\n
+    <|im_start|>role<|im_sep|>text<|im_end|>
 
 per turn, and encoded once with character offsets. The assistant texts' spans
 are sorted, so a binary search finds the span, if any, that each token lies in.
@@ -29,11 +29,11 @@ from txnguard.llm.arrays import text_slices
 from txnguard.llm.tokens import vocabulary
 from txnguard.session import ship_package
 
-START, END = "<|im_start|>", "<|im_end|>"
-CONTROLS = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+CONTROLS = (START, SEP, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
 _ESCAPED = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
-_TURN = re.compile(rf"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
+_TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEP)}(.*?){re.escape(END)}", re.DOTALL)
 
 FORMATTED = "conv_id long, formatted string, input_ids array<int>, loss_mask array<boolean>"
 
@@ -46,23 +46,14 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub("", text)
 
 
-def escape_role(role: str) -> str:
-    """Roles stand on one line, so their line breaks are escaped as well."""
-    return escape(role).replace("%", "%25").replace("\n", "%0A")
-
-
-def unescape_role(role: str) -> str:
-    return unescape(role.replace("%0A", "\n").replace("%25", "%"))
-
-
 def render(turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
     """The conversation's text and the sorted character spans of its assistant texts."""
     parts, spans, at = [], [], 0
     for turn in turns:
-        head, text = f"{START}{escape_role(turn['role'])}\n", escape(turn["text"])
+        head, text = f"{START}{escape(turn['role'])}{SEP}", escape(turn["text"])
         if turn["role"] == "assistant":
             spans.append((at + len(head), at + len(head) + len(text)))
-        parts.append(f"{head}{text}{END}\n")
+        parts.append(f"{head}{text}{END}")
         at += len(parts[-1])
     return "".join(parts), spans
 
@@ -85,7 +76,7 @@ def chat_tokenizer(path: str):
         from tokenizers import AddedToken, Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in (START, END)])
+        tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in (START, SEP, END)])
         _LOADED[path] = tokenizer
     return _LOADED[path]
 
@@ -121,7 +112,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a rendered conversation."""
-    return [(unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def loss_text(ids: np.ndarray, mask: np.ndarray, tokenizer) -> str:
