@@ -76,7 +76,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, done = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(text_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, limit=8 << 20)):
             bpe = byte_bpe(tokenizer)
             ids, offsets = with_end(*bpe.encode(batch.column("text")), end_id)
             frame = write_frame(np.asarray(batch.column("doc_id").fill_null(NO_ID)), ids, offsets, bpe.tokenizer.get_vocab_size())
