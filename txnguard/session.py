@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -143,12 +144,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED = "txnguard.shipped"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas functions refer
     to its helpers) by zipping it once per session into the shared folder and
-    adding the archive with ``addPyFile``."""
+    adding the archive with ``addPyFile``.
+
+    Batches sent to the workers are bounded by bytes too, unless the session
+    sets that itself: ten thousand long texts would not fit into a task."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, RECOMMENDED_CONF[_BATCH_BYTES])
     if spark.conf.get(_SHIPPED, "false") == "true":
         return
     if "://" in shared_dir(spark) and not shared_dir(spark).startswith("file:"):
