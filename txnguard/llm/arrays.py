@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; a longer single text is one slice.
 #: Word tables take up to a hundred times as much memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True

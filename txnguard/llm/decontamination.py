@@ -83,8 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     possible = spark.sparkContext.broadcast(np.packbits(bits))
 
     def of_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(possible.value).astype(bool)
-        for batch in text_slices(batches, limit=4 << 20):
+        known = np.unpackbits(possible.value).view(bool)
+        for batch in text_slices(batches):
             words, h, place, doc = _seeds(batch.column("text"))
             hit = known[h >> np.uint64(64 - _SLOTS)]
             yield _rows(batch.column("id"), words, h[hit], place[hit], doc[hit])

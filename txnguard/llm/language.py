@@ -206,7 +206,7 @@ def add_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = known.value
         names = np.array(model.languages + ["und"])
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=2 << 20):  # each slice scores a word once
             rows, size, word, doc = distinct_words(*text_bytes(batch.column("text")))
             score = word_scores(rows, size, model)
             logs = np.stack([np.bincount(doc, column[word], batch.num_rows) for column in score.T] or
