@@ -83,8 +83,8 @@ class ByteBpe:
             self._forget()
         new = [w for w in words if w not in self.slots]
         pools, sizes = [self.pool], []
-        for k in range(0, len(new), 20_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new[k:k + 20_000], add_special_tokens=False)]
+        for k in range(0, len(new), 4_000):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new[k:k + 4_000], add_special_tokens=False)]
             sizes += map(len, ids)
             pools.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
         self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
