@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from txnguard import schema as S
 from txnguard.operators import features, training
+from txnguard.plans import modeling
+from txnguard.session import work_path
+from txnguard.sources.files import sink_file
 
 
 def _auc(scores, labels):
@@ -68,3 +71,28 @@ def test_logistic_coefficients_are_the_regularised_optimum(spark, sf_dir):
     grad_w = x.T @ (p - y) + w
     grad_b = (p - y).sum()
     assert np.abs(grad_w).max() < 1e-3 * len(y) ** 0.5 and abs(grad_b) < 1e-3 * len(y) ** 0.5
+
+
+def test_scored_file_keeps_every_line(spark, sf_dir):
+    modeling.train_and_save(spark, sf_dir, {"random_forest": training.PRESETS["random_forest"]})
+    table = spark.read.parquet(os.path.join(sf_dir, "card_transactions.parquet")).select(*S.TRANSACTION_SCHEMA.fieldNames())
+    # Made-up odd lines: one without a city, one that costs nothing, one with a NaN latitude, and a name with quotes.
+    odd = table.where("trans_date_trans_time >= '2026-01-01'").na.drop(subset=S.REQUEST_FIELDS) \
+        .orderBy("record_index").limit(1).withColumn("first", F.lit('Zoë "Z", Jr.'))
+    ids = F.lit(10**9)
+    odd = odd.withColumns({"record_index": ids, "city": F.lit(None).cast("string")}) \
+        .unionByName(odd.withColumns({"record_index": ids + 1, "amt": F.lit(0.0)})) \
+        .unionByName(odd.withColumns({"record_index": ids + 2, "lat": F.lit(float("nan"))}))
+    source = sink_file(table.unionByName(odd), work_path(spark, "requests") + ".csv")
+    target = work_path(spark, "scored") + ".csv"
+    got = modeling.score_file(spark, source, target, *modeling.load_model(spark, sf_dir)).collect()
+    assert len(got) == table.count() + 3
+    errors = {r["record_index"]: r["prediction_error"] for r in got}
+    assert [errors[10**9 + k] for k in range(3)] == ["city", "amt", "lat"]
+    assert all((r["prediction_error"] is None) == (r["predicted_fraud_probability"] is not None) for r in got)
+    written = spark.read.option("header", True).option("escape", '"').csv(target)
+    assert written.columns[:24] == table.columns
+    assert written.where(F.col("first") == 'Zoë "Z", Jr.').count() == 3
+    later = {r[0]: r[1] for r in table.where("trans_date_trans_time >= '2026-01-01'").select("record_index", "is_fraud").collect()}
+    judged = [r for r in got if r["record_index"] in later and r["prediction_error"] is None]
+    assert _auc([r["predicted_fraud_probability"] for r in judged], [later[r["record_index"]] == 1 for r in judged]) >= 0.85

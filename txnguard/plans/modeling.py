@@ -17,7 +17,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -26,7 +26,8 @@ from ..operators import features as FE
 from ..operators import training as TR
 from ..operators.evaluation import ranking_metrics
 from ..session import path_exists, read_note, shared_dir, write_note
-from ..sources.tables import distinct_transactions, transactions
+from ..sources.files import read_back, scan_csv, sink_file
+from ..sources.tables import distinct_transactions, drop_copies, transactions
 
 CANDIDATES = {
     "random_forest": dict(TR.PRESETS["random_forest"]),
@@ -138,21 +139,25 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, data_dir: str, codes: DataFrame) -> DataFrame:
     """Model inputs for every transaction, card history over the full table."""
-    base = distinct_transactions(spark, data_dir).where(F.col("cc_num").isNotNull())
-    feats = FE.add_features_enhanced(base, codes)
-    return TR.model_frame(feats)
+    return request_features(distinct_transactions(spark, data_dir), codes)
+
+
+def request_features(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Model inputs of transactions without copies; their own rows are the cards' history."""
+    return TR.model_frame(FE.add_features_enhanced(rows.where(F.col("cc_num").isNotNull()), codes))
+
+
+def rejection() -> Column:
+    """Why a request can't be scored: its first missing field, else 'amt' for a
+    non-positive amount; null if it can."""
+    missing = [F.when(F.col(f).isNull(), F.lit(f)) for f in S.REQUEST_FIELDS]
+    return F.coalesce(*missing, F.when(F.col("amt") <= 0, F.lit("amt")))
 
 
 def score_requests(requests: DataFrame, feats: DataFrame, model, meta: dict,
                    threshold: float = S.DECISION_THRESHOLD) -> DataFrame:
-    """Score request rows; rows failing validation keep null predictions and
-    the reason (the first missing field, else 'amt' for a non-positive amount)."""
-    reason = None
-    for f in S.REQUEST_FIELDS:
-        cond = F.col(f).isNull()
-        reason = F.when(cond, F.lit(f)) if reason is None else reason.when(cond, F.lit(f))
-    reason = reason.when(F.col("amt") <= 0, F.lit("amt"))
-    req = requests.withColumn("prediction_error", reason)
+    """Score request rows; rows failing validation keep null predictions and the reason."""
+    req = requests.withColumn("prediction_error", rejection())
     ok = req.where(F.col("prediction_error").isNull())
     bad = req.where(F.col("prediction_error").isNotNull())
     scored = TR.probability(model, ok.select("record_index", "trans_num").join(feats, "record_index"))
@@ -183,6 +188,28 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def score_file(spark: SparkSession, source: str, target: str, model: PipelineModel, codes: DataFrame,
+               meta: dict) -> DataFrame:
+    """Score the header CSV ``source`` with a saved model (see ``load_model``) into the CSV ``target``.
+
+    Every line is kept with all its columns. Empty fields and NaN count as
+    missing. Lines that can't be scored get null predictions and the reason in
+    prediction_error. The written file is read back and its predictions returned.
+    """
+    lines = scan_csv(spark, source)
+    lines = lines.select([F.when(~F.col(c).cast("string").isin("", "NaN"), F.col(c)).alias(c) for c in lines.columns])
+    p = F.col("fraud_probability")
+    scores = TR.probability(model, request_features(drop_copies(lines), codes)).select("record_index", p)
+    scored = lines.withColumn("prediction_error", rejection()).join(scores, "record_index", "left") \
+        .withColumn("fraud_probability", F.when(F.col("prediction_error").isNull(), p)) \
+        .select(*lines.columns, p.alias("predicted_fraud_probability"),
+                (p > S.DECISION_THRESHOLD).alias("predicted_is_fraud"),
+                F.when(p.isNotNull(), risk_level(p)).alias("predicted_risk_level"), "prediction_error",
+                F.lit(meta["model_version"]).alias("model_version"))
+    return read_back(spark, sink_file(scored, target), scored.schema).select(
+        "record_index", "trans_num", *scored.columns[len(lines.columns):])
+
+
 def two_stage_score(spark: SparkSession, data_dir: str, low_score: float = 0.001) -> DataFrame:
     """Only anomaly-flagged rows reach the classifier; others get class 0 and
     a fixed low score."""
