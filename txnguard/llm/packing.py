@@ -38,7 +38,7 @@ def store_tokens(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=2 << 20):
             ids, offsets = with_end(*byte_bpe(tokenizer).encode(batch.column("text")), end_id)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(batch.num_rows, part, np.int32)),
