@@ -73,11 +73,19 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert all(r.keep == (r.doc_id < 42) for r in untrained)
 
 
+def test_quality_drops_repeated_words(spark):
+    good = [prose(200, k) for k in range(40)]
+    repeated = [" ".join(f"{w} " * n for w in prose(200 // n, n).split()) for n in (3, 10, 40)]
+    docs = documents(spark, good + repeated + [prose(12, 50) + "\n" + " ".join([prose(9, 51)] * 20)])
+    keep = {r.doc_id: r.keep for r in text_quality.judge_quality(docs, docs.where("doc_id < 30")).collect()}
+    assert all(keep[i] for i in range(40)) and not any(keep[i] for i in range(40, 44))
+
+
 def test_quality_of_labelled_documents(spark, sf_dir):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic = 0")
     share = dict(text_quality.document_quality(spark, sf_dir).join(labels, "doc_id")
                  .groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert share[1] > 0.98 and share[0] < 0.4
+    assert share[1] > 0.98 and share[0] < 0.05
 
 
 def test_fingerprints_of_edits(spark):
