@@ -24,8 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read unlike the trusted ones of their language."""
-    verdicts = text_quality.judge_quality(docs, text_quality.trusted_documents(spark, sf_dir))
+    """Drop toxic documents and those that read unlike the trusted ones of their language."""
+    verdicts = text_quality.judge_quality(docs, text_quality.trusted_documents(spark, sf_dir),
+                                          text_quality.toxic_documents(spark, sf_dir))
     return docs.join(verdicts.where("NOT keep").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -81,11 +81,22 @@ def test_quality_drops_repeated_words(spark):
     assert all(keep[i] for i in range(40)) and not any(keep[i] for i in range(40, 44))
 
 
+def test_quality_drops_toxic_prose(spark):
+    # The insults are made up for the test and spelled like the other words.
+    insults = [("", ""), ("Stoned!", "greeding"), ("greeding", "stoned")]
+    texts = [" ".join((prose(150, k), insults[k % 3][0], prose(150, k + 500), insults[k % 3][1])) for k in range(150)]
+    docs = documents(spark, texts + [prose(300, 900) + " greens"] * 30)
+    good = docs.where("doc_id < 100 AND doc_id % 3 = 0")
+    toxic = docs.where("doc_id < 100 AND doc_id % 3 > 0 OR doc_id >= 150")
+    keep = {r.doc_id: r.keep for r in text_quality.judge_quality(docs, good, toxic).collect()}
+    assert all(keep[i] == (i % 3 == 0 or i >= 150) for i in range(180))
+
+
 def test_quality_of_labelled_documents(spark, sf_dir):
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic = 0")
-    share = dict(text_quality.document_quality(spark, sf_dir).join(labels, "doc_id")
-                 .groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert share[1] > 0.98 and share[0] < 0.05
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    share = {(r.quality, r.toxic): r.share for r in text_quality.document_quality(spark, sf_dir).join(labels, "doc_id")
+             .groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")).alias("share")).collect()}
+    assert share[1, 0] > 0.98 and share[0, 0] < 0.05 and share[0, 1] < 0.05 and share[1, 1] < 0.3
 
 
 def test_fingerprints_of_edits(spark):
