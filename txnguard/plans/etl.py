@@ -21,6 +21,7 @@ from .. import schema as S
 from ..functions import columns as C
 from ..functions.stats import column_quantiles, modes_of, quantiles, scalars
 from ..operators import features as FE
+from ..operators.history import trailing_counts, velocity
 from ..session import materialize, ship_package, work_path, write_note
 from ..sources.tables import transactions
 
@@ -102,8 +103,10 @@ def cap_outliers(df: DataFrame, low_k: float = 1.5, high_k: float = 3.0) -> Data
 
 
 def add_all_features(df: DataFrame) -> DataFrame:
-    """Core, location and time feature families on the cleaned rows (the
-    whole-table amount statistics are computed once and shared)."""
+    """All feature families on the cleaned rows: amount, location, time, age,
+    risk, percentiles, per-card history and profiles (the whole-table amount
+    statistics are computed once and shared). Rows without a card number keep
+    null in the history columns."""
     st = FE.amount_stats(df)
     df = FE.add_amount_features(df, st)
     df = FE.add_categorical_flags(df)
@@ -111,9 +114,18 @@ def add_all_features(df: DataFrame) -> DataFrame:
     df = FE.add_location_clusters(df)
     df = FE.add_time_features(df)
     df = FE.add_customer_age(df)
-    return FE.add_risk_scores(df, st["amt_q"])
+    df = materialize(FE.add_risk_scores(df, st["amt_q"]))
+    rows = df.select("record_index", "cc_num", "trans_date_trans_time", "amt")
+    histories = [velocity(rows).select("record_index", *VELOCITY_COLUMNS),
+                 FE.add_card_history(rows).select("record_index", *HISTORY_COLUMNS), trailing_counts(rows)]
+    df = FE.add_merchant_profile(FE.add_customer_profile(FE.add_amount_percentiles(df)))
+    for history in histories:
+        df = df.join(history, "record_index", "left")
+    return df
 
 
+VELOCITY_COLUMNS = ["prev_transaction_time", "time_since_last_transaction", "is_rapid_transaction", "is_very_rapid"]
+HISTORY_COLUMNS = ["transaction_time", "transaction_avg", "transaction_std", "avg_to_date", "std_to_date"]
 CLEANED_COLUMNS = ["trans_num", "record_index", "trans_date_trans_time", "cc_num", "category", "amt",
                    "gender", "state", "lat", "long", "merch_lat", "merch_long", "is_fraud"]
 
