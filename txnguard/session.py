@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC calendar maths, adaptive execution (runtime
 # join choice by measured size, skew splitting, partition coalescing).
@@ -135,6 +136,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``rows`` rows. A larger
+    one is left to a shuffled join. Pass a table that is cheap to read twice."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate by checkpointing it to the
     shared folder, so later statistics passes do not recompute its shuffles
