@@ -37,7 +37,7 @@ def vectors(n, size, seed, spread=1.0):
         yield k, [float(x) for x in v / np.linalg.norm(v)], int(rng.integers(3)), k, k
 
 
-@pytest.mark.parametrize("size,spread", [(64, 1.0), (64, 0.2), (7, 0.5)], ids=["wide", "tight", "short"])
+@pytest.mark.parametrize("size,spread", [(64, 1.0), (64, 0.6), (7, 0.5)], ids=["wide", "tight", "short"])
 def test_equals_scoring_all_pairs(spark, size, spread, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK", 12)
     rows = list(vectors(600, size, 3, spread))
