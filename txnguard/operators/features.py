@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions import columns as C
 from ..functions.stats import average_rank_percentile, column_quantiles, exact_quantiles, quantiles, scalars
+from ..session import materialize, small_side
 from ..sources.tables import distinct_transactions
 from .history import card_timeline, trailing_counts, velocity
 
@@ -384,12 +385,14 @@ def fit_label_codes(train: DataFrame, columns: Sequence[str]) -> DataFrame:
                                             for c in columns])).alias("kv")).select("kv.*")
     distinct = long.where(F.col("value").isNotNull()).distinct()
     ranks = value_ranks(distinct, "value", ["column_name"])
-    return ranks.select("column_name", "value", F.col("below").cast("int").alias("code"))
+    return materialize(ranks.select("column_name", "value", F.col("below").cast("int").alias("code")))
 
 
 def apply_label_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str],
                       suffix: str = "") -> DataFrame:
-    """Replace (or add, with ``suffix``) each column by its code; unseen or null → −1."""
+    """Replace (or add, with ``suffix``) each column by its code; unseen or null → −1.
+    ``codes`` is a stored table; it is sent to all tasks if it is small."""
+    codes = small_side(codes)
     for c in columns:
         d = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
@@ -417,11 +420,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- presets
 
 def add_features_enhanced(df: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The 13 inputs of the published model (plus record_index, is_fraud)."""
-    df = df.where(F.col("cc_num").isNotNull())
+    """The 13 inputs of the published model (plus record_index, is_fraud) for rows
+    with a card number. The codes are fitted on all training rows, with or without one."""
     cols = ["merchant", "category", "gender"]
     codes = codes if codes is not None else fit_label_codes(training_rows(df), cols)
-    df = add_card_history(df)
+    df = add_card_history(df.where(F.col("cc_num").isNotNull()))
     df = apply_label_codes(df, codes, cols)
     t = F.col("trans_date_trans_time")
     return df.withColumns({
@@ -749,19 +752,19 @@ SELECT record_index, distance_km, distance_category, is_very_close, is_local, is
 FROM f
 """
 
-_CODES_FROM_T = """
+_CODES = """
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
-FROM (SELECT DISTINCT '{0}' AS column_name, {0} AS value FROM t
+FROM (SELECT DISTINCT '{0}' AS column_name, {0} AS value FROM card_transactions
       WHERE {0} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
-      UNION SELECT DISTINCT '{1}', {1} FROM t
+      UNION SELECT DISTINCT '{1}', {1} FROM card_transactions
       WHERE {1} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
-      UNION SELECT DISTINCT '{2}', {2} FROM t
+      UNION SELECT DISTINCT '{2}', {2} FROM card_transactions
       WHERE {2} IS NOT NULL AND trans_date_trans_time < TIMESTAMPTZ '2026-01-01 00:00:00+00')
 """
 
 FEATURES_ORIGINAL_SQL = f"""
 WITH t AS (SELECT *, {_HAVERSINE_SQL} AS customer_merchant_distance FROM ({_DISTINCT_ROWS})),
-codes AS ({_CODES_FROM_T.format("gender", "category", "state")}),
+codes AS ({_CODES.format("gender", "category", "state")}),
 a AS (SELECT record_index, customer_age FROM ({CUSTOMER_AGE_SQL}))
 SELECT t.record_index, t.amt, CASE WHEN 1 + t.amt > 0 THEN ln(1 + t.amt) END AS amt_log,
        CASE WHEN 1 + t.city_pop > 0 THEN ln(1 + t.city_pop) END AS city_pop_log, t.customer_merchant_distance,
@@ -778,7 +781,7 @@ LEFT JOIN codes s ON s.column_name = 'state' AND s.value = t.state
 
 FEATURES_ENHANCED_SQL = f"""
 WITH t AS (SELECT * FROM ({_DISTINCT_ROWS}) WHERE cc_num IS NOT NULL),
-codes AS ({_CODES_FROM_T.format("merchant", "category", "gender")}),
+codes AS ({_CODES.format("merchant", "category", "gender")}),
 h AS (SELECT record_index, transaction_time, transaction_avg, transaction_std FROM ({CARD_HISTORY_SQL}))
 SELECT t.record_index, coalesce(m.code, -1) AS merchant, coalesce(c.code, -1) AS category, t.amt,
        coalesce(g.code, -1) AS gender, t.lat, t.long, h.transaction_time, h.transaction_std, h.transaction_avg,

@@ -63,7 +63,7 @@ def _auc(scored: DataFrame) -> float | None:
 def train_and_save(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
     candidates = candidates or CANDIDATES
     home = model_home(spark, data_dir)
-    base = distinct_transactions(spark, data_dir).where(F.col("cc_num").isNotNull())
+    base = distinct_transactions(spark, data_dir)
     codes = FE.fit_label_codes(FE.training_rows(base), ["merchant", "category", "gender"])
     feats = FE.add_features_enhanced(base, codes)
     train = TR.undersample_rows(FE.training_rows(feats)).na.drop(subset=S.ENHANCED_FEATURES)
