@@ -43,6 +43,32 @@ def test_random_forest_separates_frauds(spark, sf_dir, labels):
     assert _auc(p, [labels[r["record_index"]][0] == 1 for r in got]) >= 0.85
 
 
+def test_both_boosted_presets_separate_frauds(spark, sf_dir, labels):
+    got = training.train_gbt(spark, sf_dir).collect()
+    keys = {preset: [r["record_index"] for r in got if r["preset"] == preset] for preset in ("weighted", "balanced")}
+    assert sorted(keys["weighted"]) == sorted(keys["balanced"]) == sorted(set(keys["weighted"]))
+    for preset in keys:
+        rows = [r for r in got if r["preset"] == preset]
+        assert all(0 <= r["fraud_probability"] <= 1 for r in rows)
+        assert _auc([r["fraud_probability"] for r in rows], [labels[r["record_index"]][0] == 1 for r in rows]) >= 0.85
+
+
+def test_random_search_scores_every_draw_on_every_fold(spark, sf_dir):
+    got = training.random_search(spark, sf_dir).collect()
+    assert len({(r["family"], r["params"]) for r in got}) == len(got) == 12
+    assert all(len(r["fold_auc"]) == 3 and np.isclose(np.mean(r["fold_auc"]), r["cv_auc"]) for r in got)
+    assert [r["cv_auc"] for r in got if r["best"]] == [max(r["cv_auc"] for r in got)]
+    assert min(r["cv_auc"] for r in got) > 0.85
+
+
+def test_training_job_keeps_the_best_candidate(spark, sf_dir):
+    got = modeling.training_job(spark, sf_dir).collect()
+    assert {r["model_name"] for r in got} == set(training.PRESETS)
+    best = min(got, key=lambda r: (-r["val_auc"], r["model_name"]))
+    assert [r for r in got if r["chosen"]] == [best] and best["test_auc"] >= 0.85
+    assert modeling.load_model(spark, sf_dir)[2]["model_name"] == best["model_name"]
+
+
 def test_isolation_forest_scores_and_flag_share(spark, sf_dir, labels):
     got = training.isolation_forest(spark, sf_dir).collect()
     scores = np.array([r["anomaly_score"] for r in got])

@@ -9,13 +9,17 @@ aggregate over training rows and applied as column arithmetic.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import json
 import math
+import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +31,8 @@ from ..session import materialize, ship_package
 from ..functions.stats import scalars, value_ranks
 from ..sources.logs import store_path
 from ..sources.tables import distinct_transactions
+from .boosting import HistogramBoosting, Settings, staged_margins
+from .evaluation import ranking_metrics
 from .features import (SCORE_END, TRAIN_CUTOFF, add_features_enhanced, add_features_original,
                        later_rows, training_rows)
 
@@ -198,23 +204,24 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 PRESETS = {
     "random_forest": dict(kind="rf", numTrees=500, maxDepth=10, featureSubsetStrategy="sqrt",
                           minInstancesPerNode=2, weights="balanced"),
-    "gbt_weighted": dict(kind="gbt", maxIter=2000, maxDepth=6, stepSize=0.02, subsamplingRate=0.8,
-                         featureSubsetStrategy="0.4", weights="fixed_99"),
-    "gbt_balanced": dict(kind="gbt", maxIter=2000, maxDepth=6, stepSize=0.02, subsamplingRate=0.8,
-                         featureSubsetStrategy="0.4", minInstancesPerNode=5, weights="balanced"),
+    "gbt_weighted": dict(kind="gbt", rounds=2000, depth=6, rate=0.02, row_share=0.8, feature_share=0.4,
+                         weights="fixed_99"),
+    "gbt_balanced": dict(kind="gbt", rounds=2000, depth=6, rate=0.02, row_share=0.8, feature_share=0.4,
+                         min_rows=5, min_weight=0.001, l1=0.1, weights="balanced"),
 }
-# The lighter boosted preset (100 rounds, rate 0.1, feature share 0.8).
-LIGHT_GBT = dict(maxIter=100, stepSize=0.1, featureSubsetStrategy="0.8")
+
+
+def classifier(preset: dict):
+    """The unfitted classifier of a preset, over the columns features, label and weight."""
+    p = {k: v for k, v in preset.items() if k not in ("kind", "weights")}
+    if preset["kind"] == "gbt":
+        return HistogramBoosting(Settings(seed=SEED, **p))
+    return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **p)
 
 
 def estimator(preset: dict, features=S.ENHANCED_FEATURES):
-    p = dict(preset)
-    kind = p.pop("kind")
-    p.pop("weights", None)
-    cls = RandomForestClassifier if kind == "rf" else GBTClassifier
-    clf = cls(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **p)
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features",
-                                            handleInvalid="keep"), clf])
+                                            handleInvalid="keep"), classifier(preset)])
 
 
 def model_frame(df: DataFrame, features=S.ENHANCED_FEATURES, fill: float | None = 0.0) -> DataFrame:
@@ -237,11 +244,9 @@ def probability(model, df: DataFrame) -> DataFrame:
     return out.withColumn("fraud_probability", vector_to_array("probability")[1])
 
 
-def fit_preset(train: DataFrame, name: str, overrides: dict | None = None):
-    p = dict(PRESETS[name])
-    p.update(overrides or {})
-    w = with_weights(train, p.get("weights", "none"), "label")
-    return estimator(p).fit(w.cache())
+def fit_preset(train: DataFrame, name: str):
+    preset = PRESETS[name]
+    return estimator(preset).fit(with_weights(train, preset["weights"], "label"))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,70 +256,88 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability(m, later).select("record_index", "fraud_probability")
 
 
-def fit_concurrently(tasks: list, fn, parallelism: int | None = None) -> list:
-    """Run independent model fits from a pool of driver threads, so their
-    Spark jobs share the cluster instead of queueing one fit after another
-    (boosting rounds are sequential jobs, each too small to fill it)."""
-    from concurrent.futures import ThreadPoolExecutor
-    if not tasks:
-        return []
-    workers = max(1, min(len(tasks), parallelism or 16))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+def fit_concurrently(tasks: list, fn, parallelism: int = 8) -> list:
+    """Run independent model fits from driver threads, so that their Spark jobs
+    share the cluster instead of queueing one fit after another."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), parallelism))) as pool:
         return list(pool.map(fn, tasks))
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two boosted-tree presets trained (concurrently) and used to score
-    later rows."""
+    """The two boosted-tree presets, trained on undersampled history; later rows scored."""
     _, train, later = prepared_sets(spark, data_dir)
-    presets = [("weighted", "gbt_weighted"), ("balanced", "gbt_balanced")]
-    models = fit_concurrently(presets, lambda t: fit_preset(train, t[1]))
-    out = None
-    for (preset, _), m in zip(presets, models):
-        s = probability(m, later).select(F.lit(preset).alias("preset"), "record_index", "fraud_probability")
-        out = s if out is None else out.unionByName(s)
-    return out
-
-
-SEARCH_GRIDS = {
-    "random_forest": dict(numTrees=[5, 10, 50, 100, 120], maxDepth=[1, 5, 7, 10, 15, 25, 30]),
-    "gbt": dict(maxIter=[1000, 2000], maxDepth=[3, 6, 12], subsamplingRate=[0.4, 0.8]),
-}
+    later = materialize(later)
+    presets = {"weighted": "gbt_weighted", "balanced": "gbt_balanced"}
+    models = fit_concurrently(list(presets.values()), lambda name: fit_preset(train, name))
+    weighted, balanced = (
+        probability(model, later).select(F.lit(preset).alias("preset"), "record_index", "fraud_probability")
+        for preset, model in zip(presets, models))
+    return weighted.unionByName(balanced)
+
+
+# Values that the random search draws from, and what every boosted draw shares.
+FOREST_GRID = {"numTrees": [5, 10, 50, 100, 120], "maxDepth": [1, 5, 7, 10, 15, 25, 30]}
+BOOSTING_GRID = {"rounds": [1000, 2000], "depth": [3, 6, 12], "row_share": [0.4, 0.8]}
+BOOSTING_FIXED = {"rate": 0.02, "feature_share": 0.4}
 
 
-def random_search(spark: SparkSession, data_dir: str, draws: int = 6, folds: int = 3,
-                  parallelism: int | None = None) -> DataFrame:
-    """Random search over forest and boosted-tree grids with k-fold AUC.
-    Folds are assigned by the stable hash rank within each class; every
-    (draw, fold) fit is independent, so they run concurrently."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    import random
-    _, train, _ = prepared_sets(spark, data_dir)
-    train = train.withColumn("is_fraud", F.col("label").cast("int"))
-    ranked = hash_rank(train, "record_index", ["is_fraud"])
-    data = ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank", "_n")
-    data = materialize(with_weights(data, "balanced", "label")).cache()
-    rng = random.Random(SEED)
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
-    draws_list = []
-    for family, grid in SEARCH_GRIDS.items():
-        for d in range(draws):
-            draws_list.append((family, d, {k: rng.choice(v) for k, v in grid.items()}))
-    tasks = [(i, k) for i in range(len(draws_list)) for k in range(folds)]
-
-    def fit_fold(task):
-        i, k = task
-        family, _, params = draws_list[i]
-        est = estimator({"kind": "rf" if family == "random_forest" else "gbt", **params})
-        m = est.fit(data.where(F.col("fold") != k))
-        return ev.evaluate(m.transform(data.where(F.col("fold") == k)))
-
-    aucs = fit_concurrently(tasks, fit_fold, parallelism)
-    rows = []
-    for i, (family, d, params) in enumerate(draws_list):
-        per = [a for (j, _), a in zip(tasks, aucs) if j == i]
-        rows.append((family, d, str(params), float(np.mean(per))))
-    return spark.createDataFrame(rows, "family string, draw int, params string, cv_auc double")
+def _draws(grid: dict, count: int, rng: random.Random) -> list[dict]:
+    """``count`` different combinations of the grid's values."""
+    return rng.sample([dict(zip(grid, values)) for values in itertools.product(*grid.values())], count)
+
+
+def search(train: DataFrame, draws: int = 6, folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Random search over forests and boosted trees by cross-validated AUC.
+
+    ``train`` has record_index, label and the model inputs. Each class is dealt
+    evenly to the folds by a hash of record_index, and every fold is scored by
+    models that have not seen it. Boosted draws that differ only in their number
+    of rounds share a fit, which is scored on the way. Returns family, draw,
+    params (JSON), one AUC per fold (null if a fold has one class) and cv_auc,
+    their mean, and best, the draw with the highest mean over both families.
+    """
+    rng = random.Random(seed)
+    forests, boosted = _draws(FOREST_GRID, draws, rng), _draws(BOOSTING_GRID, draws, rng)
+    dealt = hash_rank(train, "record_index", ["label"]).withColumn("fold", (F.col("_rank") % folds).cast("int"))
+    vector = VectorAssembler(inputCols=S.ENHANCED_FEATURES, outputCol="features", handleInvalid="keep")
+    data = materialize(vector.transform(dealt).select("record_index", "label", "fold", "features"))
+
+    def forest(task):
+        params, fold = task
+        fitted = classifier({"kind": "rf", **params}).fit(with_weights(data.where(F.col("fold") != fold), "balanced", "label"))
+        return probability(fitted, data.where(F.col("fold") == fold)).select(
+            F.lit(json.dumps(params)).alias("params"), "fold", "label", F.col("fraud_probability").alias("score"))
+
+    def boosting(task):
+        (depth, row_share), fold = task
+        rounds = sorted({d["rounds"] for d in boosted if (d["depth"], d["row_share"]) == (depth, row_share)})
+        weight = F.when(F.col("fold") == fold, 0.0).when(F.col("label") == 1, 99.0).otherwise(1.0)
+        rows = data.select(F.col("record_index").alias("id"), vector_to_array("features").alias("x"), "label",
+                           weight.alias("weight"))
+        margins = staged_margins(rows, Settings(depth=depth, row_share=row_share, seed=seed, **BOOSTING_FIXED), rounds)
+        names = {n: json.dumps({"rounds": n, "depth": depth, "row_share": row_share}) for n in rounds}
+        params = F.create_map(*(F.lit(v) for pair in names.items() for v in pair))[F.col("rounds")]
+        return materialize(margins.join(data, F.col("id") == F.col("record_index")).select(
+            params.alias("params"), "fold", "label", F.col("margin").alias("score")))
+
+    shapes = sorted({(d["depth"], d["row_share"]) for d in boosted})
+    scored = fit_concurrently([(p, k) for p in forests for k in range(folds)], forest) \
+        + fit_concurrently([(s, k) for s in shapes for k in range(folds)], boosting)
+    aucs = ranking_metrics(functools.reduce(DataFrame.unionByName, scored).withColumn("actual_fraud", F.col("label") == 1),
+                           ["params", "fold"], "score")
+    drawn = [(family, k, json.dumps(params)) for family, some in (("random_forest", forests), ("gbt", boosted))
+             for k, params in enumerate(some, 1)]
+    means = aucs.groupBy("params").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("fold", "roc_auc"))), lambda x: x["roc_auc"]).alias("fold_auc"),
+        F.avg("roc_auc").alias("cv_auc"))
+    result = train.sparkSession.createDataFrame(drawn, "family string, draw int, params string").join(means, "params")
+    first = Window.orderBy(F.desc_nulls_last("cv_auc"), "family", "draw")  # one row per draw
+    return result.select("family", "draw", "params", "fold_auc", "cv_auc", (F.row_number().over(first) == 1).alias("best"))
+
+
+def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search over forests and boosted trees on the undersampled training rows."""
+    return search(prepared_sets(spark, data_dir)[1])
 
 
 # --------------------------------------------------------------------------- isolation forest

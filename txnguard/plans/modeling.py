@@ -29,13 +29,6 @@ from ..session import path_exists, read_note, shared_dir, write_note
 from ..sources.files import read_back, scan_csv, sink_file
 from ..sources.tables import distinct_transactions, drop_copies, transactions
 
-CANDIDATES = {
-    "random_forest": dict(TR.PRESETS["random_forest"]),
-    "gbt_weighted": {**TR.PRESETS["gbt_weighted"], **TR.LIGHT_GBT},
-    "gbt_balanced": {**TR.PRESETS["gbt_balanced"], **TR.LIGHT_GBT},
-}
-
-
 def model_home(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on ``data_dir`` is stored in the shared folder."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
@@ -43,15 +36,9 @@ def model_home(spark: SparkSession, data_dir: str) -> str:
 
 
 def pipeline(preset: dict) -> Pipeline:
-    p = dict(preset)
-    p.pop("weights", None)
-    kind = p.pop("kind")
-    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-    cls = RandomForestClassifier if kind == "rf" else GBTClassifier
     return Pipeline(stages=[
         VectorAssembler(inputCols=S.ENHANCED_FEATURES, outputCol="raw", handleInvalid="keep"),
-        MinMaxScaler(inputCol="raw", outputCol="features"),
-        cls(featuresCol="features", labelCol="label", weightCol="weight", seed=TR.SEED, **p)])
+        MinMaxScaler(inputCol="raw", outputCol="features"), TR.classifier(preset)])
 
 
 def _auc(scored: DataFrame) -> float | None:
@@ -61,7 +48,7 @@ def _auc(scored: DataFrame) -> float | None:
 
 
 def train_and_save(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
-    candidates = candidates or CANDIDATES
+    candidates = candidates or TR.PRESETS
     home = model_home(spark, data_dir)
     base = distinct_transactions(spark, data_dir)
     codes = FE.fit_label_codes(FE.training_rows(base), ["merchant", "category", "gender"])
