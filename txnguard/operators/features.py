@@ -424,8 +424,12 @@ def add_features_enhanced(df: DataFrame, codes: DataFrame | None = None) -> Data
     with a card number. The codes are fitted on all training rows, with or without one."""
     cols = ["merchant", "category", "gender"]
     codes = codes if codes is not None else fit_label_codes(training_rows(df), cols)
-    df = add_card_history(df.where(F.col("cc_num").isNotNull()))
-    df = apply_label_codes(df, codes, cols)
+    return add_coded_inputs(add_card_history(df.where(F.col("cc_num").isNotNull())), codes)
+
+
+def add_coded_inputs(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """The published model's inputs that come from the transaction alone: codes, age and calendar parts."""
+    df = apply_label_codes(df, codes, ["merchant", "category", "gender"])
     t = F.col("trans_date_trans_time")
     return df.withColumns({
         "age": (F.lit(MODEL_REFERENCE_YEAR) - F.year("dob")).cast("int"),

@@ -131,6 +131,37 @@ def card_timeline(df: DataFrame, key: str = "cc_num", ts: str = "trans_date_tran
     return out.drop(b, "_ref", "_prev_in", "_n_in", "_d_in", "_q_in", "_prev_b", "_n_p", "_m_p", "_v_p", "_m_t", "_v_t")
 
 
+def history_to_date(rows: DataFrame, history: DataFrame, key: str = "cc_num", ts: str = "trans_date_trans_time",
+                    order: str = "record_index", amount: str = "amt") -> DataFrame:
+    """Attach to every row of ``rows`` with a non-null key its card's history up to then.
+
+    That is what ``history`` and ``rows`` hold of the card until the row itself
+    (by ``ts``; at the same time ``history`` comes first, then smaller ``order``).
+    Added: ``prev_ts``, ``n_to_date``, ``avg_to_date`` and ``std_to_date``, as in
+    ``card_timeline``. Everything older than all of ``rows`` is one summary a card,
+    summed up before any shuffle, so a long history costs one scan.
+    """
+    start = rows.agg(F.min(ts)).first()[0]
+    x = F.col(amount).cast("double")
+    n = F.count(x)
+    older = history.where(F.col(ts) < F.lit(start)).groupBy(F.col(key).alias("_card")).agg(
+        F.max(ts).alias("_last"), n.alias("_n"), F.avg(x).alias("_m"),
+        F.coalesce(F.var_pop(x) * n, F.lit(0.0)).alias("_v"))
+
+    def placed(df: DataFrame, source: int) -> DataFrame:
+        return df.select(F.struct(F.lit(source).alias("source"), F.col(order).cast("long").alias("row")).alias("_order"), key, ts, x.alias("_x"))
+
+    line = card_timeline(placed(history.where(F.col(ts) >= F.lit(start)), 0).unionByName(placed(rows, 1)),
+                         key, ts, "_order", "_x").where("_order.source = 1")
+    line = line.join(older, F.col(key) == F.col("_card"), "left")
+    n_line, std = F.col("n_to_date"), F.coalesce("std_to_date", F.lit(0.0))
+    n_all, avg, v = add_group(F.coalesce("_n", F.lit(0)), F.col("_m"), F.coalesce("_v", F.lit(0.0)), n_line,
+                              F.col("avg_to_date"), std * std * F.greatest(n_line - 1, F.lit(0)))
+    return rows.join(line.select(
+        F.col("_order.row").alias("_row"), F.coalesce("prev_ts", "_last").alias("prev_ts"), n_all.alias("n_to_date"),
+        avg.alias("avg_to_date"), deviation(n_all, v).alias("std_to_date")), F.col(order) == F.col("_row")).drop("_row")
+
+
 def velocity(df: DataFrame, **kw) -> DataFrame:
     """Time since the card's previous transaction and rapid-use flags."""
     t = card_timeline(df, **kw)

@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..functions.columns import risk_level
+from ..functions.columns import hours_between, risk_level
 from ..operators import features as FE
 from ..operators import training as TR
-from ..operators.evaluation import ranking_metrics
-from ..session import path_exists, read_note, shared_dir, write_note
+from ..operators.evaluation import model_metrics, ranking_metrics, resolved_labels
+from ..operators.history import history_to_date
+from ..session import materialize, path_exists, read_note, shared_dir, write_note
 from ..sources.files import read_back, scan_csv, sink_file
-from ..sources.tables import distinct_transactions, drop_copies, transactions
+from ..sources.logs import store_path
+from ..sources.tables import distinct_transactions, drop_copies, fraud_feedback, prediction_log, transactions
+from ..streaming.ingest import parse_record
 
 def model_home(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on ``data_dir`` is stored in the shared folder."""
@@ -197,6 +200,50 @@ def score_file(spark: SparkSession, source: str, target: str, model: PipelineMod
         "record_index", "trans_num", *scored.columns[len(lines.columns):])
 
 
+def backtest(log: DataFrame, feedback: DataFrame, history: DataFrame, model: PipelineModel,
+             codes: DataFrame) -> DataFrame:
+    """Score logged live transactions with another model, as it would have scored them then.
+
+    A row's inputs come from its ``transaction_data`` and from what its card had
+    done up to its event time, in ``history`` (transactions without copies) and in
+    the log; never from the logged score. Rows without usable transaction data
+    get no score. An unreadable event time is replaced by the time of the logged
+    prediction. Returns one row per log row with both scores and decisions and the
+    confirmed outcome.
+    """
+    sent = log.select("log_id", "prediction_timestamp", parse_record("transaction_data").alias("t")).where("t IS NOT NULL") \
+        .select(F.col("log_id").alias("record_index"), "prediction_timestamp", "t.*", F.lit(0).alias("is_fraud"))
+    sent = materialize(sent.where(rejection().isNull()).withColumn(
+        "trans_date_trans_time", F.coalesce("trans_date_trans_time", "prediction_timestamp")))
+    known = history_to_date(sent, history).withColumns({
+        "transaction_time": hours_between("trans_date_trans_time", "prev_ts"),
+        "transaction_avg": F.col("avg_to_date"), "transaction_std": F.col("std_to_date")})
+    scores = TR.probability(model, TR.model_frame(FE.add_coded_inputs(known, codes))).select(
+        F.col("record_index").alias("log_id"), F.col("fraud_probability").alias("challenger_probability"))
+    return log.join(scores, "log_id", "left").join(resolved_labels(feedback), "transaction_id", "left").select(
+        "log_id", "transaction_id", "model_version", F.col("fraud_probability").cast("double").alias("logged_probability"),
+        F.col("is_fraud").alias("logged_fraud"), "challenger_probability",
+        (F.col("challenger_probability") > S.DECISION_THRESHOLD).alias("challenger_fraud"), "actual_fraud")
+
+
+def challenger_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the saved model with the deployed ones on the logged transactions.
+
+    The scores, and the AUC, precision and recall of both over the same labelled
+    rows, are stored; the scores are returned."""
+    model, codes, _ = load_model(spark, data_dir)
+    path = store_path(spark, "challenger_backtest", data_dir)
+    backtest(prediction_log(spark, data_dir), fraud_feedback(spark, data_dir), distinct_transactions(spark, data_dir),
+             model, codes).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    judged = rows.where("challenger_probability IS NOT NULL AND actual_fraud IS NOT NULL")
+    both = [judged.select(F.lit(who).alias("model_version"), F.col(f"{who}_probability").alias("fraud_probability"),
+                          F.col(f"{who}_fraud").alias("predicted_fraud"), "actual_fraud") for who in ("logged", "challenger")]
+    model_metrics(both[0].unionByName(both[1])).withColumnRenamed("model_version", "scores") \
+        .write.mode("overwrite").parquet(store_path(spark, "challenger_metrics", data_dir))
+    return rows
+
+
 def two_stage_score(spark: SparkSession, data_dir: str, low_score: float = 0.001) -> DataFrame:
     """Only anomaly-flagged rows reach the classifier; others get class 0 and
     a fixed low score."""
