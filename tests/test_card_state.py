@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from txnguard.operators.history import card_timeline
+from txnguard.streaming import jobs
 from txnguard.streaming.ingest import parse_messages
 from txnguard.streaming.jobs import MESSAGE_SCHEMA, stream_card_state
 
@@ -43,6 +44,26 @@ def test_every_accepted_row_has_its_card_state(spark, tmp_path):
         assert row.std_before == (pytest.approx(statistics.stdev(amounts)) if len(amounts) > 1 else None)
 
 
+def test_card_state_does_not_depend_on_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_BATCHES", 2)
+    # Card 1 rests for 40 days, and comes back when its state has been set aside.
+    days = [(0, "1"), (0, "2"), (39, "2"), (40, "3"), (40, "2"), (40, "3"), (40, "1"), (41, "2"), (41, "1"), (90, "3"), (90, "1")]
+    rows = [message(i, card, 3.0 * i + 1, START + timedelta(days=day)) for i, (day, card) in enumerate(days)]
+    results = []
+    for size in (1, len(rows)):
+        source = str(tmp_path / str(size))
+        for part in range(0, len(rows), size):
+            spark.createDataFrame(rows[part:part + size], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+            got = stream_card_state(spark, str(tmp_path), source=source).collect()
+        results.append(sorted((r.transaction_id, r.cc_num, r.n_before, r.hours_since_last,
+                               None if r.mean_before is None else round(r.mean_before, 9),
+                               None if r.std_before is None else round(r.std_before, 9)) for r in got))
+    assert results[0] == results[1]
+    assert {r[0]: r[2] for r in results[0]} == {f"t{i}": sum(c == card for _, c in days[:i]) for i, (_, card) in enumerate(days)}
+    aside = spark.read.parquet(jobs.stream_home(spark, str(tmp_path / "1"), "card_state_totals_idle"))
+    assert aside.where("cc_num = '1'").count() > 0
+
+
 def test_amounts_and_coordinates_must_be_numbers(spark):
     good = [12.5, "45.10", " 7 ", 3, "1e2"]
     bad = [True, "NaN", "Infinity", "12.5d", "", "0x1F", 0, -1]
