@@ -7,7 +7,7 @@ from txnguard.sources.tables import transactions
 FAMILIES = [features.amount_features, features.categorical_flags, features.geo_features, features.location_clusters,
             features.time_features, features.customer_age, features.risk_scores, features.amount_percentiles,
             features.card_velocity, features.card_trailing_counts, features.card_history,
-            features.customer_profile_join, features.merchant_profile_join]
+            features.customer_profile_join, features.merchant_profile_join, features.planar_distance, features.epoch_parts]
 
 
 def test_feature_table_has_all_families(spark, sf_dir, tmp_path):

@@ -32,8 +32,9 @@ def _parts(df: DataFrame) -> int:
 
 
 def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
-                sums: dict[str, Column] | None = None) -> DataFrame:
-    """One row per (groups, distinct non-null value).
+                sums: dict[str, Column] | None = None, weight: str | None = None) -> DataFrame:
+    """One row per (groups, distinct non-null value). With ``weight``, a row of
+    ``df`` stands for that many rows.
 
     Columns: groups, ``value``, ``cnt`` (rows with that value), ``below``
     (rows of the group with a smaller value), ``n`` (non-null rows of the
@@ -42,7 +43,7 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
     """
     sums = sums or {}
     groups = list(groups)
-    aggs = [F.count(F.lit(1)).alias("cnt")] + [F.sum(e).alias(k) for k, e in sums.items()]
+    aggs = [(F.sum(weight) if weight else F.count(F.lit(1))).alias("cnt")] + [F.sum(e).alias(k) for k, e in sums.items()]
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(*aggs)
     # The run id is a partition number, so it is fixed once by checkpointing:
     # the table is read twice below, and each read could otherwise be
@@ -74,11 +75,11 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
-                    groups: Sequence[str] = ()) -> DataFrame:
+                    groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics
     (position (n − 1)·q), per group. Columns: groups, ``q``, ``value``."""
     groups = list(groups)
-    ranks = value_ranks(df, value, groups)
+    ranks = value_ranks(df, value, groups, weight=weight)
     sizes = ranks.select(*groups, "n").distinct()
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     targets = (sizes.select(*groups, "n", F.explode(qarr).alias("q"))

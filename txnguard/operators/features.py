@@ -284,8 +284,11 @@ def card_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_card_history(df: DataFrame) -> DataFrame:
-    t = card_timeline(df)
-    return t.withColumns({
+    return with_history_inputs(card_timeline(df))
+
+
+def with_history_inputs(timeline: DataFrame) -> DataFrame:
+    return timeline.withColumns({
         "transaction_time": C.hours_between("trans_date_trans_time", "prev_ts"),
         "transaction_avg": F.col("card_avg"),
         "transaction_std": F.col("card_std"),
@@ -312,32 +315,28 @@ def _exact(c: str) -> Column:
     return F.col(c).cast("decimal(30,10)")
 
 
-def _median_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace nulls in ``cols`` by each column's exact median over the rows."""
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"),
-                                                  F.col(c).cast("double").alias("v"))
-                                         for c in cols])).alias("kv")).select("kv.*")
-    meds = {r["k"]: r["value"] for r in exact_quantiles(long, "v", [0.5], ["k"]).collect()}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(meds.get(c)).cast("double"))
-                           for c in cols})
+def _join_profile(df: DataFrame, key: str, **columns: Column) -> DataFrame:
+    """Aggregate ``columns`` per non-null ``key`` and join them to every row. Nulls
+    become the column's exact median over all rows, found in the profile table by
+    the number of rows behind each of its entries."""
+    prof = materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.count("*").alias("_rows"), *(c.alias(name) for name, c in columns.items())))
+    long = prof.select("_rows", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("k"), F.col(name).alias("v")) for name in columns))).alias("kv")).select("_rows", "kv.*")
+    medians = {r["k"]: r["value"] for r in exact_quantiles(long, "v", [0.5], ["k"], "_rows").collect()}
+    joined = df.join(small_side(prof.drop("_rows")), F.col(key) == F.col("_key"), "left").drop("_key")
+    return joined.withColumns({c: F.coalesce(c, F.lit(medians.get(c)).cast("double")) for c in columns})
 
 
 def add_customer_profile(df: DataFrame) -> DataFrame:
-    """Per-card statistics joined to each row (the card's own and later rows
-    included). The profile is one row per card: adaptive execution broadcasts
-    it when its measured size is small and otherwise splits the hot card's
-    partition in a sort-merge join."""
+    """Per-card statistics on each row (the card's own and later rows included)."""
     if "distance_km" not in df.columns:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
-    prof = df.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
-        _r4(F.count("amt")).alias("amt_count"), _r4(F.avg(_exact("amt"))).alias("amt_mean"),
-        _r4(F.stddev_samp("amt")).alias("amt_std"), _r4(F.min("amt")).alias("amt_min"),
-        _r4(F.max("amt")).alias("amt_max"), _r4(F.sum(_exact("amt"))).alias("amt_sum"),
-        _r4(F.avg("distance_km")).alias("distance_mean"),
-        _r4(F.stddev_samp("distance_km")).alias("distance_std"),
-        _r4(F.sum("is_fraud")).alias("is_fraud_sum"), _r4(F.avg(_exact("is_fraud"))).alias("is_fraud_mean"))
-    out = df.join(prof, "cc_num", "left")
-    return _median_fill(out, CUSTOMER_PROFILE_COLUMNS)
+    return _join_profile(
+        df, "cc_num", amt_count=_r4(F.count("amt")), amt_mean=_r4(F.avg(_exact("amt"))), amt_std=_r4(F.stddev_samp("amt")),
+        amt_min=_r4(F.min("amt")), amt_max=_r4(F.max("amt")), amt_sum=_r4(F.sum(_exact("amt"))),
+        distance_mean=_r4(F.avg("distance_km")), distance_std=_r4(F.stddev_samp("distance_km")),
+        is_fraud_sum=_r4(F.sum("is_fraud")), is_fraud_mean=_r4(F.avg(_exact("is_fraud"))))
 
 
 CUSTOMER_PROFILE_COLUMNS = ["amt_count", "amt_mean", "amt_std", "amt_min", "amt_max", "amt_sum",
@@ -350,15 +349,11 @@ MERCHANT_PROFILE_COLUMNS = ["amt_count_merchant_hist", "amt_mean_merchant_hist",
 def add_merchant_profile(df: DataFrame) -> DataFrame:
     if "distance_km" not in df.columns:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
-    sfx = "_merchant_hist"
-    prof = df.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(
-        _r4(F.count("amt")).alias("amt_count" + sfx), _r4(F.avg(_exact("amt"))).alias("amt_mean" + sfx),
-        _r4(F.stddev_samp("amt")).alias("amt_std" + sfx),
-        _r4(F.sum("is_fraud")).alias("is_fraud_sum" + sfx),
-        _r4(F.avg(_exact("is_fraud"))).alias("is_fraud_mean" + sfx),
-        _r4(F.avg("distance_km")).alias("distance_mean" + sfx))
-    out = df.join(prof, "merchant", "left")
-    return _median_fill(out, MERCHANT_PROFILE_COLUMNS)
+    return _join_profile(
+        df, "merchant", amt_count_merchant_hist=_r4(F.count("amt")), amt_mean_merchant_hist=_r4(F.avg(_exact("amt"))),
+        amt_std_merchant_hist=_r4(F.stddev_samp("amt")), is_fraud_sum_merchant_hist=_r4(F.sum("is_fraud")),
+        is_fraud_mean_merchant_hist=_r4(F.avg(_exact("is_fraud"))),
+        distance_mean_merchant_hist=_r4(F.avg("distance_km")))
 
 
 def customer_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:

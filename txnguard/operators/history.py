@@ -164,9 +164,12 @@ def history_to_date(rows: DataFrame, history: DataFrame, key: str = "cc_num", ts
 
 def velocity(df: DataFrame, **kw) -> DataFrame:
     """Time since the card's previous transaction and rapid-use flags."""
-    t = card_timeline(df, **kw)
+    return with_velocity(card_timeline(df, **kw))
+
+
+def with_velocity(timeline: DataFrame) -> DataFrame:
     gap = hours_between("trans_date_trans_time", "prev_ts")
-    return (t.withColumn("prev_transaction_time", F.col("prev_ts"))
+    return (timeline.withColumn("prev_transaction_time", F.col("prev_ts"))
             .withColumn("time_since_last_transaction", F.coalesce(gap, F.lit(24.0)))
             .withColumn("is_rapid_transaction",
                         F.when(F.col("time_since_last_transaction") < 1, 1).otherwise(0))

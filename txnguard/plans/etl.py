@@ -21,7 +21,7 @@ from .. import schema as S
 from ..functions import columns as C
 from ..functions.stats import column_quantiles, modes_of, quantiles, scalars
 from ..operators import features as FE
-from ..operators.history import trailing_counts, velocity
+from ..operators.history import card_timeline, trailing_counts, with_velocity
 from ..session import materialize, ship_package, work_path, write_note
 from ..sources.tables import transactions
 
@@ -114,18 +114,17 @@ def add_all_features(df: DataFrame) -> DataFrame:
     df = FE.add_location_clusters(df)
     df = FE.add_time_features(df)
     df = FE.add_customer_age(df)
+    df = df.withColumns({"planar_distance_km": C.planar_km("lat", "long", "merch_lat", "merch_long"),
+                         "event_ts": F.timestamp_seconds("unix_time")})
     df = materialize(FE.add_risk_scores(df, st["amt_q"]))
     rows = df.select("record_index", "cc_num", "trans_date_trans_time", "amt")
-    histories = [velocity(rows).select("record_index", *VELOCITY_COLUMNS),
-                 FE.add_card_history(rows).select("record_index", *HISTORY_COLUMNS), trailing_counts(rows)]
+    history = FE.with_history_inputs(with_velocity(card_timeline(rows))).select("record_index", *CARD_COLUMNS)
     df = FE.add_merchant_profile(FE.add_customer_profile(FE.add_amount_percentiles(df)))
-    for history in histories:
-        df = df.join(history, "record_index", "left")
-    return df
+    return df.join(history, "record_index", "left").join(trailing_counts(rows), "record_index", "left")
 
 
-VELOCITY_COLUMNS = ["prev_transaction_time", "time_since_last_transaction", "is_rapid_transaction", "is_very_rapid"]
-HISTORY_COLUMNS = ["transaction_time", "transaction_avg", "transaction_std", "avg_to_date", "std_to_date"]
+CARD_COLUMNS = ["prev_transaction_time", "time_since_last_transaction", "is_rapid_transaction", "is_very_rapid",
+                "transaction_time", "transaction_avg", "transaction_std", "avg_to_date", "std_to_date"]
 CLEANED_COLUMNS = ["trans_num", "record_index", "trans_date_trans_time", "cc_num", "category", "amt",
                    "gender", "state", "lat", "long", "merch_lat", "merch_long", "is_fraud"]
 
