@@ -122,3 +122,25 @@ def test_scored_file_keeps_every_line(spark, sf_dir):
     later = {r[0]: r[1] for r in table.where("trans_date_trans_time >= '2026-01-01'").select("record_index", "is_fraud").collect()}
     judged = [r for r in got if r["record_index"] in later and r["prediction_error"] is None]
     assert _auc([r["predicted_fraud_probability"] for r in judged], [later[r["record_index"]] == 1 for r in judged]) >= 0.85
+
+
+def test_stored_models_are_checked_and_go_stale_with_their_data(spark, sf_dir, tmp_path):
+    forest = {"random_forest": {**training.PRESETS["random_forest"], "numTrees": 20}}
+    table = spark.read.parquet(os.path.join(sf_dir, "card_transactions.parquet"))
+    table.write.parquet(str(tmp_path / "card_transactions.parquet"))
+    data_dir = str(tmp_path)
+    modeling.train_and_save(spark, data_dir, forest)
+    rows = modeling.sink_model(spark, data_dir).collect()
+    assert {r["artifact"] for r in rows} == set(modeling.ARTIFACTS)
+    assert all(r["intact"] and r["changed_scores"] == 0 for r in rows)
+
+    first = modeling.stored_version(spark, data_dir)
+    spark.createDataFrame([("merchant", "new", 0)], "column_name string, value string, code int") \
+        .write.mode("append").parquet(os.path.join(first, "codes"))
+    with pytest.raises(RuntimeError, match="altered: codes"):
+        modeling.load_model(spark, data_dir)
+
+    before = modeling.data_fingerprint(spark, data_dir)
+    table.where("record_index = 5").withColumn("record_index", F.lit(10**9).cast("long")) \
+        .write.mode("append").parquet(str(tmp_path / "card_transactions.parquet"))
+    assert modeling.data_fingerprint(spark, data_dir) != before

@@ -1,7 +1,9 @@
 """Stored tables: rerunning a sink changes nothing."""
 
 import os
+import shutil
 
+from txnguard.session import current_table, publish_table, read_note
 from txnguard.sources import logs
 
 
@@ -30,3 +32,17 @@ def test_masked_log_never_shows_full_card_numbers(spark, odd_dir):
     for row in out.select(*[F.col(c).cast("string") for c in out.columns]).collect():
         text = " ".join(v for v in row if v)
         assert not any(c in text for c in cards)
+
+
+def test_a_crash_while_publishing_leaves_the_version_before(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert current_table(spark, path) is None
+    for version in range(1, 4):
+        publish_table(spark.range(version), path)
+        assert current_table(spark, path).count() == version
+    # The third version's pointer is lost halfway.
+    newest = max("ab", key=lambda slot: read_note(spark, os.path.join(path, f"current-{slot}")))
+    shutil.move(os.path.join(path, f"current-{newest}"), str(tmp_path / "lost"))
+    assert current_table(spark, path).count() == 2
+    publish_table(spark.range(9), path)
+    assert current_table(spark, path).count() == 9

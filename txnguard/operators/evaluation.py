@@ -48,7 +48,7 @@ def prediction_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction with its confirmed outcome; feedback naming
     transactions absent from the log is written to the orphan-feedback store."""
     log, fb = prediction_log(spark, data_dir), fraud_feedback(spark, data_dir)
-    orphan_feedback(log, fb).write.mode("overwrite").parquet(store_path(spark, "orphan_feedback"))
+    orphan_feedback(log, fb).write.mode("overwrite").parquet(store_path(spark, "orphan_feedback", data_dir))
     return label_pairs(log, fb)
 
 

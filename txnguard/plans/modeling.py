@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
@@ -26,7 +27,8 @@ from ..operators import features as FE
 from ..operators import training as TR
 from ..operators.evaluation import model_metrics, ranking_metrics, resolved_labels
 from ..operators.history import history_to_date
-from ..session import materialize, path_exists, read_note, shared_dir, write_note
+from ..session import (current_version, materialize, path_exists, publish_version, read_note, shared_dir,
+                       write_note)
 from ..sources.files import read_back, scan_csv, sink_file
 from ..sources.logs import store_path
 from ..sources.tables import distinct_transactions, drop_copies, fraud_feedback, prediction_log, transactions
@@ -50,75 +52,121 @@ def _auc(scored: DataFrame) -> float | None:
     return m["roc_auc"] if m else None
 
 
+#: What a model learns from; a change in any of these columns makes a stored model stale.
+LEARNED_COLUMNS = ["record_index", "trans_date_trans_time", "cc_num", "merchant", "category", "amt", "gender", "lat",
+                   "long", "dob", "is_fraud"]
+ARTIFACTS = ["model", "codes", "feature_importance", "validation_scores", "metadata"]
+
+
+def _fingerprint(rows: DataFrame, *columns: str) -> str:
+    """Number of rows and the sum of their hashes: the same in any order."""
+    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{total}"
+
+
+def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    return _fingerprint(transactions(spark, data_dir), *LEARNED_COLUMNS)
+
+
+def _file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of all files below ``path`` with their names."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _fingerprint(files.select(F.substring_index("path", "/", -1).alias("name"), "content"), "name", "content")
+
+
 def train_and_save(spark: SparkSession, data_dir: str, candidates=None) -> DataFrame:
     candidates = candidates or TR.PRESETS
-    home = model_home(spark, data_dir)
     base = distinct_transactions(spark, data_dir)
     codes = FE.fit_label_codes(FE.training_rows(base), ["merchant", "category", "gender"])
-    feats = FE.add_features_enhanced(base, codes)
+    feats = materialize(FE.add_features_enhanced(base, codes).select(
+        "record_index", "trans_date_trans_time", *S.ENHANCED_FEATURES, "is_fraud"))
     train = TR.undersample_rows(FE.training_rows(feats)).na.drop(subset=S.ENHANCED_FEATURES)
-    train = TR.model_frame(train, fill=None)
+    train = materialize(TR.model_frame(train, fill=None))
     later = TR.validation_test_split(FE.later_rows(feats))
-    later_m = TR.model_frame(later).join(later.select("record_index", "split"), "record_index")
-    rows, models = [], {}
-    for name, preset in candidates.items():
-        w = TR.with_weights(train, preset.get("weights", "none"), "label").cache()
-        m = pipeline(preset).fit(w)
-        sc = TR.probability(m, later_m)
-        rows.append((name, _auc(sc.where(F.col("split") == "validation")),
-                     _auc(sc.where(F.col("split") == "test"))))
-        models[name] = m
+    later = materialize(TR.model_frame(later).join(later.select("record_index", "split"), "record_index"))
+    models = dict(zip(candidates, TR.fit_concurrently(
+        list(candidates.values()), lambda p: pipeline(p).fit(TR.with_weights(train, p.get("weights", "none"), "label")))))
+    rows = []
+    for name, model in models.items():
+        scored = materialize(TR.probability(model, later).select("split", "label", "fraud_probability"))
+        rows.append((name, *(_auc(scored.where(F.col("split") == half)) for half in ("validation", "test"))))
     best = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))[0][0]
     result = spark.createDataFrame([(n, v, t, n == best) for n, v, t in rows],
                                    "model_name string, val_auc double, test_auc double, chosen boolean")
-    save_model(spark, home, models[best], best, codes, rows, train)
-    check_reload(models[best], PipelineModel.load(os.path.join(home, "model")),
-                 later_m.where(F.col("split") == "validation"))
+    validation = later.where(F.col("split") == "validation")
+    version = save_model(spark, data_dir, models[best], best, codes, rows, train.count(), validation)
+    if changed_scores(PipelineModel.load(os.path.join(version, "model")), validation, version):
+        raise RuntimeError("the stored model scores differently from the fitted one")
+    publish_version(spark, model_home(spark, data_dir), version)
     return result
 
 
-def check_reload(fitted, loaded, rows: DataFrame) -> None:
-    """Raise unless the stored model gives every row the fitted model's score."""
-    again = TR.probability(loaded, rows).select("record_index", F.col("fraud_probability").alias("_again"))
-    off = TR.probability(fitted, rows).select("record_index", "fraud_probability").join(again, "record_index") \
-        .where(F.abs(F.col("fraud_probability") - F.col("_again")) > 1e-12)
-    if not off.isEmpty():
-        raise RuntimeError("the stored model scores differently from the fitted one")
+def changed_scores(model: PipelineModel, rows: DataFrame, version: str) -> int:
+    """How many validation rows ``model`` scores differently from the model when it was saved."""
+    saved = rows.sparkSession.read.parquet(os.path.join(version, "validation_scores")) \
+        .withColumnRenamed("fraud_probability", "_saved")
+    return TR.probability(model, rows).select("record_index", "fraud_probability").join(saved, "record_index", "right") \
+        .where("NOT coalesce(abs(fraud_probability - _saved) <= 1e-12, false)").count()
+
 
+def save_model(spark: SparkSession, data_dir: str, model: PipelineModel, name: str, codes: DataFrame, aucs: list,
+               train_rows: int, validation: DataFrame) -> str:
+    """Store a model with all that scoring needs in a new folder, and return that.
 
-def save_model(spark, home, model, name, codes, rows, train):
-    version = f"{name}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}"
-    model.write().overwrite().save(os.path.join(home, "model"))
-    codes.write.mode("overwrite").parquet(os.path.join(home, "codes"))
-    clf = model.stages[-1]
-    imp = clf.featureImportances.toArray().tolist()
-    spark.createDataFrame(list(zip(S.ENHANCED_FEATURES, map(float, imp))),
-                          "feature string, importance double").write.mode("overwrite").parquet(
-        os.path.join(home, "feature_importance"))
-    val = {r[0]: (r[1], r[2]) for r in rows}
-    meta = {"model_version": version, "model_name": name, "feature_order": S.ENHANCED_FEATURES,
-            "train_rows": train.count(), "val_auc": val[name][0], "test_auc": val[name][1],
-            "candidates": [{"model_name": r[0], "val_auc": r[1], "test_auc": r[2]} for r in rows]}
-    write_note(spark, os.path.join(home, "metadata"), json.dumps(meta))
-    spark.createDataFrame([(version, name, dt.datetime.now(dt.timezone.utc), val[name][0], val[name][1],
-                            meta["train_rows"])],
+    Beside the model lie its code dictionary, feature importances, scores of the
+    ``validation`` rows, metadata and the fingerprints of all of these."""
+    home = model_home(spark, data_dir)
+    now = dt.datetime.now(dt.timezone.utc)
+    path, version = os.path.join(home, f"v-{uuid.uuid4().hex}"), f"{name}-{now.strftime('%Y%m%d%H%M%S')}"
+    model.save(os.path.join(path, "model"))
+    codes.write.parquet(os.path.join(path, "codes"))
+    importances = map(float, model.stages[-1].featureImportances.toArray())
+    spark.createDataFrame(list(zip(S.ENHANCED_FEATURES, importances)), "feature string, importance double") \
+        .write.parquet(os.path.join(path, "feature_importance"))
+    TR.probability(model, validation).select("record_index", "fraud_probability") \
+        .write.parquet(os.path.join(path, "validation_scores"))
+    val_auc, test_auc = next(r[1:] for r in aucs if r[0] == name)
+    meta = {"model_version": version, "model_name": name, "feature_order": S.ENHANCED_FEATURES, "train_rows": train_rows,
+            "val_auc": val_auc, "test_auc": test_auc, "data": data_fingerprint(spark, data_dir),
+            "candidates": [{"model_name": r[0], "val_auc": r[1], "test_auc": r[2]} for r in aucs]}
+    write_note(spark, os.path.join(path, "metadata"), json.dumps(meta))
+    write_note(spark, os.path.join(path, "fingerprints"), json.dumps(
+        {a: _file_fingerprint(spark, os.path.join(path, a)) for a in ARTIFACTS}))
+    spark.createDataFrame([(version, name, now, val_auc, test_auc, train_rows)],
                           "model_version string, model_name string, training_date timestamp, "
                           "val_auc double, test_auc double, train_rows bigint").write.mode("append").parquet(
         os.path.join(os.path.dirname(home), "model_metrics"))
+    return path
+
+
+def intact_artifacts(spark: SparkSession, version: str) -> dict[str, bool]:
+    """Whether each stored part of a model is as it was when it was saved."""
+    saved = json.loads(read_note(spark, os.path.join(version, "fingerprints")) or "{}")
+    return {a: path_exists(spark, os.path.join(version, a))
+            and _file_fingerprint(spark, os.path.join(version, a)) == saved.get(a) for a in ARTIFACTS}
 
 
-def load_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True):
-    """(PipelineModel, code dictionary, metadata) of the saved model."""
+def stored_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model trained on exactly the present transactions of
+    ``data_dir``, which is trained now if there is none."""
     home = model_home(spark, data_dir)
-    note = read_note(spark, os.path.join(home, "metadata"))
-    if note is None:
-        if not train_if_missing:
-            raise FileNotFoundError(home)
+    version = current_version(spark, home)
+    meta = json.loads(version and read_note(spark, os.path.join(version, "metadata")) or "{}")
+    if meta.get("data") != data_fingerprint(spark, data_dir):
         train_and_save(spark, data_dir)
-        note = read_note(spark, os.path.join(home, "metadata"))
-    meta = json.loads(note)
-    return (PipelineModel.load(os.path.join(home, "model")),
-            spark.read.parquet(os.path.join(home, "codes")), meta)
+        version = current_version(spark, home)
+    return version
+
+
+def load_model(spark: SparkSession, data_dir: str):
+    """(PipelineModel, code dictionary, metadata) of the stored model. Raises if
+    any of its files was altered since it was saved."""
+    version = stored_version(spark, data_dir)
+    altered = [a for a, intact in intact_artifacts(spark, version).items() if not intact]
+    if altered:
+        raise RuntimeError(f"stored model {version} was altered: {', '.join(altered)}")
+    return (PipelineModel.load(os.path.join(version, "model")), spark.read.parquet(os.path.join(version, "codes")),
+            json.loads(read_note(spark, os.path.join(version, "metadata"))))
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +311,7 @@ def two_stage_score(spark: SparkSession, data_dir: str, low_score: float = 0.001
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked importances of the chosen model with concentration warning."""
-    load_model(spark, data_dir)
-    imp = spark.read.parquet(os.path.join(model_home(spark, data_dir), "feature_importance")).collect()
+    imp = spark.read.parquet(os.path.join(stored_version(spark, data_dir), "feature_importance")).collect()
     total = sum(r["importance"] for r in imp) or 1.0
     ranked = sorted(imp, key=lambda r: (-r["importance"], r["feature"]))
     shares = [r["importance"] / total for r in ranked]
@@ -276,12 +323,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved model artifacts and a reload check: the reloaded pipeline scores
-    sample rows exactly as the saved one."""
+    """The stored model's parts, and whether it still scores as when it was saved.
+
+    One row per part: artifact, path, intact (its files are unchanged), the model's
+    version and feature order, and changed_scores: how many validation rows the
+    reloaded model scores differently now, from the given transactions on."""
+    version = stored_version(spark, data_dir)
     model, codes, meta = load_model(spark, data_dir)
-    home = model_home(spark, data_dir)
-    rows = [(k, os.path.join(home, k), path_exists(spark, os.path.join(home, k)))
-            for k in ("model", "codes", "feature_importance", "metadata")]
-    return spark.createDataFrame(rows, "artifact string, path string, present boolean").withColumns({
-        "model_version": F.lit(meta["model_version"]),
-        "feature_order": F.lit(",".join(meta["feature_order"]))})
+    changed = changed_scores(model, scoring_features(spark, data_dir, codes), version)
+    rows = [(a, os.path.join(version, a), intact) for a, intact in intact_artifacts(spark, version).items()]
+    return spark.createDataFrame(rows, "artifact string, path string, intact boolean").withColumns({
+        "model_version": F.lit(meta["model_version"]), "feature_order": F.lit(",".join(meta["feature_order"])),
+        "changed_scores": F.lit(changed).cast("long")})

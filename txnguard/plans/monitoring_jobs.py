@@ -23,7 +23,7 @@ def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = m.collect()
     hist = spark.createDataFrame(rows, m.schema).join(rate, "model_version", "left").withColumn(
         "evaluated_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-    hist.write.mode("append").parquet(store_path(spark, "evaluation_history"))
+    hist.write.mode("append").parquet(store_path(spark, "evaluation_history", data_dir))
     return spark.createDataFrame(rows, m.schema)
 
 
@@ -57,7 +57,7 @@ def monitoring_alerts_job(spark: SparkSession, data_dir: str, keep_days: int = 7
     from which alerts older than ``keep_days`` are dropped."""
     alerts = daily_alerts(prediction_log(spark, data_dir), pairs_of(spark, data_dir))
     rows = alerts.collect()
-    path = store_path(spark, "alert_log")
+    path = store_path(spark, "alert_log", data_dir)
     new = spark.createDataFrame(rows, alerts.schema)
     old = current_table(spark, path)
     merged = new if old is None else old.join(new.select("alert_date", "alert_type"),

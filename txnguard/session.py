@@ -115,9 +115,29 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     return row[0] if row else None
 
 
+def _pointers(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """The readable version pointers at ``path``: slot -> (number, version)."""
+    notes = {slot: read_note(spark, os.path.join(path, f"current-{slot}")) for slot in "ab"}
+    return {slot: (int(note.split(" ", 1)[0]), note.split(" ", 1)[1]) for slot, note in notes.items() if note}
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version published at ``path``, if any."""
+    return max(_pointers(spark, path).values(), default=(0, None))[1]
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Point readers of ``path`` at the finished folder ``version``. The pointer to
+    the version before stays as it is, so a crash here leaves that one current."""
+    pointers = _pointers(spark, path)
+    newest = max(pointers, key=pointers.get, default="b")
+    number = pointers[newest][0] + 1 if pointers else 1
+    write_note(spark, os.path.join(path, f"current-{'b' if newest == 'a' else 'a'}"), f"{number} {version}")
+
+
 def current_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The published version of the versioned table at ``path``, if any."""
-    version = read_note(spark, os.path.join(path, "current"))
+    version = current_version(spark, path)
     return spark.read.parquet(version) if version else None
 
 
@@ -127,7 +147,7 @@ def publish_table(df: DataFrame, path: str) -> str:
     that rewrites the table from it) never sees a half-written file."""
     version = os.path.join(path, f"v-{uuid.uuid4().hex}")
     df.write.parquet(version)
-    write_note(df.sparkSession, os.path.join(path, "current"), version)
+    publish_version(df.sparkSession, path, version)
     return version
 
 

@@ -82,7 +82,7 @@ def sink_masked_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked copy of the prediction log, appended to the masked-log table."""
     from .tables import prediction_log
     out = masked(prediction_log(spark, data_dir))
-    path = store_path(spark, "masked_log")
+    path = store_path(spark, "masked_log", data_dir)
     done = spark.read.parquet(path).select("transaction_id") if _exists(spark, path) else None
     new = out if done is None else out.join(done, "transaction_id", "left_anti")
     new.write.mode("append").parquet(path)
@@ -146,7 +146,7 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     the kept rows are written as a new version of the stored log."""
     from .tables import prediction_log
     kept, deleted = purge(prediction_log(spark, data_dir))
-    path = store_path(spark, "prediction_log_retained")
+    path = store_path(spark, "prediction_log_retained", data_dir)
     kept.write.mode("overwrite").parquet(path)
     spark.conf.set("txnguard.retention.deleted", str(deleted))
     return spark.read.parquet(path)
@@ -160,7 +160,7 @@ def metrics_snapshot_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = snap.collect()
     if rows:
         spark.createDataFrame(rows, snap.schema).write.mode("overwrite").parquet(
-            store_path(spark, "dashboard_snapshot"))
+            store_path(spark, "dashboard_snapshot", data_dir))
     return spark.createDataFrame(rows, snap.schema)
 
 
