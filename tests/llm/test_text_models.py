@@ -177,3 +177,21 @@ def test_pipeline_packs_what_is_kept(spark, sf_dir):
     rows = corpus_pipeline.run(spark, sf_dir).collect()
     kept = {p.doc_id for r in rows for p in r.pieces}
     assert 600 < len(kept) < 1000 and sum(r.n_tokens < 1024 for r in rows) <= 1
+
+
+def test_stages_judge_rows_without_ids_and_keep_any_column(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 300")
+    # Made up for the test: the same rows once more without ids, repeated rows, and columns named as inside the stages.
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    names = ["_letters", "lang_pred", "document", "component_id", "_id"]
+    more = docs.unionByName(nameless).unionByName(docs.where("doc_id < 50")).withColumns({c: F.lit(7) for c in names})
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("language", "quality", "decontamination"):
+        rows = stages[name](spark, more, sf_dir)
+        assert rows.columns == more.columns and rows.where(" OR ".join(f"{c} != 7" for c in names)).count() == 0
+        texts = [sorted(r.text for r in rows.where(f"doc_id IS {which} NULL").dropDuplicates(["doc_id", "text"]).collect())
+                 for which in ("NOT", "")]
+        assert sorted(set(texts[0])) == sorted(set(texts[1])) and 0 < len(texts[0]) <= 300
+    kept = stages["near duplicates"](spark, more, sf_dir).collect()
+    alone = stages["near duplicates"](spark, docs, sf_dir).collect()
+    assert sorted(r.text or "" for r in kept if (r.text or "").strip()) == sorted(r.text or "" for r in alone if (r.text or "").strip())
