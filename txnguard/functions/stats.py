@@ -135,13 +135,6 @@ def average_rank_percentile(df: DataFrame, value: str, groups: Sequence[str] = (
     return df.join(ranks, [*groups, value], "left")
 
 
-def mode_of(df: DataFrame, column: str):
-    """Most frequent non-null value, the smallest on ties; None if all null."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    row = counts.agg(F.min_by(column, F.struct(-F.col("count"), F.col(column))).alias("m")).first()
-    return row["m"] if row else None
-
-
 def modes_of(df: DataFrame, columns: Sequence[str]) -> dict:
     """Most frequent non-null value of each column (smallest on ties; None if
     all null), all columns in one aggregation over stacked (column, value) pairs."""

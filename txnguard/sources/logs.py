@@ -55,13 +55,6 @@ def log_rows(txn: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.col("transaction_data"))
 
 
-def append_new_predictions(batch: DataFrame, logged_ids: DataFrame, path: str) -> DataFrame:
-    """Append rows whose transaction_id is not yet logged (one row per id)."""
-    fresh = batch.dropDuplicates(["transaction_id"]).join(logged_ids, "transaction_id", "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return fresh
-
-
 def masked(log: DataFrame) -> DataFrame:
     """Masked copy of the log: last four card digits and a joined name only."""
     rec = F.from_json("transaction_data", RECORD_SCHEMA)
@@ -104,14 +97,6 @@ def daily_from_log(log: DataFrame) -> DataFrame:
                     F.round("ms", 0).cast("int").alias("avg_processing_time_ms"))
 
 
-def upsert_daily(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """Recomputed rows for dates in the log; other stored dates keep their
-    latest stored row."""
-    fresh = daily_from_log(log)
-    return fresh.unionByName(latest_daily(stored).join(fresh.select("stat_date"), "stat_date", "left_anti")
-                             .select(*fresh.columns))
-
-
 def latest_daily(stored: DataFrame) -> DataFrame:
     """One stored row per date: the one with the latest last_updated."""
     w = Window.partitionBy("stat_date").orderBy(F.desc("last_updated"))
