@@ -2,7 +2,8 @@
 
 import re
 
-from txnguard.llm.url_filter import SITE_RULES, WORD_RULES, judge_urls, judged_pages
+from txnguard.llm.url_filter import (
+    SITE_RULES, WORD_RULES, UrlRule, judge_urls, judged_pages, site_rule, word_rule)
 
 
 def plain_verdict(url):
@@ -43,3 +44,13 @@ def test_odd_urls(spark):
     verdicts = {r.page_id: r.verdict for r in rows}
     assert [verdicts[i] for i in (14, 15, 17, 18)] == ["block", "allow", "block", "block"]
     assert judge_urls(pages.where("false"), SITE_RULES).count() == 0
+
+
+def test_rules_with_capitals_and_without_tokens(spark):
+    urls = ["http://example.org/Wiki/a", "http://example.org/wiki/iki", "http://a.net/x?y", "http://é/ü",
+            "http://a.net/Sign-Up/", "http://a.net/sign/up", "http://a.net/%%%"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [site_rule("example.org/Wiki/", "block"), site_rule("é/", "block"), word_rule("Sign-up"),
+             UrlRule("%%%$", (), "block")]
+    blocked = judge_urls(pages, rules).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in blocked) == [0, 3, 4, 6]

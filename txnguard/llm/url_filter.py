@@ -19,7 +19,9 @@ from txnguard.sources.tables import load_table
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``pattern`` is searched in host + path. ``name`` is the host and path
+    """``pattern`` is searched in host + path. ``tokens`` are lower-cased runs of
+    ASCII letters and digits that every fitting URL holds between other characters;
+    a rule without any is tried on all URLs. ``name`` is the host and path
     prefix of a site rule, else null; among those that fit the longest decides."""
 
     pattern: str
@@ -28,15 +30,20 @@ class UrlRule:
     name: str | None = None
 
 
+def _tokens(text: str) -> tuple[str, ...]:
+    return tuple(token.lower() for token in re.findall("[a-zA-Z0-9]+", text))
+
+
 def site_rule(name: str, verdict: str) -> UrlRule:
     """A rule like ``example.org/en/`` for the host, its subdomains and the paths
     that begin so. The last path part may go on in a URL, so it is no token."""
-    return UrlRule(rf"^([^/]*\.)?{re.escape(name)}", tuple(re.findall(r"[a-z0-9]+(?=[^a-zA-Z0-9])", name)), verdict, name)
+    whole = re.sub("[a-zA-Z0-9]+$", "", name)
+    return UrlRule(rf"^([^/]*\.)?{re.escape(name)}", _tokens(whole), verdict, name)
 
 
 def word_rule(word: str) -> UrlRule:
     """Block URLs that hold ``word`` between separators."""
-    return UrlRule(rf"(?i)(^|[^a-z0-9]){re.escape(word)}($|[^a-z0-9])", (word,), "block")
+    return UrlRule(rf"(?i)(^|[^a-z0-9]){re.escape(word)}($|[^a-z0-9])", _tokens(word), "block")
 
 
 SITE_RULES = [site_rule("org/", "allow"), site_rule("example.org/es/", "block"),
@@ -68,11 +75,13 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("site", F.concat("host", "path"))
     listed = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("rule_id"), F.lit(r.pattern).alias("pattern"), F.lit(r.verdict).alias("rule_verdict"),
-                 F.lit(r.name).cast("string").alias("name"), F.array(*map(F.lit, r.tokens)).alias("tokens"))
+                 F.lit(r.name).cast("string").alias("name"), F.array(*map(F.lit, r.tokens or ("",))).alias("tokens"))
         for i, r in enumerate(rules)])))
     # Distinct sites are judged once; copies of a page differ in their query only.
     sites = urls.select("site").distinct()
-    words = sites.select("site", F.explode(F.array_distinct(F.split(F.lower("site"), "[^a-z0-9]+"))).alias("token"))
+    # All sites have the empty token, under which the rules without tokens are filed.
+    tokens = F.transform(F.split("site", "[^a-zA-Z0-9]+"), F.lower)
+    words = sites.select("site", F.explode(F.array_union(F.array(F.lit("")), tokens)).alias("token"))
     rule_tokens = listed.select("rule_id", F.explode("tokens").alias("token"))
     frequency = words.join(rule_tokens.select("token").distinct(), "token").groupBy("token").count()
     index = rule_tokens.join(frequency, "token").groupBy("rule_id") \
