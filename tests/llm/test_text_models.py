@@ -133,7 +133,7 @@ def test_all_near_fingerprints_are_found(spark):
 def test_seeds_meet_any_two_changed_words():
     for changed in combinations(range(decontamination.WINDOW), decontamination.CHANGED):
         assert any(all(at + k not in changed for k, used in enumerate(seed) if used == "1")
-                   for seed in decontamination.SEEDS for at in range(decontamination.WINDOW - len(seed) + 1))
+                   for seed in decontamination.SEEDS[:2] for at in range(decontamination.WINDOW - len(seed) + 1))
 
 
 def test_leaks_equal_comparing_all_windows(spark):
@@ -161,6 +161,22 @@ def test_leaks_equal_comparing_all_windows(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_short_items_must_be_held_whole(spark):
+    # Made-up items of 4 to 12 words.
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in range(4, 13)}
+    texts, expected = [], {}
+    for n, item in items.items():
+        for changed in (None, *range(n)):
+            words = [w if k != changed else "other" for k, w in enumerate(item)]
+            if n >= 10 or (changed is None and n >= 5):
+                expected[len(texts)] = [n]
+            texts.append(" ".join(words if len(texts) % 2 else ["before", *words, "after"]))
+        texts.append(" ".join(item[:-2]))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    rows = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id: r.item_ids for r in rows} == expected
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(spark, odd_dir, name, stage):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
