@@ -4,9 +4,9 @@ tables with nulls, copies and repeated keys."""
 
 import pytest
 
-from txnguard.operators import cleaning, evaluation, features, monitoring, quality, reports, training
+from txnguard.operators import cleaning, evaluation, features, investigation, monitoring, quality, reports, training
 
-from txnguard.plans import etl, monitoring_jobs
+from txnguard.plans import etl, export, monitoring_jobs, retraining
 from txnguard.sources import logs
 
 from .compare import assert_same_rows
@@ -19,6 +19,11 @@ CASES = [
     (reports.merchant_risk_report, reports.MERCHANT_RISK_REPORT_SQL, 1e-9),
     (reports.merchant_summary, reports.MERCHANT_SUMMARY_SQL, 1e-9),
     (reports.compromise_points, reports.COMPROMISE_POINTS_SQL, 1e-9),
+    (investigation.impossible_travel, investigation.IMPOSSIBLE_TRAVEL_SQL, 1e-9),
+    (investigation.investigation_cases, investigation.INVESTIGATION_CASES_SQL, 1e-9),
+    (investigation.decision_fairness, investigation.DECISION_FAIRNESS_SQL, 1e-9),
+    (export.segment_extracts, export.SEGMENT_EXTRACTS_SQL, 1e-9),
+    (retraining.retraining_set, retraining.RETRAINING_SET_SQL, 1e-9),
     (quality.dq_types, quality.DQ_TYPES_SQL, 1e-9),
     (evaluation.model_scorecard, evaluation.MODEL_SCORECARD_SQL, 1e-9),
     (reports.hourly_volume, reports.HOURLY_VOLUME_SQL, 1e-9),

@@ -1,5 +1,10 @@
-"""Dataset bundle: labelled rows with distance and time columns, split into
-stratified train / validation / test sets, written by split with a summary."""
+"""Data sets for others to use.
+
+The bundle holds labelled rows with distance and time columns, split into
+stratified train / validation / test sets, written by split with a summary.
+The segment extracts hold the rows that fraud analysts compare, without the
+columns that tell who bought.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import columns as C
+from ..operators.cleaning import select_features
 from ..operators.training import stratified
 from ..session import work_path, write_note
-from ..sources.tables import distinct_transactions
+from ..sources.tables import distinct_transactions, transactions
 
 
 def bundle(df: DataFrame, out_dir: str) -> DataFrame:
@@ -51,3 +57,42 @@ def dataset_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified 60/20/20 export of the labelled table with a summary."""
     out = work_path(spark, "bundle")
     return bundle(distinct_transactions(spark, data_dir), out)
+
+
+EXTRACT_COLUMNS = ["merchant", "category", "amt", "gender", "lat", "long", "is_fraud"]
+
+
+def extract_segments(df: DataFrame, out_dir: str) -> DataFrame:
+    """Write one data set per segment in a single pass over the rows; a row goes
+    to every segment it belongs to. Returns all of them with ``segment``."""
+    hour = F.hour("trans_date_trans_time")
+    km = C.haversine_km("lat", "long", "merch_lat", "merch_long")
+    segments = {"fraud": F.col("is_fraud") == 1, "legitimate": F.col("is_fraud") == 0,
+                "business_hours": hour.between(9, 17), "after_hours": ~hour.between(9, 17),
+                "short_distance": km < 10, "long_distance": km > 100}
+    belongs = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in segments.items()]))
+    rows = df.withColumn("segment", F.explode(belongs))
+    select_features(rows, ["segment", *EXTRACT_COLUMNS]).write.partitionBy("segment").parquet(out_dir)
+    return df.sparkSession.read.parquet(out_dir).select("segment", *EXTRACT_COLUMNS)
+
+
+def segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts by class, time of day and distance between customer and merchant."""
+    return extract_segments(transactions(spark, data_dir), work_path(spark, "segments"))
+
+
+# Reference SQL (DuckDB dialect).
+SEGMENT_EXTRACTS_SQL = """
+WITH t AS (SELECT *, hour(trans_date_trans_time) AS h,
+                  2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(merch_lat - lat) / 2), 2)
+                    + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2)))) AS km,
+                  lat IS NOT NULL AND long IS NOT NULL AND merch_lat IS NOT NULL AND merch_long IS NOT NULL AS located
+           FROM card_transactions)
+SELECT segment, merchant, category, amt, gender, lat, long, is_fraud FROM (
+  SELECT 'fraud' AS segment, * FROM t WHERE is_fraud = 1
+  UNION ALL SELECT 'legitimate', * FROM t WHERE is_fraud = 0
+  UNION ALL SELECT 'business_hours', * FROM t WHERE h BETWEEN 9 AND 17
+  UNION ALL SELECT 'after_hours', * FROM t WHERE h NOT BETWEEN 9 AND 17
+  UNION ALL SELECT 'short_distance', * FROM t WHERE located AND km < 10
+  UNION ALL SELECT 'long_distance', * FROM t WHERE located AND km > 100)
+"""
