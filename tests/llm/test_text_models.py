@@ -114,6 +114,33 @@ def test_fingerprints_of_edits(spark):
     assert len(alone) == 1 and simhash.fingerprint_edits(documents(spark, ["x"]).where("false")).count() == 0
 
 
+def test_fingerprint_bits_are_weighted_votes(monkeypatch):
+    monkeypatch.setattr(simhash, "_TERMS", 50)
+    texts = ["", "one", "a b a b a b c", *(prose(n, n) for n in (2, 40, 700))]
+    for text, found in zip(texts, simhash.fingerprints(pa.array(texts)).tolist()):
+        words = text.lower().split()
+        # The fingerprint of a single pair of words is that pair's hash.
+        terms = [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+        votes = [0] * 64
+        for term in set(terms):
+            value = int(simhash.fingerprints(pa.array([term]))[0])
+            for bit in range(64):
+                votes[bit] += round(64 * (1 + math.log(terms.count(term)))) * (1 if value >> bit & 1 else -1)
+        assert found == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
+
+
+def test_search_finds_classes_of_near_documents(spark):
+    rng = np.random.default_rng(5)
+    values = [int(v) for v in rng.integers(0, 2**62, 8)]
+    prints = [values[int(rng.integers(8))] ^ (1 << int(rng.integers(62)) if k % 3 else 0) for k in range(200)]
+    rows = simhash.with_near_documents(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long"))
+    first = {p: prints.index(p) for p in prints}
+    found = {r.doc_id: r for r in rows.collect()}
+    for k, own in enumerate(prints):
+        near = sorted(i for p, i in first.items() if p != own and (p ^ own).bit_count() <= 3)
+        assert (found[k].class_id, found[k].near_classes) == (first[own], near if k % 20 == 0 else None)
+
+
 def test_all_near_fingerprints_are_found(spark):
     rng = np.random.default_rng(4)
     base = rng.integers(0, 2**63, 40)

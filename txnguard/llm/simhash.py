@@ -21,6 +21,10 @@ from txnguard.session import ship_package, work_path
 from txnguard.sources.tables import load_table
 
 BITS = 64
+#: Terms whose bits are unpacked at once.
+_TERMS = 1 << 15
+#: Documents whose id it divides are searched for.
+SEARCHED = 20
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint long, edited_fingerprint long, " \
          "near_edited double, near_next double, edge int, text string"
 
@@ -38,14 +42,16 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     order = np.lexsort((term, doc))
     term, doc = term[order], doc[order]
     first = np.flatnonzero(np.concatenate(([True], (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])))[:len(term)])
-    weight = 1 + np.log(np.diff(np.append(first, len(term))))
+    # Whole numbers add up to the same total in any order.
+    weight = np.rint(64 * (1 + np.log(np.diff(np.append(first, len(term))))))
     term, doc = term[first], doc[first]
-    half = np.bincount(doc, weight, len(texts)) / 2
-    out = np.zeros(len(texts), np.uint64)
-    for bit in range(BITS):
-        on = ((term >> np.uint64(bit)) & np.uint64(1)).astype(bool)
-        out |= (np.bincount(doc[on], weight[on], len(texts)) > half).astype(np.uint64) << np.uint64(bit)
-    return out
+    votes = np.zeros((len(texts), BITS))
+    cuts = np.union1d(np.flatnonzero(np.diff(doc, prepend=-1)), np.arange(0, len(doc), _TERMS))
+    for start, end in zip(cuts, np.append(cuts[1:], len(doc))):
+        bits = np.unpackbits(term[start:end].view(np.uint8).reshape(-1, BITS // 8), axis=1, bitorder="little")
+        votes[doc[start]] += weight[start:end] @ bits
+    on = votes * 2 > np.bincount(doc, weight, len(texts))[:, None]
+    return np.packbits(on, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -71,19 +77,19 @@ def near_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = 3)
 
     def tables(df: DataFrame, name: str) -> DataFrame:
         return df.where("fingerprint IS NOT NULL").select(F.col("fingerprint").alias(name)).distinct().select(
-            name, F.posexplode(F.array(*map(F.lit, masks))).alias("table", "mask")) \
-            .select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("key"))
+            name, F.explode(F.array(*map(F.lit, masks))).alias("mask")) \
+            .select(name, F.xxhash64("mask", F.col(name).bitwiseAND(F.col("mask"))).alias("key"))
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near_fingerprint")))
-    return tables(queries, "fingerprint").join(tables(all_rows, "near_fingerprint"), ["table", "key"]) \
+    return tables(queries, "fingerprint").join(tables(all_rows, "near_fingerprint"), "key") \
         .where(F.col("fingerprint") != F.col("near_fingerprint")).where(distance <= radius) \
         .select("fingerprint", "near_fingerprint", distance.alias("distance")).distinct()
 
 
-def _compare(doc_ids: list, texts: list[str], nexts: list[str]) -> dict:
-    """Fingerprints of texts, of their edited forms and of the next texts."""
+def _compare(doc_ids: list, texts: list[str], nexts: list[str], own: np.ndarray, after: np.ndarray) -> dict:
+    """Compare texts with their edited forms and the next texts, whose fingerprints are ``own`` and ``after``."""
     edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, nexts)]
-    own, changed, after = (fingerprints(pa.array(x, pa.large_string())) for x in (texts, edited, nexts))
+    changed = fingerprints(pa.array(edited, pa.large_string()))
     return {"doc_id": pa.array(doc_ids, pa.int64()), "n_chars": pa.array([len(t) for t in texts], pa.int64()),
             "edited_sha256": pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited], pa.string()),
             "fingerprint": pa.array(own.view(np.int64)), "edited_fingerprint": pa.array(changed.view(np.int64)),
@@ -102,16 +108,17 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     ship_package(spark)
 
     def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, ids, texts = [], [], []
+        edges, ids, texts, prints = [], [], [], np.zeros(0, np.uint64)
         for batch in text_slices(batches, limit=4 << 20):
+            prints = np.append(prints, fingerprints(batch.column("text")))
             ids += batch.column("doc_id").to_pylist()
             texts += batch.column("text").to_pylist()
             edges = edges or [(ids[0], 0, texts[0])]
-            rows = _compare(ids[:-1], texts[:-1], texts[1:])
+            rows = _compare(ids[:-1], texts[:-1], texts[1:], prints[:-1], prints[1:])
             n = len(ids) - 1
             yield pa.RecordBatch.from_pydict(
                 rows | {"edge": pa.nulls(n, pa.int32()), "text": pa.nulls(n, pa.string())})
-            ids, texts = ids[-1:], texts[-1:]
+            ids, texts, prints = ids[-1:], texts[-1:], prints[-1:]
         if edges:
             edges.append((ids[0], 1, texts[0]))
             blank = {c: pa.nulls(2, t) for c, t in (
@@ -123,7 +130,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=4 << 20):
-            yield pa.RecordBatch.from_pydict(_compare(*(c.to_pylist() for c in batch.columns)))
+            yield pa.RecordBatch.from_pydict(_compare(
+                *(c.to_pylist() for c in batch.columns), *map(fingerprints, batch.columns[1:])))
 
     path = work_path(spark, "fingerprints")
     docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")) \
@@ -139,7 +147,26 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     return stored.where("edge IS NULL").drop("edge", "text").unionByName(edges.mapInArrow(between, columns))
 
 
+def with_near_documents(rows: DataFrame, radius: int = 3) -> DataFrame:
+    """Add the search's result to rows of doc_id and fingerprint.
+
+    ``class_id`` is the smallest doc_id with the same fingerprint. ``near_classes``
+    lists, sorted, the other classes within ``radius`` bits; it is filled for the
+    documents searched for, whose doc_id is divisible by 20, and null for the rest.
+    It can't outgrow the number of fingerprints within the radius (43,744 for 3 bits).
+    """
+    searched = F.col("doc_id") % SEARCHED == 0
+    classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.bool_or(searched).alias("searched"))
+    near = near_fingerprints(classes.where("searched"), classes, radius) \
+        .join(classes.select(F.col("fingerprint").alias("near_fingerprint"), "class_id"), "near_fingerprint") \
+        .groupBy("fingerprint").agg(F.array_sort(F.collect_list("class_id")).alias("near_classes"))
+    found = classes.drop("searched").join(near, "fingerprint", "left")
+    return rows.join(found, "fingerprint").withColumn(
+        "near_classes", F.when(searched, F.coalesce("near_classes", F.array().cast("array<long>"))))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint all documents and show how an edit and another text change the bits."""
-    return fingerprint_edits(load_table(spark, data_dir, "documents")).withColumns(
+    """Fingerprint all documents, show how an edit and another text change the bits,
+    and search all of them for near ones of every twentieth."""
+    return with_near_documents(fingerprint_edits(load_table(spark, data_dir, "documents"))).withColumns(
         {c: F.lower(F.lpad(F.hex(c), 16, "0")) for c in ("fingerprint", "edited_fingerprint")})
