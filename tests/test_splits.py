@@ -3,6 +3,7 @@ on the row key, not on partitioning."""
 
 import random
 
+from txnguard.operators import training
 from txnguard.operators.training import stratified, undersample_rows
 
 
@@ -56,3 +57,12 @@ def test_bundle_split_quotas(spark, odd_dir):
             expected[split][1] += rows if label == 1 else 0
     got = {r["split"]: [r["rows"], r["frauds"]] for r in dataset_bundle_export(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_rows_are_found_by_narrowing(spark):
+    # Few hashes share their leading bits, many are equal, and some keys repeat.
+    rows = [((i * 7919 % 40 - 20) << 50 | i % 3, i // 2) for i in range(400)] + [(5, k) for k in range(100)]
+    df = spark.createDataFrame(rows, "h long, k long")
+    ordered = sorted(rows)
+    for position in (0, 1, 57, 250, 263, 499):
+        assert training._row_at(df, position, few=3) == ordered[position]

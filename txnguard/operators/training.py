@@ -1,9 +1,9 @@
 """Training-set preparation, scaling and model fitting with MLlib.
 
-Splits and undersampling are exact and repeatable: rows are ranked by a hash
-of their key within each class using the distributed running-count helper,
-then cut at the exact class quotas, so membership never depends on
-partitioning and no task sorts a whole class. Scalers are fitted as one
+Splits and undersampling are exact and repeatable: rows are ordered by a hash
+of their key within each class and cut at the exact class quotas. Only the row
+at each cut is looked up, by counting ever finer ranges of hashes, so membership
+never depends on partitioning and no task sorts a whole class. Scalers are fitted as one
 aggregate over training rows and applied as column arithmetic.
 """
 
@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -53,18 +53,47 @@ def hash_rank(df: DataFrame, key: str = "record_index", groups=("is_fraud",),
     return keyed.join(r, [*groups, "_hk"]).drop("_hk")
 
 
+def _row_at(rows: DataFrame, position: int, shift: int = 52, few: int = 100_000) -> tuple[int, int]:
+    """The row at ``position`` when ``rows`` (``h``, ``k``) are sorted. Counting the
+    rows by their leading bits narrows the search until few are left to sort."""
+    part = F.shiftright("h", shift)
+    counts = dict(rows.groupBy(part).count().collect())
+    for value in sorted(counts):
+        if position < counts[value]:
+            break
+        position -= counts[value]
+    rows = rows.where(part == value)
+    if counts[value] > few and shift:
+        return _row_at(rows, position, max(shift - 12, 0), few)
+    return tuple(rows.orderBy("h", "k").offset(position).first())
+
+
+def _among_first(df: DataFrame, sizes, key: str, label: str, few: int = 100_000) -> list[Column]:
+    """Conditions on the rows of ``df``: is a row among the first m of its class, by
+    the seeded hash of ``key``? ``sizes`` gives the list of m for a class of n rows.
+
+    The m-th row of each class is looked up, so no row is joined or ranked."""
+    h, k = F.xxhash64(F.lit(SEED), F.col(key)), F.col(key)
+    keyed = materialize(df.select(F.col(label).alias("label"), h.alias("h"), k.alias("k")))
+    tests = None
+    for value, n in sorted(keyed.where("label IS NOT NULL").groupBy("label").count().collect()):
+        rows, found = keyed.where(F.col("label") == value).drop("label"), []
+        for m in sizes(n):
+            last_h, last_k = _row_at(rows, m - 1, few=few) if 0 < m < n else (None, None)
+            first = (h < last_h) | ((h == last_h) & (k <= last_k)) if 0 < m < n else F.lit(m >= n)
+            found.append((F.col(label) == value) & first)
+        tests = found if tests is None else [a | b for a, b in zip(tests, found)]
+    return tests or [F.lit(False) for _ in sizes(0)]
+
+
 def stratified(df: DataFrame, shares: dict[str, float], rest: str, key: str = "record_index",
                label: str = "is_fraud") -> DataFrame:
     """Add a ``split`` column: within each class of n rows, floor(share·n)
     rows per named split (in order), the remainder to ``rest``."""
-    r = hash_rank(df, key, [label])
-    expr, lo = None, F.lit(0)
-    for name, share in shares.items():
-        hi = lo + F.floor(F.col("_n") * share)
-        cond = (F.col("_rank") >= lo) & (F.col("_rank") < hi)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-        lo = hi
-    return r.withColumn("split", expr.otherwise(F.lit(rest))).drop("_rank", "_n")
+    tests = _among_first(df, lambda n: list(itertools.accumulate(math.floor(n * share) for share in shares.values())),
+                         key, label)
+    split = functools.reduce(lambda done, test: done.when(test[0], test[1]), zip(tests, shares), F)
+    return df.withColumn("split", split.otherwise(F.lit(rest)))
 
 
 def validation_test_split(df: DataFrame) -> DataFrame:
@@ -91,9 +120,8 @@ def undersample_rows(train: DataFrame, minority_share: float = 0.2, key: str = "
     """All frauds plus exactly min(floor(F / share), available) legitimate rows."""
     frauds = train.where(F.col(label) == 1).count()
     keep = math.floor(frauds / minority_share + 1e-9)
-    legit = hash_rank(train.where(F.col(label) == 0), key, [label])
-    legit = legit.where(F.col("_rank") < keep).drop("_rank", "_n")
-    return train.where(F.col(label) == 1).unionByName(legit)
+    legit = train.where(F.col(label) == 0)
+    return train.where((F.col(label) == 1) | _among_first(legit, lambda n: [keep], key, label)[0])
 
 
 def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
