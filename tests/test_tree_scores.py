@@ -40,3 +40,13 @@ def test_blocks_do_not_change_sums():
     x = np.arange(2 * BLOCK + 3)[:, None] % 2.0
     assert np.array_equal(TreeScores(**tree).sums(x), x[:, 0] + 1)
     assert len(TreeScores(**tree).sums(x[:0])) == 0
+
+
+def test_a_forest_grown_in_parts_scores_like_a_whole_one(rows):
+    params = {"numTrees": 30, "maxDepth": 6}
+    whole, parts = (training.forest_score(rows, params, 3000, size) for size in (10**6, 3000 * 8))
+    one = training.probability(training.classifier({"kind": "rf", **params}).fit(rows), rows).select(
+        "id", "label", "fraud_probability", whole.alias("whole"), parts.alias("parts")).toPandas()
+    assert np.allclose(one.fraud_probability, one.whole, atol=1e-12)
+    assert 0 < np.abs(one.whole - one.parts).max() < 0.3 and one.parts.between(0, 1).all()
+    assert ((one.parts > 0.5) == (one.label == 1)).mean() > 0.7
