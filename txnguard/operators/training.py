@@ -35,7 +35,7 @@ from .boosting import HistogramBoosting, Settings, staged_margins
 from .evaluation import ranking_metrics
 from .features import (SCORE_END, TRAIN_CUTOFF, add_features_enhanced, add_features_original,
                        later_rows, training_rows)
-from .tree_scores import fraud_score
+from .tree_scores import TreeScores, fraud_score
 
 SEED = 42
 
@@ -430,19 +430,16 @@ def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
     return feat, split, left, right, size
 
 
-def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
-    feat, split, left, right, size = (np.asarray(a) for a in tree)
-    cur = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x))
-    active = feat[cur] >= 0
-    while active.any():
-        rows = np.where(active)[0]
-        nd = cur[rows]
-        go_left = x[rows, feat[nd]] < split[nd]
-        cur[rows] = np.where(go_left, left[nd], right[nd])
-        depth[rows] += 1
-        active = feat[cur] >= 0
-    return depth + np.array([_c(s) for s in size[cur]])
+def path_scores(forest: list[tuple]) -> TreeScores:
+    """Adds up a row's path lengths in trees given as feature, split, left, right and size."""
+    feat, split, left, right, size = (np.concatenate([np.asarray(t[k]) for t in forest]) for k in range(5))
+    depth = np.zeros(len(feat))
+    starts = np.repeat(np.cumsum([0] + [len(t[0]) for t in forest[:-1]]), [len(t[0]) for t in forest])
+    for i in np.flatnonzero(left >= 0):  # parents come before their children
+        depth[starts[i] + [left[i], right[i]]] = depth[i] + 1
+    # Rows go left below the split, so up to the next smaller number.
+    return TreeScores(np.repeat(np.arange(len(forest)), [len(t[0]) for t in forest]), left, right, feat,
+                      np.nextafter(split, -np.inf), depth + [_c(n) for n in size])
 
 
 def isolation_scores(df: DataFrame, features, trees: int = 100, sample: int = 256,
@@ -483,15 +480,14 @@ def isolation_scores(df: DataFrame, features, trees: int = 100, sample: int = 25
     forest = chosen.groupBy("tree").applyInPandas(
         fit, "tree int, feat array<int>, split array<double>, left array<int>, right array<int>, "
              "size array<int>").collect()
-    model = [(r["feat"], r["split"], r["left"], r["right"], r["size"]) for r in forest]
-    bc = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(path_scores(
+        [(r["feat"], r["split"], r["left"], r["right"], r["size"]) for r in forest]) if forest else None)
     cn = _c(min(sample, n))
 
     def score(it):
-        trees_ = bc.value
         for pdf in it:
             x = pdf[fcols].to_numpy(dtype=float)
-            h = np.mean([_path_lengths(x, t) for t in trees_], axis=0) if len(x) else np.array([])
+            h = shared.value.sums(x) / len(shared.value.trees) if len(x) and shared.value else np.full(len(x), np.nan)
             yield pd.DataFrame({"record_index": pdf["record_index"].to_numpy(),
                                 "anomaly_score": np.power(2.0, -h / cn) if cn > 0 else np.ones(len(x))})
 
@@ -504,8 +500,9 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..functions.stats import quantiles
     df = add_features_original(distinct_transactions(spark, data_dir)).na.drop(subset=S.ORIGINAL_FEATURES)
     is_train = F.col("trans_date_trans_time") < F.to_timestamp(F.lit(TRAIN_CUTOFF))
+    df = materialize(df.select("record_index", "trans_date_trans_time", "is_fraud", *S.ORIGINAL_FEATURES))
     sc = isolation_scores(df, S.ORIGINAL_FEATURES, train_filter=is_train)
-    sc = df.select("record_index", is_train.alias("_train")).join(sc, "record_index")
+    sc = materialize(df.select("record_index", is_train.alias("_train")).join(sc, "record_index"))
     contamination = scalars(df.where(is_train), F.avg("is_fraud").alias("c"))["c"] or 0.0
     cut = quantiles(sc.where("_train"), "anomaly_score", [1 - contamination])[1 - contamination]
     return sc.select("record_index", "anomaly_score",
