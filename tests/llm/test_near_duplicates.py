@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -61,5 +62,14 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, similarity):
     assert [r.component_id for r in rows] == groups(len(texts), links)
 
 
+def test_common_ngrams_are_counted_in_all_documents(spark):
+    # Of 12,000 documents one in 2000 is six: the first twenty passages are just common, the others just not.
+    passages = [prose(5, k) for k in range(40)]
+    shared = [p for k, p in enumerate(passages) for _ in range(6 if k < 20 else 5)]
+    texts = shared + [f"single{k}" for k in range(12_000 - len(shared))]
+    found = near_duplicates.common_shingles(documents(spark, texts), 5)
+    assert set(found) == set(near_duplicates._sets(pa.array(passages[:20]), 5)[0])
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["x"]).where("false")).count() == 0

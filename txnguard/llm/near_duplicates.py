@@ -29,9 +29,8 @@ from txnguard.llm.components import components, stored
 from txnguard.session import ship_package
 from txnguard.sources.tables import load_table
 
-#: Documents whose n-grams tell which ones are common, and in how many of them a common one is.
-#: They set the order only: any choice gives the same result.
-SAMPLE, COMMON = 10_000, 5
+#: An n-gram is common if so many documents have it, and in a larger table one in so many of them.
+COMMON, ONE_IN = 5, 2000
 #: Short lists that two documents must share: one, and one more for so many n-grams of the smaller.
 SPREAD = 25
 
@@ -44,18 +43,17 @@ def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the n-grams that at least COMMON of about SAMPLE documents have:
-    at most SAMPLE / COMMON times a document's size."""
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < share * 1e6)
+    """Sorted hashes of the n-grams that at least COMMON documents and one in ONE_IN
+    of all have: at most ONE_IN times a document's size, however many documents there are."""
+    least = max(COMMON, docs.count() / ONE_IN)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             h, n = np.unique(_sets(batch.column("text"), size)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
-    found = sample.select("text").mapInArrow(hashes, "shingle long, n long") \
-        .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON).select("shingle").toArrow()
+    found = docs.select("text").mapInArrow(hashes, "shingle long, n long") \
+        .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").toArrow()
     return np.sort(np.asarray(found["shingle"]).astype(np.int64).view(np.uint64))
 
 
