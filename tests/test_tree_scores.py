@@ -2,14 +2,14 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from txnguard.operators import training
-from txnguard.operators.boosting import HistogramBoosting, Settings
-from txnguard.operators.tree_scores import BLOCK, TreeScores
+from txnguard.operators.boosting import HistogramBoosting, HistogramForest, Settings
+from txnguard.operators.tree_scores import BLOCK, StoredTrees, TreeScores
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,26 @@ def test_scores_are_those_of_mllib(rows, classifier):
     assert got.keys() == want.keys() and max(abs(got[k] - want[k]) for k in want) < 1e-12
 
 
+@pytest.mark.parametrize("kind", ["boosted", "forest"])
+def test_stored_trees_are_scored_without_loading_the_mllib_model(spark, rows, kind, monkeypatch, tmp_path):
+    settings = Settings(rounds=30, depth=4, min_weight=0.0)
+    fitted = (HistogramBoosting if kind == "boosted" else HistogramForest)(settings).fit(rows)
+    fitted.save(str(tmp_path / "copy"))
+    mllib = (GBTClassificationModel if kind == "boosted" else RandomForestClassificationModel).load(str(tmp_path / "copy"))
+    want = np.array([r[0] for r in mllib.transform(rows).orderBy("id").select(vector_to_array("probability")[1]).collect()])
+
+    def slow(path):
+        raise AssertionError("made an object for each tree")
+
+    monkeypatch.setattr(GBTClassificationModel, "load", slow)
+    monkeypatch.setattr(RandomForestClassificationModel, "load", slow)
+    for model in (fitted, StoredTrees(str(tmp_path / "copy"))):
+        got = training.probability(model, rows).orderBy("id").select("fraud_probability").collect()
+        assert np.allclose([r[0] for r in got], want, atol=1e-12)
+        assert np.allclose(model.featureImportances.toArray(), mllib.featureImportances.toArray(), atol=1e-12)
+        assert model.getNumTrees == mllib.getNumTrees
+
+
 def test_blocks_do_not_change_sums():
     tree = dict(tree=np.zeros(3, int), left=np.array([1, -1, -1]), right=np.array([2, -1, -1]),
                 feature=np.array([0, -1, -1]), threshold=np.array([0.5, 0, 0]), value=np.array([0.0, 1.0, 2.0]))

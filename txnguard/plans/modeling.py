@@ -27,6 +27,7 @@ from ..operators import features as FE
 from ..operators import training as TR
 from ..operators.evaluation import model_metrics, ranking_metrics, resolved_labels
 from ..operators.history import history_to_date
+from ..operators.tree_scores import StoredTrees
 from ..session import (current_version, materialize, path_exists, publish_version, read_note, shared_dir,
                        write_note)
 from ..sources.files import read_back, scan_csv, sink_file
@@ -86,16 +87,18 @@ def train_and_save(spark: SparkSession, data_dir: str, candidates=None) -> DataF
     later = materialize(TR.model_frame(later).join(later.select("record_index", "split"), "record_index"))
     models = dict(zip(candidates, TR.fit_concurrently(
         list(candidates.values()), lambda p: pipeline(p).fit(TR.with_weights(train, p.get("weights", "none"), "label")))))
-    rows = []
-    for name, model in models.items():
+
+    def aucs(model: PipelineModel) -> list[float | None]:
         scored = materialize(TR.probability(model, later).select("split", "label", "fraud_probability"))
-        rows.append((name, *(_auc(scored.where(F.col("split") == half)) for half in ("validation", "test"))))
+        return [_auc(scored.where(F.col("split") == half)) for half in ("validation", "test")]
+
+    rows = [(name, *found) for name, found in zip(models, TR.fit_concurrently(list(models.values()), aucs))]
     best = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))[0][0]
     result = spark.createDataFrame([(n, v, t, n == best) for n, v, t in rows],
                                    "model_name string, val_auc double, test_auc double, chosen boolean")
     validation = later.where(F.col("split") == "validation")
     version = save_model(spark, data_dir, models[best], best, codes, rows, train.count(), validation)
-    if changed_scores(PipelineModel.load(os.path.join(version, "model")), validation, version):
+    if changed_scores(_read_model(version), validation, version):
         raise RuntimeError("the stored model scores differently from the fitted one")
     publish_version(spark, model_home(spark, data_dir), version)
     return result
@@ -118,7 +121,8 @@ def save_model(spark: SparkSession, data_dir: str, model: PipelineModel, name: s
     home = model_home(spark, data_dir)
     now = dt.datetime.now(dt.timezone.utc)
     path, version = os.path.join(home, f"v-{uuid.uuid4().hex}"), f"{name}-{now.strftime('%Y%m%d%H%M%S')}"
-    model.save(os.path.join(path, "model"))
+    PipelineModel(model.stages[:-1]).save(os.path.join(path, "model", "inputs"))
+    model.stages[-1].save(os.path.join(path, "model", "trees"))
     codes.write.parquet(os.path.join(path, "codes"))
     importances = map(float, model.stages[-1].featureImportances.toArray())
     spark.createDataFrame(list(zip(S.ENHANCED_FEATURES, importances)), "feature string, importance double") \
@@ -139,6 +143,12 @@ def save_model(spark: SparkSession, data_dir: str, model: PipelineModel, name: s
     return path
 
 
+def _read_model(version: str) -> PipelineModel:
+    """The model in the folder ``version``: the stages that prepare its inputs, and its trees."""
+    inputs = PipelineModel.load(os.path.join(version, "model", "inputs"))
+    return PipelineModel([*inputs.stages, StoredTrees(os.path.join(version, "model", "trees"))])
+
+
 def intact_artifacts(spark: SparkSession, version: str) -> dict[str, bool]:
     """Whether each stored part of a model is as it was when it was saved."""
     saved = json.loads(read_note(spark, os.path.join(version, "fingerprints")) or "{}")
@@ -165,7 +175,7 @@ def load_model(spark: SparkSession, data_dir: str):
     altered = [a for a, intact in intact_artifacts(spark, version).items() if not intact]
     if altered:
         raise RuntimeError(f"stored model {version} was altered: {', '.join(altered)}")
-    return (PipelineModel.load(os.path.join(version, "model")), spark.read.parquet(os.path.join(version, "codes")),
+    return (_read_model(version), spark.read.parquet(os.path.join(version, "codes")),
             json.loads(read_note(spark, os.path.join(version, "metadata"))))
 
 
