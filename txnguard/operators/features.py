@@ -315,11 +315,14 @@ def _exact(c: str) -> Column:
     return F.col(c).cast("decimal(30,10)")
 
 
-def _join_profile(df: DataFrame, key: str, **columns: Column) -> DataFrame:
-    """Aggregate ``columns`` per non-null ``key`` and join them to every row. Nulls
+def _join_profile(df: DataFrame, rows: DataFrame | None, key: str, **columns: Column) -> DataFrame:
+    """Aggregate ``columns`` of ``rows`` (by default ``df``) per non-null ``key`` and join them to every row of ``df``. Nulls
     become the column's exact median over all rows, found in the profile table by
     the number of rows behind each of its entries."""
-    prof = materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+    rows = df if rows is None else rows
+    if "distance_km" not in rows.columns:
+        rows = rows.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
+    prof = materialize(rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
         F.count("*").alias("_rows"), *(c.alias(name) for name, c in columns.items())))
     long = prof.select("_rows", F.explode(F.array(*(
         F.struct(F.lit(name).alias("k"), F.col(name).alias("v")) for name in columns))).alias("kv")).select("_rows", "kv.*")
@@ -328,12 +331,13 @@ def _join_profile(df: DataFrame, key: str, **columns: Column) -> DataFrame:
     return joined.withColumns({c: F.coalesce(c, F.lit(medians.get(c)).cast("double")) for c in columns})
 
 
-def add_customer_profile(df: DataFrame) -> DataFrame:
-    """Per-card statistics on each row (the card's own and later rows included)."""
+def add_customer_profile(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Per-card statistics on each row (the card's own and later rows included).
+    They are taken from ``rows`` if given: the same transactions, cheaper to read than ``df``."""
     if "distance_km" not in df.columns:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
     return _join_profile(
-        df, "cc_num", amt_count=_r4(F.count("amt")), amt_mean=_r4(F.avg(_exact("amt"))), amt_std=_r4(F.stddev_samp("amt")),
+        df, rows, "cc_num", amt_count=_r4(F.count("amt")), amt_mean=_r4(F.avg(_exact("amt"))), amt_std=_r4(F.stddev_samp("amt")),
         amt_min=_r4(F.min("amt")), amt_max=_r4(F.max("amt")), amt_sum=_r4(F.sum(_exact("amt"))),
         distance_mean=_r4(F.avg("distance_km")), distance_std=_r4(F.stddev_samp("distance_km")),
         is_fraud_sum=_r4(F.sum("is_fraud")), is_fraud_mean=_r4(F.avg(_exact("is_fraud"))))
@@ -346,11 +350,12 @@ MERCHANT_PROFILE_COLUMNS = ["amt_count_merchant_hist", "amt_mean_merchant_hist",
                             "is_fraud_mean_merchant_hist", "distance_mean_merchant_hist"]
 
 
-def add_merchant_profile(df: DataFrame) -> DataFrame:
+def add_merchant_profile(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Per-merchant statistics on each row, from ``rows`` if given."""
     if "distance_km" not in df.columns:
         df = df.withColumn("distance_km", C.haversine_km("lat", "long", "merch_lat", "merch_long"))
     return _join_profile(
-        df, "merchant", amt_count_merchant_hist=_r4(F.count("amt")), amt_mean_merchant_hist=_r4(F.avg(_exact("amt"))),
+        df, rows, "merchant", amt_count_merchant_hist=_r4(F.count("amt")), amt_mean_merchant_hist=_r4(F.avg(_exact("amt"))),
         amt_std_merchant_hist=_r4(F.stddev_samp("amt")), is_fraud_sum_merchant_hist=_r4(F.sum("is_fraud")),
         is_fraud_mean_merchant_hist=_r4(F.avg(_exact("is_fraud"))),
         distance_mean_merchant_hist=_r4(F.avg("distance_km")))

@@ -2,9 +2,9 @@
 
 Stages run in a fixed order because each statistic depends on the rows the
 previous step left (median → absolute value → quartiles → clamp). Whole-table
-statistics are one small aggregate each; the table is checkpointed to the
+statistics are one small aggregate each; the table is stored as Parquet in the
 shared folder after the deduplication shuffles and after the row filter, so
-later statistic passes do not recompute them.
+later statistic passes read only the columns they need and recompute nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ..functions import columns as C
 from ..functions.stats import column_quantiles, modes_of, quantiles, scalars
 from ..operators import features as FE
 from ..operators.history import card_timeline, trailing_counts, with_velocity
-from ..session import materialize, ship_package, work_path, write_note
+from ..session import ship_package, stored, work_path, write_note
 from ..sources.tables import transactions
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -106,21 +106,26 @@ def add_all_features(df: DataFrame) -> DataFrame:
     """All feature families on the cleaned rows: amount, location, time, age,
     risk, percentiles, per-card history and profiles (the whole-table amount
     statistics are computed once and shared). Rows without a card number keep
-    null in the history columns."""
+    null in the history columns.
+
+    What needs other rows is joined first. The many columns that follow from a
+    row alone are added last, so no shuffle carries them."""
     st = FE.amount_stats(df)
+    rows = df.select("record_index", "cc_num", "trans_date_trans_time", "amt")
+    history = FE.with_history_inputs(with_velocity(card_timeline(rows))).select("record_index", *CARD_COLUMNS)
+    percentiles = FE.add_amount_percentiles(df.select("record_index", "amt", "category")).drop("amt", "category")
+    clean, df = df, FE.add_customer_age(df)
+    for joined in (percentiles, history, trailing_counts(rows)):
+        df = df.join(joined, "record_index", "left")
+    df = FE.add_merchant_profile(FE.add_customer_profile(df, clean), clean)
     df = FE.add_amount_features(df, st)
     df = FE.add_categorical_flags(df)
     df = FE.add_geo_features(df)
     df = FE.add_location_clusters(df)
     df = FE.add_time_features(df)
-    df = FE.add_customer_age(df)
     df = df.withColumns({"planar_distance_km": C.planar_km("lat", "long", "merch_lat", "merch_long"),
                          "event_ts": F.timestamp_seconds("unix_time")})
-    df = materialize(FE.add_risk_scores(df, st["amt_q"]))
-    rows = df.select("record_index", "cc_num", "trans_date_trans_time", "amt")
-    history = FE.with_history_inputs(with_velocity(card_timeline(rows))).select("record_index", *CARD_COLUMNS)
-    df = FE.add_merchant_profile(FE.add_customer_profile(FE.add_amount_percentiles(df)))
-    return df.join(history, "record_index", "left").join(trailing_counts(rows), "record_index", "left")
+    return FE.add_risk_scores(df, st["amt_q"])
 
 
 CARD_COLUMNS = ["prev_transaction_time", "time_since_last_transaction", "is_rapid_transaction", "is_very_rapid",
@@ -130,9 +135,9 @@ CLEANED_COLUMNS = ["trans_num", "record_index", "trans_date_trans_time", "cc_num
 
 
 def default_stages() -> list[tuple[str, Stage]]:
-    return [("dedupe", lambda d: materialize(dedupe(d))),
+    return [("dedupe", lambda d: stored(dedupe(d), "deduplicated")),
             ("impute", impute),
-            ("fix_quality", lambda d: materialize(fix_quality(d))),
+            ("fix_quality", lambda d: stored(fix_quality(d), "cleaned")),
             ("cap_outliers", cap_outliers)]
 
 
