@@ -108,6 +108,7 @@ def changed_scores(model: PipelineModel, rows: DataFrame, version: str) -> int:
     """How many validation rows ``model`` scores differently from the model when it was saved."""
     saved = rows.sparkSession.read.parquet(os.path.join(version, "validation_scores")) \
         .withColumnRenamed("fraud_probability", "_saved")
+    rows = rows.join(saved, "record_index", "left_semi")  # the trees score no other rows
     return TR.probability(model, rows).select("record_index", "fraud_probability").join(saved, "record_index", "right") \
         .where("NOT coalesce(abs(fraud_probability - _saved) <= 1e-12, false)").count()
 
